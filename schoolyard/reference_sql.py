@@ -1,0 +1,5 @@
+"""DuckDB reference SQL for the named queries (filled in below)."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
