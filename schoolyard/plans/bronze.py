@@ -38,7 +38,7 @@ from schoolyard.functions.columns import (
 from schoolyard.operators.keyed import pick_per_key
 from schoolyard.operators.ordering import running_total
 from schoolyard.schemas import ATTENDANCE_COLUMNS, BRONZE_DDL, ROSTER_COLUMNS, ddl_columns
-from schoolyard.sources.json_docs import document_checks, explode_records, typed_records
+from schoolyard.sources.json_docs import document_outcomes, loadable_records, typed_records
 from schoolyard.sources.landing import Landing
 
 FAIL_REASONS = (
@@ -148,9 +148,9 @@ def attendance_file_outcomes(landing: Landing) -> DataFrame:
     return csv_file_outcomes(landing.feed_files("attendance"), attendance_lines(landing), ATTENDANCE_COLUMNS)
 
 
-def assessment_file_outcomes(landing: Landing, checked: DataFrame | None = None) -> DataFrame:
+def assessment_file_outcomes(landing: Landing) -> DataFrame:
     """Per document: the first failing rule (or null) and the records found."""
-    checked = checked if checked is not None else document_checks(landing.docs)
+    checked = document_outcomes(landing.docs)
     files = landing.feed_files("assessments")
     c = checked.select("file_name", "reason", "valid_json", "records")
     f = files.join(c, "file_name", "left")
@@ -277,15 +277,15 @@ def load_assessments(
     source_name: str | None = None,
 ) -> FeedLoad:
     """Append every assessment id not stored yet; the first loaded copy wins."""
-    checked = document_checks(landing.docs)
-    outcomes = assessment_file_outcomes(landing, checked)
-    ok_docs = checked.where(F.col("reason").isNull()).select("file_name", "shape", "recs")
+    outcomes = assessment_file_outcomes(landing)
+    # Explode and type records inside the task that parsed the document; only the
+    # narrow typed records meet the (small) per-file table in a join.
+    records = typed_records(loadable_records(landing.docs))
     files = landing.feed_files("assessments").select("file_name", "received_at")
-    records = typed_records(explode_records(ok_docs.join(files, "file_name"), "received_at"))
     rows = records.select(
-        "file_name", "received_at", "record_no",
+        "file_name", "record_no",
         "assessment_id", "student_id", "subject", "score", "max_score", "assessment_date", "created_at",
-    )
+    ).join(files, "file_name")
     order = [F.col("created_at").isNull(), F.col("created_at"), F.col("record_no")]
     return _append_facts("assessments", "assessment_id", outcomes, rows, order, existing, source_name)
 

@@ -29,7 +29,7 @@ from schoolyard.schemas import (
     ROSTER_COLUMNS,
     STUDENT_ID_PATTERN,
 )
-from schoolyard.sources.json_docs import document_checks, documents, explode_records, record_text, typed_records
+from schoolyard.sources.json_docs import document_outcomes, documents, explode_records, record_text, typed_records
 from schoolyard.sources.landing import Landing
 
 
@@ -50,7 +50,7 @@ def check_required_columns(landing: Landing) -> DataFrame:
     for dataset, required in (("students", ROSTER_COLUMNS), ("attendance", ATTENDANCE_COLUMNS)):
         f = landing.feed_files(dataset)
         csv.append(f.select("file_name", "dataset", missing_from(header_columns("header"), required).alias("missing")))
-    docs = document_checks(landing.docs).select("file_name", "missing")
+    docs = document_outcomes(landing.docs).select("file_name", "missing")
     every_key = F.array(*[F.lit(k) for k in sorted(ASSESSMENT_FIELDS)])
     js = landing.feed_files("assessments").join(docs, "file_name", "left").select(
         "file_name", "dataset", F.coalesce(F.col("missing"), every_key).alias("missing")

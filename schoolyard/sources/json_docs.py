@@ -128,15 +128,43 @@ def document_checks(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_outcomes(docs: DataFrame) -> DataFrame:
+    """:func:`document_checks` without the records: one small row per document.
+
+    The per-file aggregate is a barrier for the optimizer: a filter on ``reason``
+    or ``missing`` stays above it instead of being pushed into the scan, where
+    inlining would parse each document once per reference. Only the narrow
+    per-document columns are shuffled.
+    """
+    cols = ("shape", "records", "both_keys", "valid_json", "missing", "reason")
+    return document_checks(docs).groupBy("file_name").agg(*[F.first(c).alias(c) for c in cols])
+
+
+def loadable_records(docs: DataFrame) -> DataFrame:
+    """Records of the documents that pass every load rule (see :func:`document_checks`).
+
+    Failing documents contribute an empty array rather than being filtered, so no
+    filter on a parse result is pushed below the parse.
+    """
+    checked = document_checks(docs)
+    kept = checked.select("file_name", "shape", F.when(F.col("reason").isNull(), F.col("recs")).alias("recs"))
+    return explode_records(kept)
+
+
 def explode_records(checked: DataFrame, *carry: str) -> DataFrame:
     """One row per record of each document, ``record_no`` being its 1-based position.
 
     ``checked`` is the output of :func:`documents` or :func:`document_checks`;
     ``carry`` names extra document columns to keep. Elements that are not objects
     are dropped.
+
+    The outer form of ``posexplode`` is used on purpose: for the inner form the
+    optimizer infers a ``size(recs) > 0`` filter and pushes it into the scan, where
+    it would re-parse every document; rows without a record are dropped after the
+    generator instead.
     """
     rows = checked.select(
-        "file_name", *carry, "shape", F.posexplode(F.col("recs")).alias("_pos", "_m")
+        "file_name", *carry, "shape", F.posexplode_outer(F.col("recs")).alias("_pos", "_m")
     ).where(F.col("_m").isNotNull())
     return rows.select(
         "file_name", *carry, "shape", (F.col("_pos") + 1).cast("int").alias("record_no"), "_m"
