@@ -438,6 +438,179 @@ QUERY_TAILS = {
 }
 
 
+def _key_check(scope: str, table: str, key: str) -> str:
+    return (f"SELECT {scope} AS scope, {key} AS key_value, count(*)::BIGINT AS occurrences FROM {table} "
+            f"GROUP BY 1, 2 HAVING count(*) > 1 OR {key} IS NULL")
+
+
+_STORED_KEYS = {
+    "ingest_students": ("students", "student_id"),
+    "ingest_attendance": ("attendance", "attendance_id"),
+    "ingest_assessments": ("assessments", "assessment_id"),
+    "dim_students": ("dim", "student_id"),
+    "fact_attendance": ("fact_att", "attendance_id"),
+    "fact_assessments": ("fact_asm", "assessment_id"),
+    "class_daily_performance": ("cdp", "CASE WHEN class_id IS NOT NULL AND date IS NOT NULL "
+                                       "THEN class_id || '|' || strftime(date, '%Y-%m-%d') END"),
+    "student_performance_summary": ("sps", "student_id"),
+}
+
+_MANDATORY = {
+    "dim_students": ("dim", ("student_id", "student_name", "class_id", "grade_level", "enrollment_status")),
+    "fact_attendance": ("fact_att", ("attendance_id", "attendance_date", "status")),
+    "fact_assessments": ("fact_asm", ("assessment_id", "subject", "score", "max_score", "assessment_date")),
+    "class_daily_performance": ("cdp", ("class_id", "date", "total_students", "students_with_attendance",
+                                        "present_count", "absent_count", "attendance_rate",
+                                        "students_with_assessment", "assessment_count", "avg_score")),
+    "student_performance_summary": ("sps", ("student_id",)),
+}
+
+_NON_EMPTY = (("dim_students", "dim"), ("fact_attendance", "fact_att"), ("fact_assessments", "fact_asm"),
+              ("class_daily_performance", "cdp"), ("student_performance_summary", "sps"))
+
+_LAYERS = {
+    "bronze": ("ingest_students", "ingest_attendance", "ingest_assessments"),
+    "silver": ("dim_students", "fact_attendance", "fact_assessments"),
+    "gold": ("class_daily_performance", "student_performance_summary"),
+}
+
+
+def _stored_key_checks(names) -> str:
+    return " UNION ALL ".join(_key_check(f"'{n}'", *_STORED_KEYS[n]) for n in names)
+
+
+def _not_null(names) -> str:
+    parts = []
+    for n in names:
+        table, cols = _MANDATORY[n]
+        for c in cols:
+            parts.append(f"SELECT '{n}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _counts(names=None) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count"
+        for n, t in _NON_EMPTY if names is None or n in names
+    )
+
+
+_INCOMING_KEYS = " UNION ALL ".join([
+    _key_check("file_name", "roster_rows", "student_id"),
+    _key_check("file_name", "attendance_rows", "attendance_id"),
+    _key_check("file_name", "(SELECT * FROM rec_fields WHERE is_object)", "assessment_id"),
+])
+
+_ROSTER_KEPT = """(SELECT * FROM (
+      SELECT l.*, f.received_at, row_number() OVER (PARTITION BY l.file_name, l.student_id
+               ORDER BY l.updated_at DESC NULLS LAST, l.line_no DESC) AS rn
+      FROM r_lines l JOIN r_files f USING (file_name) WHERE f.reason IS NULL) WHERE rn = 1)"""
+
+
+def _rule(layer, rule, severity, expr):
+    return (f"SELECT '{layer}' AS layer, '{rule}' AS rule, '{severity}' AS severity, "
+            f"coalesce(({expr}), 0)::BIGINT AS violations")
+
+
+_BRONZE_RULES = [
+    ("student_id_pattern", "warning",
+     "SELECT count(*) FROM roster_rows WHERE NOT coalesce(regexp_full_match(student_id, 'S-[0-9]{4}'), false)"),
+    ("accepted_status", "warning",
+     "SELECT count(*) FROM attendance_rows WHERE status IS NULL OR status NOT IN ('PRESENT', 'ABSENT')"),
+    ("score_above_max", "warning", "SELECT count(*) FROM rec_typed WHERE score > max_score"),
+    ("negative_score", "warning", "SELECT count(*) FROM rec_typed WHERE score < 0"),
+    ("positive_max_score", "warning", "SELECT count(*) FROM rec_typed WHERE max_score <= 0"),
+    ("class_id_format", "warning",
+     "SELECT count(*) FROM students WHERE NOT coalesce(regexp_full_match(class_id, 'CLASS-[0-9]{2}'), false)"),
+    ("positive_grade", "warning", "SELECT count(*) FROM students WHERE grade_level IS NULL OR grade_level <= 0"),
+    ("valid_date", "warning",
+     "SELECT (SELECT count(*) FROM a_lines WHERE attendance_date IS NULL) "
+     "+ (SELECT count(*) FROM rec_typed WHERE assessment_date IS NULL)"),
+    ("orphan_student", "warning",
+     "SELECT (SELECT count(*) FROM attendance WHERE student_id IS NULL OR student_id NOT IN (SELECT student_id FROM dim)) "
+     "+ (SELECT count(*) FROM assessments WHERE student_id IS NULL OR student_id NOT IN (SELECT student_id FROM dim))"),
+    ("required_columns", "error",
+     "SELECT (SELECT count(*) FROM files WHERE dataset = 'students' AND NOT list_has_all(cols, "
+     "['student_id','student_name','class_id','grade_level','enrollment_status','updated_at'])) "
+     "+ (SELECT count(*) FROM files WHERE dataset = 'attendance' AND NOT list_has_all(cols, "
+     "['attendance_id','student_id','attendance_date','status','created_at'])) "
+     "+ (SELECT count(*) FROM files f LEFT JOIN doc_checks c USING (file_name) "
+     "WHERE f.dataset = 'assessments' AND (c.missing IS NULL OR len(c.missing) > 0))"),
+    ("primary_key", "error", f"SELECT count(*) FROM ({_stored_key_checks(_LAYERS['bronze'])})"),
+]
+
+
+def _layer_rules(layer):
+    names = _LAYERS[layer]
+    rules = [
+        _rule(layer, "primary_key", "error", f"SELECT count(*) FROM ({_stored_key_checks(names)})"),
+        _rule(layer, "not_null", "error", f"SELECT sum(null_count) FROM ({_not_null(names)})"),
+        _rule(layer, "non_empty", "error", f"SELECT count(*) FILTER (WHERE row_count = 0) FROM ({_counts(names)})"),
+    ]
+    if layer == "silver":
+        rules.append(_rule("silver", "silver_rejects", "warning", "SELECT count(*) FROM rejects WHERE reason IS NOT NULL"))
+    return rules
+
+
+_QUALITY = " UNION ALL ".join(
+    [_rule("bronze", r, sev, e) for r, sev, e in _BRONZE_RULES] + _layer_rules("silver") + _layer_rules("gold")
+)
+
+_INGEST_ROWS = """
+    SELECT 'students' AS dataset, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS files_loaded,
+           count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS files_failed,
+           coalesce(sum(rows_read) FILTER (WHERE reason IS NULL), 0)::BIGINT AS rows FROM r_files
+    UNION ALL
+    SELECT 'attendance', count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL),
+           (SELECT count(*) FROM attendance) FROM a_files
+    UNION ALL
+    SELECT 'assessments', count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL),
+           (SELECT count(*) FROM assessments) FROM s_files"""
+
+_MODEL_ROWS = """
+    SELECT 'transformation' AS stage, 'dim_students' AS table_name, (SELECT count(*) FROM dim)::BIGINT AS row_count
+    UNION ALL SELECT 'transformation', 'fact_attendance', (SELECT count(*) FROM fact_att)
+    UNION ALL SELECT 'transformation', 'fact_assessments', (SELECT count(*) FROM fact_asm)
+    UNION ALL SELECT 'analytics', 'class_daily_performance', (SELECT count(*) FROM cdp)
+    UNION ALL SELECT 'analytics', 'student_performance_summary', (SELECT count(*) FROM sps)"""
+
+QUERY_TAILS.update({
+    "roster_changes": f"""
+        SELECT file_name, student_id, old_class_id, new_class_id, old_status, new_status FROM (
+          SELECT file_name, student_id, class_id AS new_class_id, enrollment_status AS new_status,
+                 grade_level, student_name,
+                 lag(class_id) OVER w AS old_class_id, lag(enrollment_status) OVER w AS old_status,
+                 lag(grade_level) OVER w AS old_grade, lag(student_name) OVER w AS old_name,
+                 lag(1) OVER w AS seen
+          FROM {_ROSTER_KEPT} WINDOW w AS (PARTITION BY student_id ORDER BY received_at, file_name))
+        WHERE seen IS NOT NULL AND (old_class_id IS DISTINCT FROM new_class_id OR old_status IS DISTINCT FROM new_status
+              OR old_grade IS DISTINCT FROM grade_level OR old_name IS DISTINCT FROM student_name)""",
+    "insert_values": f"""
+        SELECT {CLASS_DAY} FROM cdp
+        UNION ALL SELECT 'CLASS-01', DATE '2025-01-10', 30, 28, 25, 3, 0.89::DECIMAL(5,2), 18, 22, 74.50::DECIMAL(5,2)""",
+    "late_replay": """
+        SELECT * FROM (VALUES
+          ('students', (SELECT count(*) FROM students)::BIGINT, (SELECT count(*) FROM students)::BIGINT, 0::BIGINT, NULL::BIGINT),
+          ('attendance', (SELECT count(*) FROM attendance), (SELECT count(*) FROM attendance), 0,
+             (SELECT count(*) FROM attendance WHERE date_diff('day', attendance_date, _ingested_at::DATE) > 7)),
+          ('assessments', (SELECT count(*) FROM assessments), (SELECT count(*) FROM assessments), 0,
+             (SELECT count(*) FROM assessments WHERE date_diff('day', assessment_date, _ingested_at::DATE) > 7))
+        ) t(dataset, rows_first_pass, rows_after_replay, changed_rows, late_rows)""",
+    "refresh_class_daily_incremental": f"SELECT {CLASS_DAY} FROM cdp",
+    "run_transformations": "SELECT table_name, row_count FROM (" + _MODEL_ROWS + ") WHERE stage = 'transformation'",
+    "run_analytics": "SELECT table_name, row_count FROM (" + _MODEL_ROWS + ") WHERE stage = 'analytics'",
+    "rebuild_models": "SELECT * FROM (" + _MODEL_ROWS + ")",
+    "daily_ingest": "SELECT * FROM (" + _INGEST_ROWS + ")",
+    "warehouse_run": "SELECT 'ingestion' AS stage, dataset AS table_name, rows AS row_count FROM (" + _INGEST_ROWS
+                     + ") UNION ALL SELECT * FROM (" + _MODEL_ROWS + ")",
+    "check_primary_keys": _INCOMING_KEYS + " UNION ALL " + _stored_key_checks(_STORED_KEYS),
+    "check_not_null": _not_null(_MANDATORY),
+    "check_non_empty": _counts(),
+    "quality_report": f"SELECT *, violations = 0 AS passed FROM ({_QUALITY})",
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Full DuckDB statements keyed by query name."""
     return {name: f"WITH {WAREHOUSE_CTES}\n{tail}" for name, tail in QUERY_TAILS.items()}

@@ -8,6 +8,7 @@ the job over the landing zone, and returns a DataFrame describing the result.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from decimal import Decimal
 from functools import reduce
@@ -15,13 +16,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from schoolyard.plans import bronze, warehouse
+from schoolyard.plans import bronze, checks, warehouse
 from schoolyard.plans.models import Models
 from schoolyard.plans.warehouse import Warehouse
 from schoolyard.schemas import CLASS_DAY_COLUMNS, FEED_KEYS
 from schoolyard.sources.landing import Landing, read_landing
 
 
+log = logging.getLogger(__name__)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     tag = uuid.uuid4().hex[:10]
     return Warehouse(spark, warehouse.fresh_root(spark), prefix=f"w{tag}_")
@@ -35,11 +39,18 @@ def _landing(spark: SparkSession, landing_dir: str) -> Landing:
 
 
 def daily_ingest(spark: SparkSession, landing_dir: str, then_rebuild: bool = True) -> DataFrame:
-    """Create Bronze, load the three feeds in turn, then rebuild the models."""
+    """Create Bronze, load the three feeds in turn, then start the model rebuild.
+
+    The rebuild is a job of its own: its failure (a failed gate or an empty table)
+    is logged and does not undo or fail the ingestion.
+    """
     wh = new_warehouse(spark)
     result = warehouse.daily_ingest(wh, _landing(spark, landing_dir)).collect()
     if then_rebuild:
-        warehouse.rebuild_models(wh)
+        try:
+            warehouse.rebuild_models(wh)
+        except (warehouse.GateFailed, checks.EmptyTableError) as err:
+            log.warning("model rebuild after ingestion failed: %s", err)
     return spark.createDataFrame(result, "dataset string, files_loaded bigint, files_failed bigint, rows bigint")
 
 

@@ -16,6 +16,8 @@ import pytest
 
 from conftest import data_dir
 from schoolyard import queries, warehouse_queries
+from schoolyard.plans.checks import EmptyTableError
+from schoolyard.plans.warehouse import GateFailed
 from schoolyard.reference_sql import reference_sql
 
 TABLES = ("landing_files", "roster_rows", "attendance_rows", "assessment_docs")
@@ -51,9 +53,19 @@ def _spark_query(name):
     return getattr(queries, name, None) or getattr(warehouse_queries, name)
 
 
+# Jobs that must raise when a Silver or Gold table would be empty.
+RAISES_ON_EMPTY = {"check_non_empty", "rebuild_models", "warehouse_run"}
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, duck, name):
     folder, con = duck
+    if name in RAISES_ON_EMPTY:
+        empty = [r for r in con.sql(SQL["check_non_empty"]).fetchall() if r[1] == 0]
+        if empty:
+            with pytest.raises((EmptyTableError, GateFailed)):
+                _spark_query(name)(spark, folder).collect()
+            return
     df = _spark_query(name)(spark, folder)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     rel = con.sql(SQL[name])
