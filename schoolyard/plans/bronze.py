@@ -56,10 +56,10 @@ def bronze_columns(dataset: str) -> list[str]:
 class FeedLoad:
     """What a load of one feed produced.
 
-    ``table`` is the raw table after the load, ``added`` the rows it appended (for
-    students: rows of new or replaced ids), ``files`` one row per landed file of the
-    feed with ``status`` ('loaded'/'failed'), ``reason``, ``rows_read``,
-    ``rows_added`` and ``table_total``.
+    ``table`` is the raw table after the load, ``added`` the rows it writes (for
+    facts the appended rows; for students the upserted rows), ``files`` one row per
+    landed file of the feed with ``status`` ('loaded'/'failed'), ``reason``,
+    ``rows_read``, ``rows_added`` and ``table_total``.
     """
 
     dataset: str
@@ -182,34 +182,41 @@ def _loaded_rows(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     return lines.join(ok, "file_name")
 
 
-def _finish(
-    dataset: str,
-    outcomes: DataFrame,
-    table: DataFrame,
-    added: DataFrame,
-    new_keys_by_file: DataFrame,
-    existing_total: int,
-) -> FeedLoad:
-    per_file = outcomes.join(new_keys_by_file, "file_name", "left").withColumn(
+def _file_report(outcomes: DataFrame, added_by_file: DataFrame, existing_total: int) -> DataFrame:
+    per_file = outcomes.join(added_by_file, "file_name", "left").withColumn(
         "rows_added", F.coalesce(F.col("rows_added"), F.lit(0)).cast("bigint")
     )
     per_file = running_total(per_file, "rows_added", ["received_at", "file_name"], out="_cum")
-    per_file = per_file.select(
+    return per_file.select(
         "file_name", "dataset", "received_at",
         F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"),
         "reason", "rows_read", "rows_added",
         (F.col("_cum") + F.lit(existing_total)).cast("bigint").alias("table_total"),
     )
-    return FeedLoad(dataset, table.select(*bronze_columns(dataset)), added, per_file)
+
+
+def _count_by(df: DataFrame, col: str) -> DataFrame:
+    return df.groupBy(F.col(col).alias("file_name")).agg(F.count(F.lit(1)).alias("rows_added"))
+
+
+def _stage(df: DataFrame, stage: bool) -> DataFrame:
+    # A reliable checkpoint in the shared checkpoint folder: computed once, durable
+    # if an executor is lost, and independent of the table it is later written to.
+    return df.checkpoint(eager=True) if stage else df
 
 
 def load_students(
     landing: Landing,
     existing: DataFrame | None = None,
     source_name: str | None = None,
+    stage: bool = False,
 ) -> FeedLoad:
-    """Upsert every roster file onto ``existing`` (or an empty table)."""
-    outcomes = student_file_outcomes(landing)
+    """Upsert every roster file onto ``existing`` (or an empty table).
+
+    With ``stage`` the per-file outcomes and the picked rows are checkpointed, so
+    the table write and the per-file report share one computation.
+    """
+    outcomes = _stage(student_file_outcomes(landing), stage)
     rows = _loaded_rows(roster_lines(landing), outcomes)
     first_file = F.min(F.struct(F.col("received_at"), F.col("file_name"))).getField("file_name")
     kept = pick_per_key(
@@ -219,20 +226,20 @@ def load_students(
         latest=True,
         extra=[first_file.alias("_first_file")],
     )
-    kept = stamp_lineage(kept, source_name)
+    kept = _stage(stamp_lineage(kept, source_name), stage)
     cols = bronze_columns("students")
     if existing is None:
-        new_ids = kept.select("student_id", "_first_file")
+        new_ids = kept
         table = kept.select(*cols)
         existing_total = 0
     else:
-        new_ids = kept.join(existing.select("student_id"), "student_id", "left_anti").select("student_id", "_first_file")
+        new_ids = kept.join(existing.select("student_id"), "student_id", "left_anti")
         table = existing.select(*cols).join(kept.select("student_id"), "student_id", "left_anti").unionByName(
             kept.select(*cols)
         )
         existing_total = existing.count()
-    added_by_file = new_ids.groupBy(F.col("_first_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_added"))
-    return _finish("students", outcomes, table, kept.select(*cols), added_by_file, existing_total)
+    files = _file_report(outcomes, _count_by(new_ids, "_first_file"), existing_total)
+    return FeedLoad("students", table, kept.select(*cols), files)
 
 
 def _append_facts(
@@ -243,41 +250,44 @@ def _append_facts(
     order: list[Column],
     existing: DataFrame | None,
     source_name: str | None,
+    stage: bool,
 ) -> FeedLoad:
     first = pick_per_key(rows, key, [F.col("received_at"), F.col("file_name"), *order], latest=False)
     first = stamp_lineage(first, source_name)
     cols = bronze_columns(dataset)
     if existing is None:
-        new = first
-        table = first.select(*cols)
+        new = _stage(first, stage)
+        table = new.select(*cols)
         existing_total = 0
     else:
-        new = first.join(existing.select(key), key, "left_anti")
+        new = _stage(first.join(existing.select(key), key, "left_anti"), stage)
         table = existing.select(*cols).unionByName(new.select(*cols))
         existing_total = existing.count()
-    added_by_file = new.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_added"))
-    return _finish(dataset, outcomes, table, new.select(*cols), added_by_file, existing_total)
+    files = _file_report(outcomes, _count_by(new, "file_name"), existing_total)
+    return FeedLoad(dataset, table, new.select(*cols), files)
 
 
 def load_attendance(
     landing: Landing,
     existing: DataFrame | None = None,
     source_name: str | None = None,
+    stage: bool = False,
 ) -> FeedLoad:
     """Append every attendance id not stored yet; the first loaded copy wins."""
-    outcomes = attendance_file_outcomes(landing)
+    outcomes = _stage(attendance_file_outcomes(landing), stage)
     rows = _loaded_rows(attendance_lines(landing), outcomes)
     order = [F.col("created_at").isNull(), F.col("created_at"), F.col("line_no")]
-    return _append_facts("attendance", "attendance_id", outcomes, rows, order, existing, source_name)
+    return _append_facts("attendance", "attendance_id", outcomes, rows, order, existing, source_name, stage)
 
 
 def load_assessments(
     landing: Landing,
     existing: DataFrame | None = None,
     source_name: str | None = None,
+    stage: bool = False,
 ) -> FeedLoad:
     """Append every assessment id not stored yet; the first loaded copy wins."""
-    outcomes = assessment_file_outcomes(landing)
+    outcomes = _stage(assessment_file_outcomes(landing), stage)
     # Explode and type records inside the task that parsed the document; only the
     # narrow typed records meet the (small) per-file table in a join.
     records = typed_records(loadable_records(landing.docs))
@@ -287,7 +297,7 @@ def load_assessments(
         "assessment_id", "student_id", "subject", "score", "max_score", "assessment_date", "created_at",
     ).join(files, "file_name")
     order = [F.col("created_at").isNull(), F.col("created_at"), F.col("record_no")]
-    return _append_facts("assessments", "assessment_id", outcomes, rows, order, existing, source_name)
+    return _append_facts("assessments", "assessment_id", outcomes, rows, order, existing, source_name, stage)
 
 
 def load_all(landing: Landing, existing: dict[str, DataFrame] | None = None) -> dict[str, FeedLoad]:

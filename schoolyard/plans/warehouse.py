@@ -185,22 +185,20 @@ class IngestResult:
 def ingest(wh: Warehouse, landing, dataset: str) -> IngestResult:
     """Load one feed's landed files onto its Bronze table.
 
-    Students are upserted (a new table version), facts appended. The load and its
-    per-file outcomes are checkpointed first, so the table write and the report
-    read the same durable result.
+    Students are upserted (a new table version), facts appended. The load is
+    staged (checkpointed) first, so the table write and the per-file report read
+    the same durable result, computed once.
     """
     existing = wh.table("bronze", dataset)
     loader = {"students": bronze.load_students, "attendance": bronze.load_attendance,
               "assessments": bronze.load_assessments}[dataset]
-    load = loader(landing, existing)
+    load = loader(landing, existing, stage=True)
     files = load.files.checkpoint(eager=True)
     if dataset == "students":
-        table = load.table.checkpoint(eager=True)
-        wh.replace("bronze", "students", table)
+        wh.replace("bronze", "students", load.table)
         added = int(files.agg(F.coalesce(F.sum("rows_added"), F.lit(0))).first()[0])
     else:
-        new_rows = load.added.checkpoint(eager=True)
-        added = wh.append("bronze", dataset, new_rows)
+        added = wh.append("bronze", dataset, load.added)
     return IngestResult(dataset, files, added)
 
 
