@@ -59,13 +59,15 @@ class FeedLoad:
     ``table`` is the raw table after the load, ``added`` the rows it writes (for
     facts the appended rows; for students the upserted rows), ``files`` one row per
     landed file of the feed with ``status`` ('loaded'/'failed'), ``reason``,
-    ``rows_read``, ``rows_added`` and ``table_total``.
+    ``rows_read``, ``rows_added`` and ``table_total``. ``added_by_file`` is
+    ``added`` with the full ``file_name`` each row came from.
     """
 
     dataset: str
     table: DataFrame
     added: DataFrame
     files: DataFrame
+    added_by_file: DataFrame
 
 
 def stamp_lineage(rows: DataFrame, source_name: str | None = None) -> DataFrame:
@@ -239,7 +241,7 @@ def load_students(
         )
         existing_total = existing.count()
     files = _file_report(outcomes, _count_by(new_ids, "_first_file"), existing_total)
-    return FeedLoad("students", table, kept.select(*cols), files)
+    return FeedLoad("students", table, kept.select(*cols), files, kept.select(*cols, "file_name"))
 
 
 def _append_facts(
@@ -264,7 +266,7 @@ def _append_facts(
         table = existing.select(*cols).unionByName(new.select(*cols))
         existing_total = existing.count()
     files = _file_report(outcomes, _count_by(new, "file_name"), existing_total)
-    return FeedLoad(dataset, table, new.select(*cols), files)
+    return FeedLoad(dataset, table, new.select(*cols), files, new.select(*cols, "file_name"))
 
 
 def load_attendance(

@@ -144,3 +144,21 @@ def class_day_lookup(
     return class_days.where((F.col("class_id") == F.lit(class_id)) & (F.col("date") == F.lit(day))).select(
         *CLASS_DAY_COLUMNS
     )
+
+
+def class_subject_scores(fact_assessments: DataFrame) -> DataFrame:
+    """Per class and subject: assessments, distinct students and mean score percentage.
+
+    Subjects are grouped as stored (case and blanks kept), so spelling variants
+    stay visible; facts without a class are left out.
+    """
+    return (
+        fact_assessments.where(F.col("class_id").isNotNull())
+        .groupBy("class_id", "subject")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("assessments"),
+            F.count_distinct("student_id").cast("bigint").alias("students"),
+            exact_mean_2dp(F.col("score_percentage")).alias("avg_score"),
+        )
+        .orderBy("class_id", "subject")
+    )

@@ -199,6 +199,24 @@ def class_day_lookup(
     return reports.class_day_lookup(_models(spark, landing_dir).class_days, class_id, date)
 
 
+def class_subject_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per class and subject: assessment count, students and mean score."""
+    return reports.class_subject_scores(_models(spark, landing_dir).fact_assessments)
+
+
+def late_attendance(spark: SparkSession, landing_dir: str, late_days: int = 7) -> DataFrame:
+    """Per attendance file that added rows: the rows it added and those dated more
+    than ``late_days`` days before the file was received (late-arriving marks)."""
+    added = _models(spark, landing_dir).loads["attendance"].added_by_file
+    late = F.datediff(F.to_date("_ingested_at"), F.col("attendance_date")) > late_days
+    return added.groupBy("file_name").agg(
+        F.to_date(F.min("_ingested_at")).alias("received_date"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(late).cast("bigint").alias("late_rows"),
+        F.min("attendance_date").alias("oldest_date"),
+    )
+
+
 # ------------------------------------------------------------------ checks
 
 

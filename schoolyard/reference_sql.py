@@ -576,6 +576,15 @@ _MODEL_ROWS = """
     UNION ALL SELECT 'analytics', 'student_performance_summary', (SELECT count(*) FROM sps)"""
 
 QUERY_TAILS.update({
+    "class_subject_scores": f"""
+        SELECT class_id, subject, count(*)::BIGINT AS assessments, count(DISTINCT student_id)::BIGINT AS students,
+               {_mean_h('pct_h')} AS avg_score
+        FROM fact_asm WHERE class_id IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""",
+    "late_attendance": """
+        SELECT file_name, min(_ingested_at)::DATE AS received_date, count(*)::BIGINT AS rows,
+               count(*) FILTER (WHERE date_diff('day', attendance_date, _ingested_at::DATE) > 7)::BIGINT AS late_rows,
+               min(attendance_date) AS oldest_date
+        FROM attendance GROUP BY 1""",
     "roster_changes": f"""
         SELECT file_name, student_id, old_class_id, new_class_id, old_status, new_status FROM (
           SELECT file_name, student_id, class_id AS new_class_id, enrollment_status AS new_status,
