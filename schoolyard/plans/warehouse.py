@@ -149,6 +149,28 @@ class Warehouse:
     def models(self, landing=None) -> "StoredModels":
         return StoredModels(self, landing)
 
+    # Ad-hoc SQL over the layers. Values are bound as named parameters
+    # (``:name`` markers), never pasted into the text.
+
+    def register(self, name: str, df: DataFrame) -> None:
+        """Make a batch visible to SQL as a session view named ``name``."""
+        df.createOrReplaceTempView(name)
+
+    def query(self, statement: str, args: dict | None = None) -> DataFrame:
+        """Run a query over the catalog tables; ``{bronze}``, ``{silver}`` and ``{gold}``
+        in the text stand for this warehouse's database names."""
+        text = statement.format(bronze=self.db("bronze"), silver=self.db("silver"), gold=self.db("gold"))
+        return self.spark.sql(text, args=args or {})
+
+    def run_custom_query(self, statement: str, args: dict | None = None) -> tuple[DataFrame, int]:
+        """A query's rows (lazy) and their count."""
+        df = self.query(statement, args)
+        return df, df.count()
+
+    def execute(self, statement: str, args: dict | None = None) -> None:
+        """Run a statement for its effect (DDL or an insert)."""
+        self.query(statement, args).collect()
+
 
 class StoredModels:
     """The stored tables under the attribute names the checks expect."""

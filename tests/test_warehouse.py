@@ -135,3 +135,16 @@ def test_incremental_refresh_equals_rebuild(spark):
     got = sorted(tuple(r) for r in wh.table("gold", "class_daily_performance").select(*CLASS_DAY_COLUMNS).collect())
     want = sorted(tuple(r) for r in Models(full).class_days.collect())
     assert got == want
+
+
+def test_adhoc_sql_binds_values(spark):
+    wh = _wh(spark)
+    wh.init_layers(("gold",))
+    wh.replace("gold", "class_daily_performance", Models(fixture_landing(spark)).class_days)
+    df, n = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c", {"c": "CLASS-01"})
+    assert n == 1 and df.first()["present_count"] == 2
+    _, none = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c",
+                                  {"c": "CLASS-01' OR '1'='1"})
+    assert none == 0
+    wh.register("staged_days", Models(fixture_landing(spark)).class_days)
+    assert wh.query("SELECT count(*) AS n FROM staged_days").first()["n"] == 2
