@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the named queries, used to test them.
+"""Expected results of the named queries, stated as DuckDB SQL, used to test them.
 
 Each statement reads the four landing tables, registered as views under their
 own names, and states the query's result independently of the Spark code: one
@@ -620,6 +620,6 @@ QUERY_TAILS.update({
 })
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Full DuckDB statements keyed by query name."""
     return {name: f"WITH {WAREHOUSE_CTES}\n{tail}" for name, tail in QUERY_TAILS.items()}

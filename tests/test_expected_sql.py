@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running it.
+"""Every query that has expected-result SQL returns the same rows as DuckDB running it.
 
 The landing tables are registered in DuckDB as views under their own names; rows
 are compared as multisets after normalizing types.
@@ -18,10 +18,10 @@ from conftest import data_dir
 from schoolyard import queries, warehouse_queries
 from schoolyard.plans.checks import EmptyTableError
 from schoolyard.plans.warehouse import GateFailed
-from schoolyard.reference_sql import reference_sql
+from schoolyard.expected_sql import expected_sql
 
 TABLES = ("landing_files", "roster_rows", "attendance_rows", "assessment_docs")
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def _norm(v):
@@ -58,7 +58,7 @@ RAISES_ON_EMPTY = {"check_non_empty", "rebuild_models", "warehouse_run"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, duck, name):
+def test_query_matches_expected_sql(spark, duck, name):
     folder, con = duck
     if name in RAISES_ON_EMPTY:
         empty = [r for r in con.sql(SQL["check_non_empty"]).fetchall() if r[1] == 0]
