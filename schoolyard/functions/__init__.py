@@ -1,0 +1 @@
+"""Column expressions used across the loads, checks and models."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: keyed picks, upserts, running totals."""

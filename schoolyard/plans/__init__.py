@@ -1,0 +1 @@
+"""The warehouse layers, reports, quality rules and stored-table jobs."""

@@ -41,12 +41,12 @@ from schoolyard.schemas import ATTENDANCE_COLUMNS, BRONZE_DDL, ROSTER_COLUMNS, d
 from schoolyard.sources.json_docs import document_outcomes, loadable_records, typed_records
 from schoolyard.sources.landing import Landing
 
+# Why a file fails, in the order the rules are applied (JSON documents check
+# invalid_json and no_records before missing_column).
 FAIL_REASONS = (
     "missing_column", "invalid_json", "no_records", "null_key", "bad_integer", "bad_date", "bad_timestamp",
 )
 
-OUTCOME_COLUMNS = ("file_name", "dataset", "received_at", "status", "reason", "rows_read", "rows_added", "table_total")
-
 
 def bronze_columns(dataset: str) -> list[str]:
     return ddl_columns(BRONZE_DDL[dataset])

@@ -32,7 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,6 @@ def fresh_root(spark: SparkSession, name: str = "warehouse") -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _columns(ddl: str) -> list[str]:
-    return ddl_columns(ddl)
-
-
 class GateFailed(RuntimeError):
     """A layer's error rules failed, so the next layer was not built."""
 
@@ -76,7 +72,6 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
 
     def db(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -117,7 +112,7 @@ class Warehouse:
         return rows[0]["data_type"]
 
     def _stamped(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        cols = _columns(LAYERS[layer][table])
+        cols = ddl_columns(LAYERS[layer][table])
         audit = {"_processed_at", "_created_at", "_ingested_at", "_source_file"}
         fill = {c: F.localtimestamp() for c in cols if c in ("_processed_at", "_created_at") and c not in df.columns}
         out = df.withColumns(fill) if fill else df
