@@ -192,11 +192,13 @@ class StoredModels:
 
 @dataclass(frozen=True)
 class IngestResult:
-    """Per-file outcomes of one feed's load (a staged, durable DataFrame)."""
+    """One feed's load: per-file outcomes and the rows it wrote (both staged,
+    durable DataFrames), and the number of rows added."""
 
     dataset: str
     files: DataFrame
     rows_added: int
+    written: DataFrame
 
 
 def ingest(wh: Warehouse, landing, dataset: str) -> IngestResult:
@@ -216,7 +218,7 @@ def ingest(wh: Warehouse, landing, dataset: str) -> IngestResult:
         added = int(files.agg(F.coalesce(F.sum("rows_added"), F.lit(0))).first()[0])
     else:
         added = wh.append("bronze", dataset, load.added)
-    return IngestResult(dataset, files, added)
+    return IngestResult(dataset, files, added, load.added)
 
 
 def _warn_bronze(landing, dataset: str) -> None:
@@ -392,7 +394,17 @@ def refresh_class_days(wh: Warehouse, old_dim: DataFrame, old_att: DataFrame, ol
     m = wh.models()
     new_dim, new_att, new_asm = m.dim_students, m.fact_attendance, m.fact_assessments
     old_days = wh.table("gold", "class_daily_performance")
-    affected = affected_class_days(old_dim, new_dim, old_att, new_att, old_asm, new_asm, old_days).checkpoint(eager=True)
+    affected = affected_class_days(old_dim, new_dim, old_att, new_att, old_asm, new_asm, old_days)
+    return recompute_class_days(wh, affected)
+
+
+def recompute_class_days(wh: Warehouse, affected: DataFrame) -> int:
+    """Recompute the given (class_id, date) pairs of Gold's class-day table from the
+    stored Silver tables; every other stored row is kept. Returns the pair count."""
+    m = wh.models()
+    new_dim, new_att, new_asm = m.dim_students, m.fact_attendance, m.fact_assessments
+    old_days = wh.table("gold", "class_daily_performance")
+    affected = affected.select("class_id", "date").distinct().checkpoint(eager=True)
     att = new_att.join(affected.withColumnRenamed("date", "attendance_date"), ["class_id", "attendance_date"], "left_semi")
     asm = new_asm.join(affected.withColumnRenamed("date", "assessment_date"), ["class_id", "assessment_date"], "left_semi")
     recomputed = gold.class_daily_performance(new_dim, att, asm)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fixture_landing import fixture_landing
 from schoolyard.plans import warehouse as W
 from schoolyard.plans.models import Models
+from schoolyard.schemas import CLASS_DAY_COLUMNS
 from schoolyard.sources import csv_files
 from schoolyard.streaming import ingest
 
@@ -103,3 +104,35 @@ def test_stream_equals_batch_and_resumes(spark):
     # Running again changes nothing.
     ingest.start_ingest_stream(wh, drop, chk).awaitTermination()
     assert wh.table("bronze", "attendance").count() == 4
+
+
+def test_stream_keeps_gold_current(spark):
+    t2 = dt.datetime(2025, 2, 1, 6, 0, 0)
+    t3 = dt.datetime(2025, 3, 1, 6, 0, 0)
+    header = "attendance_id,student_id,attendance_date,status,created_at"
+    landing = fixture_landing(
+        spark,
+        extra_files=[("d00/attendance/feb.csv", "attendance", t2, header),
+                     ("d00/roster/mar.csv", "students", t3,
+                      "student_id,student_name,class_id,grade_level,enrollment_status,updated_at")],
+        extra_att=[("d00/attendance/feb.csv", 1, "ATT-00020", "S-0003", "2025-01-10", "PRESENT", None),
+                   ("d00/attendance/feb.csv", 2, "ATT-00021", "S-0001", "2024-11-05", "ABSENT", None)],
+        extra_roster=[("d00/roster/mar.csv", 1, "S-0003", "Bob Wilson", "CLASS-01", "11", "ACTIVE", None)],
+    )
+    wh = W.Warehouse(spark, W.fresh_root(spark), prefix=f"g{uuid.uuid4().hex[:8]}_")
+    drop = tempfile.mkdtemp(prefix="drop-")
+    chk = tempfile.mkdtemp(prefix="chk-")
+    rows = _arrivals(landing)
+    # Three arrivals: the first day, an attendance-only batch, then a roster move.
+    for lo, hi in ((None, t2), (t2, t3), (t3, None)):
+        part = rows
+        if lo is not None:
+            part = part.where(F.col("received_at") >= F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("received_at") < F.lit(hi))
+        part.write.mode("append").parquet(drop)
+        ingest.start_ingest_stream(wh, drop, chk, after_batch=ingest.refresh_models_after_batch).awaitTermination()
+        cut = landing.restrict(landing.files.where(F.col("received_at") < F.lit(hi))) if hi else landing
+        got = sorted(tuple(r) for r in wh.table("gold", "class_daily_performance").select(*CLASS_DAY_COLUMNS).collect())
+        want = sorted(tuple(r) for r in Models(cut).class_days.collect())
+        assert got == want, (lo, hi)
