@@ -74,11 +74,13 @@ def spread(df: DataFrame, key: str = "file_name", partitions: int | None = None)
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     """Read a landing zone stored as ``<folder>/<table>.parquet``."""
     def table(name: str) -> DataFrame:
-        return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+        return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
+    # Only the inputs whose rows are expensive to parse (attendance lines, JSON
+    # documents) are worth spreading; the file list and roster are small.
     return Landing(
         files=table("landing_files"),
         roster=table("roster_rows"),
-        attendance=table("attendance_rows"),
-        docs=table("assessment_docs"),
+        attendance=spread(table("attendance_rows")),
+        docs=spread(table("assessment_docs")),
     )
