@@ -150,52 +150,64 @@ def approx_class_day_students(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def class_dashboard(spark: SparkSession, landing_dir: str, limit: int = 20) -> DataFrame:
+    """The first class-days by class and date, attendance shown as a percentage."""
     return reports.class_dashboard(_models(spark, landing_dir).class_days, limit)
 
 
 def student_sample(spark: SparkSession, landing_dir: str, limit: int = 20) -> DataFrame:
+    """The first students of the summary by student id, every column."""
     return reports.student_sample(_models(spark, landing_dir).student_summary, limit)
 
 
 def class_statistics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per class: days, mean attendance rate (percent), mean score, present and absent totals."""
     return reports.class_statistics(_models(spark, landing_dir).class_days)
 
 
 def class_performance(spark: SparkSession, landing_dir: str, class_id: str | None = None) -> DataFrame:
+    """Every class-day of one class (all classes when none is given), by class and date."""
     return reports.class_performance(_models(spark, landing_dir).class_days, class_id)
 
 
 def class_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first ten class-days by class and date."""
     return reports.class_preview(_models(spark, landing_dir).class_days)
 
 
 def student_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first ten students by class and student id, main columns."""
     return reports.student_preview(_models(spark, landing_dir).student_summary)
 
 
 def class_history(spark: SparkSession, landing_dir: str, class_id: str = "CLASS-01") -> DataFrame:
+    """One class's days, newest first, with the rate as a label such as 89.0%."""
     return reports.class_history(_models(spark, landing_dir).class_days, class_id)
 
 
 def weekly_attendance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per class and Monday-started week: present and absent totals, mean daily rate."""
     return reports.weekly_attendance(_models(spark, landing_dir).class_days)
 
 
 def low_attendance(spark: SparkSession, landing_dir: str, threshold: str = "0.80") -> DataFrame:
+    """Class-days whose stored attendance rate is below the threshold, lowest first."""
     return reports.low_attendance(_models(spark, landing_dir).class_days, threshold)
 
 
 def class_score_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Classes by mean daily score over days with assessments, best first."""
     return reports.class_score_ranking(_models(spark, landing_dir).class_days)
 
 
 def daily_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per day across classes: active classes, present and absent totals, mean rate and score."""
     return reports.daily_trend(_models(spark, landing_dir).class_days)
 
 
 def class_day_lookup(
     spark: SparkSession, landing_dir: str, class_id: str = "CLASS-01", date: str = "2025-09-03"
 ) -> DataFrame:
+    """The Gold metrics of one class on one day (one row or none)."""
     return reports.class_day_lookup(_models(spark, landing_dir).class_days, class_id, date)
 
 
@@ -221,49 +233,61 @@ def late_attendance(spark: SparkSession, landing_dir: str, late_days: int = 7) -
 
 
 def check_required_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed files missing required CSV columns or JSON keys."""
     return checks.check_required_columns(read_landing(spark, landing_dir))
 
 
 def check_student_ids(spark: SparkSession, landing_dir: str, pattern: str = r"^S-\d{4}$") -> DataFrame:
+    """Per roster file: lines and student ids not matching the id pattern."""
     return checks.check_student_ids(read_landing(spark, landing_dir).roster, pattern)
 
 
 def check_status_values(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per attendance file: statuses other than PRESENT and ABSENT, with counts."""
     return checks.check_status_values(read_landing(spark, landing_dir).attendance)
 
 
 def check_score_ranges(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per document: scores above the maximum, negative scores, maxima not positive."""
     return checks.check_score_ranges(read_landing(spark, landing_dir).docs)
 
 
 def check_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per file: date values that are not real YYYY-MM-DD days."""
     return checks.check_dates(read_landing(spark, landing_dir))
 
 
 def check_class_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stored class ids that are missing or not shaped like CLASS-NN."""
     return checks.check_class_ids(_models(spark, landing_dir).students)
 
 
 def check_grade_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stored students whose grade level is missing or not positive."""
     return checks.check_grade_levels(_models(spark, landing_dir).students)
 
 
 def check_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stored facts whose student is not in the student dimension."""
     m = _models(spark, landing_dir)
     return checks.check_orphans(m.attendance, m.assessments, m.dim_students)
 
 
 def check_primary_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Null or repeated keys in every landed file and every stored table."""
     return checks.check_primary_keys(_models(spark, landing_dir))
 
 
 def check_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Null counts per mandatory Silver and Gold column."""
     return checks.check_not_null(_models(spark, landing_dir))
 
 
 def check_non_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row counts of the Silver and Gold tables; raises at the first empty one."""
     return checks.check_non_empty(_models(spark, landing_dir))
 
 
 def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every quality rule per layer with its violations, severity and result."""
     return checks.quality_report(_models(spark, landing_dir))
