@@ -10,6 +10,7 @@ common order, so only those are indexed. Relations between sets save most of the
 * In a long list the sets are near copies of a few of them. Each is compared with the
   leading sets of its block and with its neighbours, and belongs to whatever those belong
   to; its answers are not computed anew.
+* A sketch of each set, a sixtieth of its size, rules out most of the other pairs.
 * Shingles that are frequent in the corpus come last in the order, so that a passage
   pasted into many documents makes no candidates.
 """
@@ -23,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolyard.llm.bloom import may_contain
 from schoolyard.llm.components import components
 from schoolyard.llm.frames import schema_with
 from schoolyard.llm.hashing import SubstringHasher, mix
@@ -57,13 +59,30 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each hash bucket, about as many as shingles: is their number in it odd?
+
+    Sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    bits = max(8, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """In how many shingles the sets of two sketches differ at least."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int.from_bytes((x ^ y).tobytes()).bit_count()
+
+
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key), F.col(text).alias("_text"))
 
 
 def document_sets(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """``key, n, set`` and, on one row of each batch, the shingles frequent in the batch."""
-    schema = schema_with(docs.select(key), "n long, set long, frequent array<long>")
+    """``key, n, set, sketch`` and, on one row of each batch, the shingles frequent in the batch."""
+    schema = schema_with(docs.select(key), "n long, set long, sketch binary, frequent array<long>")
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(size)
@@ -72,14 +91,14 @@ def document_sets(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
             rows = []
             for body in batch["_text"]:
                 shingles = shingler(body)
-                rows.append((len(shingles), _digest(shingles)))
+                rows.append((len(shingles), _digest(shingles), _sketch(shingles)))
                 # Only shingles early in the order can come into a prefix.
                 found[rows[-1][1]] = shingles[: len(shingles) // 3 + 1]
             every, often = np.unique(np.concatenate([*found.values(), np.zeros(0, np.uint64)]), return_counts=True)
             frequent: list = [None] * len(batch)
             if len(batch):
                 frequent[0] = np.repeat(every[often > 3], np.minimum(often[often > 3] // 4, 64)).view(np.int64)
-            yield pd.DataFrame({key: batch[key], "n": [r[0] for r in rows], "set": [r[1] for r in rows], "frequent": frequent})
+            yield pd.DataFrame({key: batch[key], "n": [r[0] for r in rows], "set": [r[1] for r in rows], "sketch": [r[2] for r in rows], "frequent": frequent})
 
     return _texts(docs, key, text).mapInPandas(digest, schema)
 
@@ -164,8 +183,27 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return lists.mapInPandas(read, "a long, b long").distinct()
 
 
+def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches don't rule similarity out."""
+
+    @F.pandas_udf("boolean")
+    def possible(n: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        # Sets of n shingles together, of which d are not shared, have (n - d) / (n + d) in common.
+        most = n * (100 - percent) / (100 + percent)
+        return pd.Series([_least_difference(x, y) <= limit for x, y, limit in zip(a, b, most)], dtype=bool)
+
+    sets = known.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    left, right = (sets.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}")) for side in "ab")
+    joined = pairs.join(left, "a").join(right, "b")
+    return joined.where(possible(F.col("n_a") + F.col("n_b"), "of_a", "of_b")).select("a", "b")
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
-    """The pairs of which the shingles in common are at least ``percent`` % of all."""
+    """The pairs of which the shingles in common are at least ``percent`` % of all.
+
+    Sets travel as 32-bit hashes. Two shingles of a pair rarely agree in theirs, and then the
+    share moves by one shingle.
+    """
     def content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, seen = Shingler(size), set()
         for batch in batches:
@@ -175,14 +213,14 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ke
                 name = _digest(shingles)
                 if len(shingles) and name not in seen:
                     seen.add(name)
-                    rows.append((name, shingles.tobytes()))
+                    rows.append((name, np.unique((shingles >> np.uint64(32)).astype(np.uint32)).tobytes()))
             yield pd.DataFrame(rows, columns=["set", "shingles"])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
             both = np.sort(np.concatenate((x, y)), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             out.append(100 * common >= percent * (len(both) - common))
@@ -190,7 +228,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ke
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     sets = _texts(docs, key, text).select("_text").mapInPandas(content, "set long, shingles binary")
-    sets = sets.join(wanted, "set", "left_semi").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
+    sets = sets.where(may_contain(wanted, "set")(F.col("set"))).groupBy("set").agg(F.any_value("shingles").alias("shingles"))
     left, right = (sets.select(F.col("set").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
 
@@ -204,7 +242,8 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str =
     known = document_sets(docs, size, key, text).checkpoint()
     often = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(FREQUENT)
     frequent = np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
-    pairs = candidate_pairs(index_entries(docs, size, percent, frequent, key, text), percent).checkpoint()
+    candidates = candidate_pairs(index_entries(docs, size, percent, frequent, key, text), percent)
+    pairs = possible_pairs(candidates, known, percent).checkpoint()
     linked = components(similar_pairs(docs, pairs, size, percent, key, text))
     members = known.select(key, "n", F.when(F.col("n") > 0, F.col("set")).alias("set"))
     named = members.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("_group", F.coalesce("component", "set"))
@@ -213,3 +252,15 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str =
         named.where("n > 0").join(first, "_group").select(key, F.col("n").alias("n_shingles"), "component_id")
         .unionByName(known.where("n = 0").select(key, F.col("n").alias("n_shingles"), F.col(key).alias("component_id")))
     )
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows, with all their columns, that have the smallest key of their group.
+
+    A Bloom filter of the keys to drop lets most rows pass where they are; the others are
+    checked by a join.
+    """
+    groups = group_similar(docs, size, percent, key, text)
+    dropped = groups.where(F.col(key) != F.col("component_id")).select(key).checkpoint()
+    marked = docs.withColumn("_maybe", may_contain(dropped, key)(F.col(key)))
+    return marked.where(~F.col("_maybe")).unionByName(marked.where("_maybe").join(dropped, key, "left_anti")).select(*docs.columns)

@@ -9,20 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schoolyard.llm.bloom import may_contain
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Query parameters that name a visit and not a page.
 TRACKING = r"(^|&)(utm_[^=&]*|ref|fbclid|gclid)(=[^&]*)?(?=&|$)"
-#: A block has eight 32-bit words, and a key sets one bit in each.
-WORDS = 8
-KEYS_PER_BLOCK = 16
-#: 64 MB of filter at most; a longer list only makes more possible hits.
-MAX_BLOCKS = 1 << 21
-
 Rule = tuple[str, str, str]  # verdict, host, path
 
 
@@ -53,26 +47,6 @@ def first_rule(of_host: Column, of_path: Column, rules: Sequence[Rule]) -> tuple
     return name, verdict
 
 
-def _bits(url: Column) -> tuple[Column, Column]:
-    """Two independent hashes: one picks the block, the other gives five bits for each word."""
-    return F.xxhash64(url), F.xxhash64(F.lit("bits"), url)
-
-
-def bloom_filter(listed: DataFrame, url: str) -> np.ndarray:
-    """``words[block, word]`` of a column of canonical URLs, sized by their number."""
-    blocks, keys = 1, listed.count()
-    while blocks * KEYS_PER_BLOCK < keys and blocks < MAX_BLOCKS:
-        blocks *= 2
-    where, bits = _bits(F.col(url))
-    one = F.lit(1).cast("long")
-    places = [F.shiftright(bits, 5 * i).bitwiseAND(F.lit(31)).cast("int") for i in range(WORDS)]
-    words = [F.bit_or(F.call_function("shiftleft", one, place)).alias(f"w{i}") for i, place in enumerate(places)]
-    filled = np.zeros((blocks, WORDS), np.uint32)
-    rows = listed.groupBy(F.pmod(where, F.lit(blocks)).alias("block")).agg(*words).toPandas()  # MAX_BLOCKS rows at most
-    filled[rows["block"].to_numpy(int)] = rows.drop(columns="block").to_numpy(np.int64).astype(np.uint32)
-    return filled
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocked: DataFrame, key: str = "page_id",
                url: str = "url", blocked_url: str = "url") -> DataFrame:
     """Per page its host, path, the rule that fits it and the verdict, `allow` or `block`.
@@ -83,19 +57,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocked: DataFrame, key:
     """
     known = F.col(blocked_url).contains("://")
     listed = blocked.where(known).select(canonical(F.col(blocked_url)).alias("_listed")).distinct()
-    shared = pages.sparkSession.sparkContext.broadcast(bloom_filter(listed, "_listed"))
-
-    @F.pandas_udf("boolean")
-    def possible(where: pd.Series, bits: pd.Series) -> pd.Series:
-        words = shared.value[np.mod(where.to_numpy(np.int64), len(shared.value))]
-        at = (bits.to_numpy(np.int64)[:, None] >> (5 * np.arange(WORDS))) & 31
-        return pd.Series(((words >> at.astype(np.uint32)) & 1).all(axis=1))
-
+    possible = may_contain(listed, "_listed")
     name, verdict = first_rule(F.col("host"), F.col("path"), rules)
     judged = (
         pages.select(F.col(key), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"), canonical(F.col(url)).alias("_url"))
         .withColumns({"rule": name, "_says": verdict})
-        .withColumn("_maybe", F.col("_says").isNull() & (F.col("host") != "") & possible(*_bits(F.coalesce("_url", F.lit("")))))
+        .withColumn("_maybe", F.col("_says").isNull() & (F.col("host") != "") & possible(F.coalesce("_url", F.lit(""))))
     )
     columns = [key, "host", "path", "rule"]
     clear = judged.where(~F.col("_maybe")).select(*columns, F.coalesce("_says", F.lit("allow")).alias("verdict"))
