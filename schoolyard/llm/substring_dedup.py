@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolyard.llm.frames import schema_with
+from schoolyard.llm.frames import compressed_texts, schema_with, unpacked
 from schoolyard.llm.hashing import SubstringHasher
 from schoolyard.llm.line_dedup import merged
 from schoolyard.llm.suffix_array import repeated
@@ -138,12 +138,11 @@ def repeated_strings(docs: DataFrame, width: int = 400, key: str = "doc_id", tex
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, body, wanted in zip(batch[key], batch["_text"], batch["runs"]):
-                raw = body.encode()
+            for doc, raw, wanted in zip(batch[key], unpacked(batch["_packed"]), batch["runs"]):
                 rows += [(doc, r["shard"], r["start"], r["single"], r["dealt"], raw[r["start"] : r["start"] + r["strings"] - 1 + width]) for r in wanted]
             yield pd.DataFrame(rows, columns=[key, "shard", "start", "single", "dealt", "bytes"])
 
-    texts = docs.select(F.col(key), F.col(text).alias("_text"))
+    texts = compressed_texts(docs, key, text)
     pieces = texts.join(needed, key).mapInPandas(cut, schema_with(docs.select(key), "shard long, start int, single boolean, dealt boolean, bytes binary"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = schema_with(docs.select(key), "start int, end int, string long, single boolean")
@@ -167,8 +166,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, key: str = "doc_i
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, body, spans in zip(batch[key], batch["_text"], batch["spans"]):
-                raw, gone = (body or "").encode(), merged(spans)
+            for doc, raw, spans in zip(batch[key], unpacked(batch["_packed"]), batch["spans"]):
+                gone = merged(spans)
                 kept, last = hashlib.sha256(), 0
                 for a, b in gone:
                     kept.update(raw[last:a])
@@ -177,5 +176,5 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, key: str = "doc_i
                 rows.append((doc, len(raw), sum(b - a for a, b in gone), len(gone), kept.hexdigest(), ",".join(f"{a}:{b}" for a, b in gone)))
             yield pd.DataFrame(rows, columns=schema.names)
 
-    texts = docs.select(F.col(key), F.col(text).alias("_text"))
+    texts = compressed_texts(docs, key, text)
     return texts.join(repeated_strings(docs, width, key, text, max_runs), key, "left").mapInPandas(remove, schema)
