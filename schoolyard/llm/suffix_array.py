@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 
-def sort_suffixes(words: np.ndarray, depth: int) -> np.ndarray:
-    """Positions ordered by the ``depth`` bytes that follow, by Larsson-Sadakane refinement.
+def sort_suffixes(words: np.ndarray) -> np.ndarray:
+    """Positions in the order of their suffixes, by Larsson-Sadakane refinement.
 
     ``words[i]`` holds the 8 bytes from ``i`` on. Positions are grouped by their first h
     bytes and a group is named by its first place in the order; each round sorts only the
@@ -14,23 +14,22 @@ def sort_suffixes(words: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(words)
     order = np.argsort(words)
-    rank = np.zeros(n + depth, np.int64)
+    rank = np.zeros(n + 1, np.int64)  # 0 is the end of the text
     places = np.arange(n)
-    new = np.concatenate(([True], words[order][1:] != words[order][:-1]))
-    sorted_by = 8
+    ordered = words[order]
+    new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    known = 8
     while True:
-        rank[order[places]] = np.maximum.accumulate(np.where(new, places, 0))
-        several = ~(new & np.append(new[1:], True))
-        places = places[several]
-        if not len(places) or sorted_by >= depth:
+        rank[order[places]] = np.maximum.accumulate(np.where(new, places, 0)) + 1
+        places = places[~(new & np.append(new[1:], True))]
+        if not len(places):
             return order
-        further = min(sorted_by, depth - sorted_by)
         members = order[places]
-        by = (rank[members] << 32) | rank[members + further]
+        by = (rank[members] << 32) | rank[np.minimum(members + known, n)]
         at = np.argsort(by)
         order[places] = members[at]
         new = np.concatenate(([True], by[at][1:] != by[at][:-1]))
-        sorted_by += further
+        known *= 2
 
 
 def repeated(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -38,7 +37,7 @@ def repeated(texts: list[bytes], width: int) -> list[np.ndarray]:
 
     ``width`` is a multiple of 8, and every text is at least that long. Common prefixes of
     neighbours in the suffix array follow Kasai: from one position to the next they shrink by
-    one byte at most. All texts are walked in step.
+    one byte at most. They are counted up to ``width``, and all texts are walked in step.
     """
     sizes = np.array([len(t) for t in texts])
     raw = np.frombuffer(b"".join(texts) + bytes(width + 8), np.uint8)
@@ -46,30 +45,29 @@ def repeated(texts: list[bytes], width: int) -> list[np.ndarray]:
     words = np.zeros(n + width, np.uint64)
     for i in range(8):
         words = (words << np.uint64(8)) | raw[i : i + n + width]
-    first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    strings = sizes - width + 1
-    inside = np.zeros(n, bool)
-    for a, b in zip(first, strings):
-        inside[a : a + b] = True
-    order = sort_suffixes(words[:n], width)
-    order = order[inside[order]]
+    order = sort_suffixes(words[:n])
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    found = np.zeros(n, bool)
+    first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    as_before = np.zeros(n, bool)  # the neighbour before has the same string
     common = np.zeros(len(texts), np.int64)
-    for step in range(int(strings.max(initial=0))):
-        walked = np.flatnonzero(strings > step)
+    for step in range(int(sizes.max(initial=0))):
+        walked = np.flatnonzero(sizes > step)
         common = np.maximum(common - 1, 0)
         growing = walked[before[first[walked] + step] >= 0]
         while len(growing):
             here = first[growing] + step
+            other = before[here]
             at = np.minimum(common[growing], width - 8)
-            same = words[here + at] == words[before[here] + at]
+            same = (words[here + at] == words[other + at]) & (np.maximum(here, other) + at + 8 <= n)
             growing = growing[same]
             common[growing] = at[same] + 8
             growing = growing[common[growing] < width]
-        here = first[walked] + step
-        common[walked[before[here] < 0]] = 0
-        here = here[common[walked] >= width]
-        found[here] = found[before[here]] = True
-    return [found[a : a + b] for a, b in zip(first, strings)]
+        as_before[first[walked] + step] = (common[walked] >= width) & (before[first[walked] + step] >= 0)
+    # Strings that run over the end of a text don't count, but may stand between two that do.
+    group = np.cumsum(~as_before[order])
+    ends = np.repeat(first + sizes, sizes)
+    whole = (np.arange(n) + width <= ends)[order]
+    found = np.zeros(n, bool)
+    found[order] = whole & (np.bincount(group, whole)[group] > 1)
+    return [found[a : a + b - width + 1] for a, b in zip(first, sizes)]
