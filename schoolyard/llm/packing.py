@@ -15,6 +15,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from schoolyard.llm.frames import schema_with
 
 END_OF_DOCUMENT = 0
-#: Distinct words whose ids a task remembers.
-CACHE_WORDS = 400_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
+#: Distinct words whose ids a worker remembers, about 200 MB.
+CACHE_WORDS = 1_000_000
 #: Unicode white space; str.split() would also split at the separators U+001C to U+001F.
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -98,29 +101,62 @@ def plan(lengths: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "rank", "n", "sequence", "per", "offset"])
 
 
-def word_ids(tokenizer_file: str):
-    """A function from a text to the little-endian 32-bit ids of its tokens.
+class WordTokenizer:
+    """Turns a text into the little-endian 32-bit ids of its tokens, word by word.
 
-    For tokenizers whose pre-tokens never span white space: a word's ids then don't
-    depend on its neighbours, and a frequent word is tokenised once per task.
+    For tokenizers with word ends whose pre-tokens never span white space: a word's ids then
+    don't depend on its neighbours, and each word is tokenised once. New words that are Latin
+    letters and closing marks are tokenised together and told apart by the word ends.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[str, bytes] = {}
-
-    def encode(text: str) -> bytes:
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[at for token, at in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        split = [(word, stem, stem.lower()) for word in words if LATIN.fullmatch(stem := word.rstrip(MARKS))]
+        new = list({low for _, _, low in split}.difference(self.stems))
+        for at in range(0, len(new), 10_000):
+            ids = self._ids(" ".join(new[at : at + 10_000]))
+            ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self.stems.update(zip(new[at : at + 10_000], map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        for word, stem, low in split:
+            mark = word[len(stem) :]
+            if mark not in self.marks:
+                self.marks[mark] = self._ids(mark).tobytes()
+            self.known[word] = self.stems[low] + self.marks[mark]
+        for word in words.difference(self.known):
+            self.known[word] = self._ids(word).tobytes()
+
+    def __call__(self, text: str) -> bytes:
         words = WORD.findall(text)
-        new = list({w for w in words if w not in known})
+        new = set(words).difference(self.known)
         if new:
-            if len(known) + len(new) > CACHE_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+            if len(self.known) + len(new) > CACHE_WORDS:
+                self._forget()
+                new = set(words)
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
 
-    return encode
+@lru_cache(maxsize=1)
+def tokenizer_of(tokenizer_file: str) -> WordTokenizer:
+    """A worker process keeps its words from one task to the next."""
+    return WordTokenizer(tokenizer_file)
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,7 +167,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: str = "doc_
     schema = schema_with(docs.select(key), "piece int, start long, length long, ids_crc32 long, part int, nth long")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, seen, part = word_ids(tokenizer_file), defaultdict(int), TaskContext.get().partitionId()
+        encode, seen, part = tokenizer_of(tokenizer_file), defaultdict(int), TaskContext.get().partitionId()
         end, width = np.array([END_OF_DOCUMENT], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows = []
