@@ -31,6 +31,8 @@ KINDS = ("assign", "access", "hex", "random")
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 #: Alphabets of common encodings, smallest first.
 ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_")
+#: Share of equal pairs among the letters of ordinary text.
+TEXT_PAIRS = 0.066
 #: Evidence is binned by tenths of a power of ten, up to 1e-20.
 BINS = 200
 
@@ -44,8 +46,7 @@ def battery(token: str) -> tuple[float, float]:
     """``(random, wordlike)`` for one candidate.
 
     ``random`` is the least p-value of the three tests under even random drawing.
-    ``wordlike`` is the chance that ordinary text, whose symbols repeat about 1.8 times as
-    often as even drawing makes them, uses its symbols this evenly.
+    ``wordlike`` is the chance that ordinary text uses its symbols this evenly.
     """
     alphabet = next((a for a in ALPHABETS if not set(token) - set(a)), None)
     if alphabet is None:
@@ -56,7 +57,8 @@ def battery(token: str) -> tuple[float, float]:
     # Chi-squared as its pair form: the share of equal pairs is 1/k under even drawing.
     spread = math.sqrt(2 * (k - 1) / (n * (n - 1))) / k
     uneven = (pairs - 1 / k) / spread
-    wordlike = _tail((1.8 / k - pairs) / (1.8 * spread))
+    usual = max(TEXT_PAIRS, 1 / k)
+    wordlike = _tail((usual - pairs) / (usual * k * spread))
     high = at >= k / 2
     above = int(high.sum())
     below = n - above

@@ -26,7 +26,7 @@ from schoolyard.llm.suffix_array import repeated
 
 GRAM = 64
 #: Text in one suffix array, in bytes.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 
 def _extreme(values: np.ndarray, span: int, pick) -> np.ndarray:
