@@ -8,14 +8,16 @@ may fail is a ``try_cast`` behind a shape check.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes accepted by the loaders.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})$"
-DATE_TIME_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
+DATE_TIME = r"\A(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})\z"
+DATE_TIME_WITH_OFFSET = r"\A(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
+INTEGER_TEXT = r"\A[+-]?\d+\z"
 
 # Attendance statuses that Silver accepts, after trimming and upper-casing.
 PRESENT = "PRESENT"
@@ -71,9 +73,7 @@ def standard_text(c: str | Column) -> Column:
 
 def full_match(c: str | Column, pattern: str) -> Column:
     """Whole-value, case-sensitive regex match; null counts as no match."""
-    p = pattern if pattern.startswith("^") else "^" + pattern
-    p = p if p.endswith("$") else p + "$"
-    return F.coalesce(col(c).rlike(p), F.lit(False))
+    return F.coalesce(col(c).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 
 
 def header_columns(header: str | Column) -> Column:
@@ -100,14 +100,16 @@ def percent_2dp(part: Column, whole: Column) -> Column:
 
 
 def exact_mean_2dp(values: Column) -> Column:
-    """Unweighted mean of a decimal column, computed exactly then rounded half up.
+    """Unweighted mean of a column of up to four decimals, rounded half up once.
 
-    ``sum`` over decimals is exact; the division keeps enough scale for the
-    half-up rounding to two places to be right.
+    The sum is exact, and the division is one of whole numbers, so nothing is rounded
+    before the last step.
     """
-    total = F.sum(values.cast("decimal(30,4)"))
+    total = F.sum((values.cast("decimal(16,4)") * F.lit(10_000)).cast("decimal(20,0)"))
     n = F.count(values)
-    return F.round(F.try_divide(total, n.cast("decimal(20,0)")), 2).cast("decimal(5,2)")
+    cents = F.call_function("div", F.abs(total) * F.lit(2) + n * F.lit(100), n * F.lit(200)).cast("decimal(18,0)")
+    mean = (F.when(total < 0, -cents).otherwise(cents) * F.lit(Decimal("0.01"))).cast("decimal(5,2)")
+    return F.when(n > 0, mean)
 
 
 def percent_label(rate: Column) -> Column:

@@ -32,7 +32,8 @@ def running_total(
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by, order = list(by), list(order)
-    ranged = df.repartitionByRange(n, *by, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample, so they are drawn once and kept.
+    ranged = df.repartitionByRange(n, *by, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local", F.sum(F.col(value)).over(local))
     totals = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_range_total"))

@@ -99,7 +99,7 @@ def weekly_attendance(class_days: DataFrame) -> DataFrame:
 
 def low_attendance(class_days: DataFrame, threshold: Decimal | float | str = Decimal("0.80")) -> DataFrame:
     """Class-days whose stored rate is strictly below ``threshold``, lowest first."""
-    limit = F.lit(Decimal(str(threshold))).cast("decimal(5,2)")
+    limit = F.lit(Decimal(str(threshold)))
     return (
         class_days.where(F.col("attendance_rate") < limit)
         .select("class_id", "date", "attendance_rate", "present_count", "absent_count")

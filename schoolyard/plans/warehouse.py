@@ -154,8 +154,9 @@ class Warehouse:
     def query(self, statement: str, args: dict | None = None) -> DataFrame:
         """Run a query over the catalog tables; ``{bronze}``, ``{silver}`` and ``{gold}``
         in the text stand for this warehouse's database names."""
-        text = statement.format(bronze=self.db("bronze"), silver=self.db("silver"), gold=self.db("gold"))
-        return self.spark.sql(text, args=args or {})
+        for layer in ("bronze", "silver", "gold"):
+            statement = statement.replace(f"{{{layer}}}", self.db(layer))
+        return self.spark.sql(statement, args=args or {})
 
     def run_custom_query(self, statement: str, args: dict | None = None) -> tuple[DataFrame, int]:
         """A query's rows (lazy) and their count."""

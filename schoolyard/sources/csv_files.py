@@ -30,13 +30,14 @@ def read_csv_by_header(
     paths: str | Sequence[str],
     required: Sequence[str],
     root: str | None = None,
-    width: int = 64,
 ) -> DataFrame:
     """Raw text rows of CSV files with ``required`` columns bound by header name.
 
     Output: ``file_name`` (path relative to ``root`` when given), ``line_no`` and
-    one text column per required name. ``width`` bounds the columns per file.
+    one text column per required name. Files may have any number of columns.
     """
+    paths = list(paths) if not isinstance(paths, str) else paths
+    width = spark.read.text(paths).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     schema = ", ".join(f"_c{i} string" for i in range(width))
     raw = (
         spark.read.schema(schema)
@@ -44,8 +45,8 @@ def read_csv_by_header(
         .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-        .withColumn("_path", F.col("_metadata.file_path"))
+        .csv(paths)
+        .withColumn("_path", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
         .withColumn("_id", F.monotonically_increasing_id())
     )
     values = F.array(*[F.col(f"_c{i}") for i in range(width)])

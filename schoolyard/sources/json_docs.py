@@ -51,8 +51,11 @@ def documents(docs: DataFrame) -> DataFrame:
     ``valid_json`` and ``recs`` (``array<map<string,variant>>``, a null element
     standing for a record that is not an object).
     """
-    v = F.try_parse_json(F.col("body"))
-    d = docs.select("file_name", v.alias("_v"))
+    # The parser stops after the first value. In a list with a last element of our own, a
+    # body that holds anything but one value gives another number of elements, or none.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n,0]")))
+    d = docs.select("file_name", F.try_variant_get(listed, "$", "array<variant>").alias("_listed"))
+    d = d.select("file_name", F.when(F.size("_listed") == 2, F.col("_listed")[0]).alias("_v"))
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     top = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     d = d.select("file_name", "_v", arr.alias("_arr"), top.alias("_top"))
