@@ -31,7 +31,7 @@ def test_roster_binds_by_header_name(spark):
     root = tempfile.mkdtemp(prefix="csv-")
     _write(root, "d01/roster/a.csv",
            "student_id,student_name,class_id,grade_level,enrollment_status,updated_at\n"
-           'S-0001,"Doe, John",CLASS-01, 10,ACTIVE,2025-01-01T00:00:00\n'
+           'S-5120,"van Dijk, Noor",CLASS-05, 4,ACTIVE,2025-09-22T07:50:00\n'
            'S-0002,"Say ""hi""",CLASS-02,ten,Active ,\n')
     _write(root, "d01/roster/b.csv",
            "class_id,student_id,student_name,enrollment_status,grade_level,updated_at,homeroom_teacher\n"
@@ -43,8 +43,8 @@ def test_roster_binds_by_header_name(spark):
     got = sorted((r["file_name"], r["student_id"], r["student_name"], r["class_id"], r["grade_level"],
                   r["enrollment_status"], r["updated_at"]) for r in rows)
     assert got == [
-        ("d01/roster/a.csv", "S-0001", "Doe, John", "CLASS-01", 10, "ACTIVE", dt.datetime(2025, 1, 1)),
         ("d01/roster/a.csv", "S-0002", 'Say "hi"', "CLASS-02", None, "Active ", None),
+        ("d01/roster/a.csv", "S-5120", "van Dijk, Noor", "CLASS-05", 4, "ACTIVE", dt.datetime(2025, 9, 22, 7, 50)),
         ("d01/roster/b.csv", "S-0003", "Zoë", "CLASS-03", 9, "INACTIVE", dt.datetime(2025, 1, 2, 8)),
     ]
 
@@ -75,14 +75,14 @@ def _arrivals(landing):
 
 
 def test_stream_equals_batch_and_resumes(spark):
-    t2 = dt.datetime(2025, 2, 1, 6, 0, 0)
+    t2 = dt.datetime(2025, 10, 1, 6, 0, 0)
     landing = fixture_landing(
         spark,
         extra_files=[("d00/attendance/late.csv", "attendance", t2, "attendance_id,student_id,attendance_date,status,created_at"),
                      ("d00/attendance/bad.csv", "attendance", t2, "attendance_id,student_id,status")],
-        extra_att=[("d00/attendance/late.csv", 1, "ATT-00001", "S-0001", "2025-01-10", "ABSENT", None),
-                   ("d00/attendance/late.csv", 2, "ATT-00050", "S-0002", "2024-10-01", "PRESENT", None),
-                   ("d00/attendance/bad.csv", 1, "ATT-00060", "S-0002", None, "PRESENT", None)],
+        extra_att=[("d00/attendance/late.csv", 1, "ATT-712", "S-2103", "2025-09-16", "ABSENT", None),
+                   ("d00/attendance/late.csv", 2, "ATT-640", "S-2102", "2025-09-01", "PRESENT", None),
+                   ("d00/attendance/bad.csv", 1, "ATT-860", "S-2102", None, "PRESENT", None)],
     )
     wh = W.Warehouse(spark, W.fresh_root(spark), prefix=f"s{uuid.uuid4().hex[:8]}_")
     drop = tempfile.mkdtemp(prefix="drop-")
@@ -90,7 +90,7 @@ def test_stream_equals_batch_and_resumes(spark):
     rows = _arrivals(landing)
     rows.where(F.col("received_at") < F.lit(t2)).write.mode("append").parquet(drop)
     ingest.start_ingest_stream(wh, drop, chk).awaitTermination()
-    assert wh.table("bronze", "attendance").count() == 3
+    assert wh.table("bronze", "attendance").count() == 5
     # Files landing after the first run are picked up from the checkpoint.
     rows.where(F.col("received_at") >= F.lit(t2)).write.mode("append").parquet(drop)
     ingest.start_ingest_stream(wh, drop, chk).awaitTermination()
@@ -103,21 +103,21 @@ def test_stream_equals_batch_and_resumes(spark):
     assert failures == {"d00/attendance/bad.csv": "missing_column"}
     # Running again changes nothing.
     ingest.start_ingest_stream(wh, drop, chk).awaitTermination()
-    assert wh.table("bronze", "attendance").count() == 4
+    assert wh.table("bronze", "attendance").count() == 6
 
 
 def test_stream_keeps_gold_current(spark):
-    t2 = dt.datetime(2025, 2, 1, 6, 0, 0)
-    t3 = dt.datetime(2025, 3, 1, 6, 0, 0)
+    t2 = dt.datetime(2025, 10, 1, 6, 0, 0)
+    t3 = dt.datetime(2025, 11, 3, 6, 0, 0)
     header = "attendance_id,student_id,attendance_date,status,created_at"
     landing = fixture_landing(
         spark,
-        extra_files=[("d00/attendance/feb.csv", "attendance", t2, header),
-                     ("d00/roster/mar.csv", "students", t3,
+        extra_files=[("d00/attendance/october.csv", "attendance", t2, header),
+                     ("d00/roster/november.csv", "students", t3,
                       "student_id,student_name,class_id,grade_level,enrollment_status,updated_at")],
-        extra_att=[("d00/attendance/feb.csv", 1, "ATT-00020", "S-0003", "2025-01-10", "PRESENT", None),
-                   ("d00/attendance/feb.csv", 2, "ATT-00021", "S-0001", "2024-11-05", "ABSENT", None)],
-        extra_roster=[("d00/roster/mar.csv", 1, "S-0003", "Bob Wilson", "CLASS-01", "11", "ACTIVE", None)],
+        extra_att=[("d00/attendance/october.csv", 1, "ATT-820", "S-2102", "2025-09-17", "PRESENT", None),
+                   ("d00/attendance/october.csv", 2, "ATT-821", "S-2101", "2025-09-04", "ABSENT", None)],
+        extra_roster=[("d00/roster/november.csv", 1, "S-2104", "Tomás Ibarra", "CLASS-07", "9", "ACTIVE", None)],
     )
     wh = W.Warehouse(spark, W.fresh_root(spark), prefix=f"g{uuid.uuid4().hex[:8]}_")
     drop = tempfile.mkdtemp(prefix="drop-")

@@ -25,20 +25,22 @@ def test_full_run_counts_and_metrics(spark):
     summary = W.warehouse_run(wh, fixture_landing(spark))
     counts = {(r["stage"], r["table_name"]): r["row_count"] for r in summary.counts.collect()}
     assert counts == {
-        ("ingestion", "students"): 3, ("ingestion", "attendance"): 3, ("ingestion", "assessments"): 2,
-        ("transformation", "dim_students"): 3, ("transformation", "fact_attendance"): 3,
-        ("transformation", "fact_assessments"): 2,
-        ("analytics", "class_daily_performance"): 2, ("analytics", "student_performance_summary"): 3,
+        ("ingestion", "students"): 4, ("ingestion", "attendance"): 5, ("ingestion", "assessments"): 3,
+        ("transformation", "dim_students"): 4, ("transformation", "fact_attendance"): 5,
+        ("transformation", "fact_assessments"): 3,
+        ("analytics", "class_daily_performance"): 3, ("analytics", "student_performance_summary"): 4,
     }
     assert summary.duration >= 0
-    days = {r["class_id"]: r for r in wh.table("gold", "class_daily_performance").collect()}
-    c1, c2 = days["CLASS-01"], days["CLASS-02"]
-    assert (c1["total_students"], c1["present_count"], c1["absent_count"], c1["attendance_rate"],
-            c1["assessment_count"], c1["avg_score"]) == (2, 2, 0, D("1.00"), 2, D("87.50"))
-    assert (c2["present_count"], c2["absent_count"], c2["attendance_rate"], c2["avg_score"]) == (0, 1, D("0.00"), D("0.00"))
-    assert c1["_created_at"] is not None
-    s3 = wh.table("gold", "student_performance_summary").where("student_id = 'S-0003'").first()
-    assert (s3["total_attendance_days"], s3["absent_days"], s3["total_assessments"], s3["avg_score"]) == (1, 1, 0, None)
+    days = wh.table("gold", "class_daily_performance").orderBy("class_id", "date").collect()
+    assert [tuple(r[c] for c in ("class_id", "total_students", "present_count", "absent_count", "attendance_rate",
+                                 "assessment_count", "avg_score")) for r in days] == [
+        ("CLASS-07", 3, 2, 1, D("0.67"), 2, D("70.00")),
+        ("CLASS-12", 1, 1, 0, D("1.00"), 0, D("0.00")),
+        ("CLASS-12", 1, 0, 1, D("0.00"), 1, D("75.00")),
+    ]
+    assert days[0]["_created_at"] is not None
+    lars = wh.table("gold", "student_performance_summary").where("student_id = 'S-2102'").first()
+    assert (lars["total_attendance_days"], lars["absent_days"], lars["total_assessments"], lars["avg_score"]) == (1, 1, 0, None)
     tables = {t.name for t in spark.catalog.listTables(wh.db("gold"))}
     assert tables == {"class_daily_performance", "student_performance_summary"}
 
@@ -48,25 +50,25 @@ def test_replay_adds_nothing_and_upsert_replaces(spark):
     landing = fixture_landing(spark)
     W.daily_ingest(wh, landing, warn=False)
     again = {r["dataset"]: r["rows"] for r in W.daily_ingest(wh, landing, warn=False).collect()}
-    assert again == {"students": 3, "attendance": 0, "assessments": 0}
-    assert wh.table("bronze", "attendance").count() == 3
-    # A later file moves S-0001 with an older updated_at (it still wins), changes a
+    assert again == {"students": 4, "attendance": 0, "assessments": 0}
+    assert wh.table("bronze", "attendance").count() == 5
+    # A later file moves a student with an older updated_at (it still wins), changes a
     # stored attendance status (ignored) and adds a late attendance id (accepted).
-    t2 = dt.datetime(2025, 2, 1, 6, 0, 0)
+    t2 = dt.datetime(2025, 10, 1, 6, 0, 0)
     later = fixture_landing(
         spark,
         extra_files=[("d00/roster/students_2.csv", "students", t2, "student_id,student_name,class_id,grade_level,enrollment_status,updated_at"),
                      ("d00/attendance/attendance_2.csv", "attendance", t2, "attendance_id,student_id,attendance_date,status,created_at")],
-        extra_roster=[("d00/roster/students_2.csv", 1, "S-0001", "John Doe", "CLASS-02", "10", "ACTIVE", "2024-01-01 00:00:00")],
-        extra_att=[("d00/attendance/attendance_2.csv", 1, "ATT-00001", "S-0001", "2025-01-10", "ABSENT", None),
-                   ("d00/attendance/attendance_2.csv", 2, "ATT-00009", "S-0002", "2024-01-10", "PRESENT", None)],
+        extra_roster=[("d00/roster/students_2.csv", 1, "S-2101", "Amara Okafor", "CLASS-12", "6", "ACTIVE", "2025-06-30 12:00:00")],
+        extra_att=[("d00/attendance/attendance_2.csv", 1, "ATT-710", "S-2101", "2025-09-16", "ABSENT", None),
+                   ("d00/attendance/attendance_2.csv", 2, "ATT-650", "S-2102", "2025-09-02", "PRESENT", None)],
     ).restrict(spark.createDataFrame([("d00/roster/students_2.csv",), ("d00/attendance/attendance_2.csv",)], "file_name string"))
     W.daily_ingest(wh, later, warn=False)
-    s1 = wh.table("bronze", "students").where("student_id = 'S-0001'").first()
-    assert s1["class_id"] == "CLASS-02" and s1["_source_file"] == "students_2.csv"
-    assert wh.table("bronze", "students").count() == 3
+    moved = wh.table("bronze", "students").where("student_id = 'S-2101'").first()
+    assert moved["class_id"] == "CLASS-12" and moved["_source_file"] == "students_2.csv"
+    assert wh.table("bronze", "students").count() == 4
     att = {r["attendance_id"]: r["status"] for r in wh.table("bronze", "attendance").collect()}
-    assert att["ATT-00001"] == "PRESENT" and "ATT-00009" in att
+    assert att["ATT-710"] == "PRESENT" and "ATT-650" in att
 
 
 def test_failed_replace_leaves_table(spark):
@@ -91,9 +93,9 @@ def test_insert_values_default_and_duplicate(spark):
     row = wh.table("gold", "class_daily_performance").where("date = DATE'2025-01-11'").first()
     assert row["_created_at"] is not None and row["attendance_rate"] == D("0.89") and row["total_students"] == 30
     n = wh.table("gold", "class_daily_performance").count()
-    assert n == 3
+    assert n == 4
     with pytest.raises(DuplicateKeyError):
-        insert_class_day(wh, EXAMPLE_CLASS_DAY)
+        insert_class_day(wh, fresh)
     assert wh.table("gold", "class_daily_performance").count() == n
 
 
@@ -118,15 +120,15 @@ def test_incremental_refresh_equals_rebuild(spark):
     W.run_transformations(wh)
     W.run_analytics(wh)
     old = W.silver_snapshot(wh)
-    t2 = dt.datetime(2025, 2, 1, 6, 0, 0)
+    t2 = dt.datetime(2025, 10, 1, 6, 0, 0)
     header = "student_id,student_name,class_id,grade_level,enrollment_status,updated_at"
     full = fixture_landing(
         spark,
         extra_files=[("d00/roster/s2.csv", "students", t2, header),
                      ("d00/attendance/a2.csv", "attendance", t2, "attendance_id,student_id,attendance_date,status,created_at")],
-        extra_roster=[("d00/roster/s2.csv", 1, "S-0002", "Jane Smith", "CLASS-02", "10", "ACTIVE", "2025-01-01 00:00:00"),
-                      ("d00/roster/s2.csv", 2, "S-0004", "New Kid", "CLASS-01", "10", "INACTIVE", "2025-01-01 00:00:00")],
-        extra_att=[("d00/attendance/a2.csv", 1, "ATT-00010", "S-0003", "2024-12-01", "PRESENT", None)],
+        extra_roster=[("d00/roster/s2.csv", 1, "S-2103", "Mei Tanaka", "CLASS-12", "7", "ACTIVE", "2025-09-30 10:00:00"),
+                      ("d00/roster/s2.csv", 2, "S-2177", "Ines Moreau", "CLASS-07", "6", "INACTIVE", "2025-09-30 10:00:00")],
+        extra_att=[("d00/attendance/a2.csv", 1, "ATT-690", "S-2104", "2025-09-11", "PRESENT", None)],
     )
     later = full.received_from(t2)
     W.daily_ingest(wh, later, warn=False)
@@ -141,7 +143,7 @@ def test_adhoc_sql_binds_values(spark):
     wh = _wh(spark)
     wh.init_layers(("gold",))
     wh.replace("gold", "class_daily_performance", Models(fixture_landing(spark)).class_days)
-    df, n = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c", {"c": "CLASS-01"})
+    df, n = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c AND class_id RLIKE '[0-9]{2}'", {"c": "CLASS-07"})
     assert n == 1 and df.first()["present_count"] == 2
     _, none = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c",
                                   {"c": "CLASS-01' OR '1'='1"})
