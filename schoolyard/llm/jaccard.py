@@ -7,9 +7,9 @@ common order, so only those are indexed. Relations between sets save most of the
 * An index list is kept by set size. From a set's position on, only the block of sizes
   that can reach ``t`` is read; the rest of the list is skipped.
 * A pair that an earlier list has already yielded is skipped.
-* In a long list the sets are near copies of a few of them. Each is compared with the
-  leading sets of its block and with its neighbours, and belongs to whatever those belong
-  to; its answers are not computed anew.
+* In a long list the sets are mostly near copies of a few of them. Each is compared with
+  the leading sets of its block and with its neighbours, and belongs to whatever those
+  belong to. Only sets of a list that this leaves in different groups are compared anew.
 * A sketch of each set, a sixtieth of its size, rules out most of the other pairs.
 * Shingles that are frequent in the corpus come last in the order, so that a passage
   pasted into many documents makes no candidates.
@@ -131,7 +131,10 @@ def index_entries(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
 
 
 def _pairs_of(lists: pd.DataFrame, percent: int) -> np.ndarray:
-    """Candidate pairs of whole index lists that are sorted by shingle, n and set."""
+    """Candidate pairs of whole index lists that are sorted by shingle, n and set.
+
+    The third column is 1 for a long list's leader with a set that it leads.
+    """
     token, name, n = (lists[c].to_numpy() for c in ("shingle", "set", "n"))
     new = np.ones(len(lists), bool)
     new[1:] = (token[1:] != token[:-1]) | (name[1:] != name[:-1])
@@ -143,9 +146,9 @@ def _pairs_of(lists: pd.DataFrame, percent: int) -> np.ndarray:
     at = np.arange(len(token))
     found = []
 
-    def add(a: np.ndarray, b: np.ndarray) -> None:
-        fits = 100 * n[a] >= percent * n[b]
-        found.append(np.stack((name[a[fits]], name[b[fits]]), axis=1))
+    def add(a: np.ndarray, b: np.ndarray, star: bool = False) -> None:
+        fits = star | (100 * n[a] >= percent * n[b])
+        found.append(np.stack((name[a[fits]], name[b[fits]], np.full(int(fits.sum()), int(star))), axis=1))
 
     for step in range(1, min(SHORT_LIST, int(length.max(initial=1)))):
         b = at[(at - step >= start) & ((size <= SHORT_LIST) | (step == 1))]
@@ -158,15 +161,20 @@ def _pairs_of(lists: pd.DataFrame, percent: int) -> np.ndarray:
     for begin, many in zip(bounds[length > SHORT_LIST], length[length > SHORT_LIST]):
         while many > 1:
             block = int(np.searchsorted(n[begin : begin + many], n[begin] * 100 // percent, side="right"))
-            for leader in range(min(LEADERS, block)):
+            # The first leader also names all that may be similar to a set of its block.
+            reach = int(np.searchsorted(n[begin : begin + many], n[begin] * 10000 // percent**2, side="right"))
+            add(np.full(reach - 1, begin), np.arange(begin + 1, begin + reach), star=True)
+            for leader in range(1, min(LEADERS, block)):
                 rest = np.arange(begin + leader + 1, begin + block)
                 add(np.full(len(rest), begin + leader), rest)
             begin, many = begin + block, many - block
-    return np.unique(np.concatenate([*found, np.zeros((0, 2), np.int64)]), axis=0)
+    return np.unique(np.concatenate([*found, np.zeros((0, 3), np.int64)]), axis=0)
 
 
 def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that may be similar, from index lists read in order."""
+    """``a, b, star``: sets that may be similar, from index lists read in order."""
+    columns = ["a", "b", "star"]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
@@ -174,17 +182,22 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
             last = int(np.searchsorted(rows["shingle"].to_numpy(), rows["shingle"].iloc[-1])) if len(rows) else 0
             rest = rows.iloc[last:]
             if last:
-                yield pd.DataFrame(_pairs_of(rows.iloc[:last], percent), columns=["a", "b"])
+                yield pd.DataFrame(_pairs_of(rows.iloc[:last], percent), columns=columns)
         if rest is not None and len(rest):
-            yield pd.DataFrame(_pairs_of(rest, percent), columns=["a", "b"])
+            yield pd.DataFrame(_pairs_of(rest, percent), columns=columns)
 
     parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "n", "set")
-    return lists.mapInPandas(read, "a long, b long").distinct()
+    return lists.mapInPandas(read, "a long, b long, star long").distinct()
+
+
+def distinct_sets(known: DataFrame) -> DataFrame:
+    """``set, n, sketch`` of every set with a shingle, once."""
+    return known.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
 
 
 def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sketches don't rule similarity out."""
+    """The pairs whose sizes and sketches don't rule similarity out."""
 
     @F.pandas_udf("boolean")
     def possible(n: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
@@ -192,17 +205,64 @@ def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFram
         most = n * (100 - percent) / (100 + percent)
         return pd.Series([_least_difference(x, y) <= limit for x, y, limit in zip(a, b, most)], dtype=bool)
 
-    sets = known.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sets = distinct_sets(known)
     left, right = (sets.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}")) for side in "ab")
-    joined = pairs.join(left, "a").join(right, "b")
+    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    joined = pairs.join(left, "a").join(right, "b").where(fits)
     return joined.where(possible(F.col("n_a") + F.col("n_b"), "of_a", "of_b")).select("a", "b")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
+def _pairs_across(star: pd.DataFrame, percent: int) -> np.ndarray:
+    """Pairs of one leader's sets that are in different groups and may be similar."""
+    n, group, name = (star[c].to_numpy() for c in ("n", "group", "set"))
+    sketches = [np.frombuffer(s, np.uint8) for s in star["sketch"]]
+    size = min(map(len, sketches))
+    folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, size)) for s in sketches]).view(np.uint64 if size % 8 == 0 else np.uint8)
+    groups, of, members = np.unique(group, return_inverse=True, return_counts=True)
+    largest = of == members.argmax()
+    found = []
+    # The largest group needs no comparison within itself, so the others look for partners.
+    for i in np.flatnonzero(~largest):
+        fits = (of != of[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+        fits[:i] &= largest[:i]
+        others = np.flatnonzero(fits)
+        apart = np.bitwise_count(folded[others] ^ folded[i]).sum(axis=1, dtype=np.int64)
+        others = others[apart * (100 + percent) <= (n[others] + n[i]) * (100 - percent)]
+        found.append(np.stack((np.minimum(name[others], name[i]), np.maximum(name[others], name[i])), axis=1))
+    return np.concatenate([*found, np.zeros((0, 2), np.int64)])
+
+
+def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets under one leader that may be similar but were left in different groups.
+
+    Leaders with all their sets in one group, as those of near copies mostly are, have none.
+    """
+    everyone = stars.select("a", F.col("b").alias("set")).unionByName(stars.select("a", F.col("a").alias("set"))).distinct()
+    group = F.coalesce("component", "set").alias("group")
+    placed = everyone.join(linked.withColumnRenamed("node", "set"), "set", "left").select("a", "set", group)
+    split = placed.groupBy("a").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("a")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            for leader, star in batch.groupby("a", sort=False):
+                if waiting and waiting[0]["a"].iloc[0] != leader:
+                    yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent), columns=["a", "b"])
+                    waiting = []
+                waiting.append(star)
+        if waiting:
+            yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent), columns=["a", "b"])
+
+    parts = int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = placed.join(split, "a").join(distinct_sets(known), "set").repartition(parts, "a").sortWithinPartitions("a")
+    return rows.select("a", "set", "group", "n", "sketch").mapInPandas(compare, "a long, b long").distinct()
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, known: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
     """The pairs of which the shingles in common are at least ``percent`` % of all.
 
-    Sets travel as 32-bit hashes. Two shingles of a pair rarely agree in theirs, and then the
-    share moves by one shingle.
+    Each set is read from one document that has it. Sets travel as 32-bit hashes. Two shingles
+    of a pair rarely agree in theirs, and then the share moves by one shingle.
     """
     def content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, seen = Shingler(size), set()
@@ -227,8 +287,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ke
         return pd.Series(out, dtype=bool)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    sets = _texts(docs, key, text).select("_text").mapInPandas(content, "set long, shingles binary")
-    sets = sets.where(may_contain(wanted, "set")(F.col("set"))).groupBy("set").agg(F.any_value("shingles").alias("shingles"))
+    sources = known.where("n > 0").join(wanted, "set").groupBy("set").agg(F.min(key).alias(key)).select(key).checkpoint()
+    texts = _texts(docs, key, text).where(may_contain(sources, key)(F.col(key)))
+    sets = texts.select("_text").mapInPandas(content, "set long, shingles binary").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
     left, right = (sets.select(F.col("set").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
 
@@ -242,9 +303,12 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str =
     known = document_sets(docs, size, key, text).checkpoint()
     often = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(FREQUENT)
     frequent = np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
-    candidates = candidate_pairs(index_entries(docs, size, percent, frequent, key, text), percent)
-    pairs = possible_pairs(candidates, known, percent).checkpoint()
-    linked = components(similar_pairs(docs, pairs, size, percent, key, text))
+    candidates = candidate_pairs(index_entries(docs, size, percent, frequent, key, text), percent).checkpoint()
+    pairs = possible_pairs(candidates.select("a", "b").distinct(), known, percent).checkpoint()
+    linked = components(similar_pairs(docs, pairs, known, size, percent, key, text))
+    across = pairs_across_groups(candidates.where("star = 1"), linked, known, percent).checkpoint()
+    more = similar_pairs(docs, across, known, size, percent, key, text)
+    linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     members = known.select(key, "n", F.when(F.col("n") > 0, F.col("set")).alias("set"))
     named = members.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("_group", F.coalesce("component", "set"))
     first = named.where("n > 0").groupBy("_group").agg(F.min(key).alias("component_id"))

@@ -66,6 +66,19 @@ def test_similar_documents_match_all_pairs(documents, monkeypatch, short_list):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_no_link_is_lost_in_a_long_list(spark, monkeypatch):
+    """Texts made up to share a passage: those that link have others between them in every list."""
+    monkeypatch.setattr(jaccard, "SHORT_LIST", 2)
+    monkeypatch.setattr(jaccard, "LEADERS", 1)
+    monkeypatch.setattr(jaccard, "FREQUENT", 1)
+    passage = " ".join(f"p{i}" for i in range(50))
+    own = [" ".join(f"w{i}_{j}" for j in range(40 + i % 7)) for i in range(20)]
+    texts = [f"{passage} {o}" for o in own] + [f"{passage} {o} and {i} more words here" for i, o in enumerate(own)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.group_similar(documents).collect()}
+    assert found == {i: i % 20 for i in range(40)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
