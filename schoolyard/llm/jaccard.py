@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolyard.llm.bloom import may_contain
+from schoolyard.llm.bloom import may_contain, passes, shared_filter, value_hashes
 from schoolyard.llm.components import components
 from schoolyard.llm.frames import schema_with
 from schoolyard.llm.hashing import SubstringHasher, mix
@@ -34,6 +34,8 @@ SHORT_LIST = 24
 LEADERS = 4
 #: Shingles put last in the order: 2 MB to broadcast, whatever the corpus.
 FREQUENT = 1 << 18
+#: Sets whose index entries are sent on together.
+PORTION = 1000
 
 
 class Shingler:
@@ -107,6 +109,10 @@ def index_entries(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
     """``shingle, set, n, head`` for each set's prefix; ``head`` holds its first two shingles, shortened."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        token, name, n, head = map(np.concatenate, zip(*parts))
+        return pd.DataFrame({"shingle": token.view(np.int64), "set": name, "n": n, "head": head.view(np.int64)})
+
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, last, seen = Shingler(size), shared.value, set()
         for batch in batches:
@@ -123,9 +129,11 @@ def index_entries(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
                 prefix = np.concatenate((shingles[~common][:need], shingles[common]))[:need]
                 head = (prefix[0] >> np.uint64(32) << np.uint64(32)) | (prefix[min(1, need - 1)] >> np.uint64(32))
                 parts.append((prefix, np.full(need, name), np.full(need, n), np.full(need, head)))
+                if len(parts) == PORTION:
+                    yield frame(parts)
+                    parts = []
             if parts:
-                token, name, n, head = map(np.concatenate, zip(*parts))
-                yield pd.DataFrame({"shingle": token.view(np.int64), "set": name, "n": n, "head": head.view(np.int64)})
+                yield frame(parts)
 
     return _texts(docs, key, text).select("_text").mapInPandas(entries, "shingle long, set long, n int, head long")
 
@@ -268,7 +276,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, known: DataFrame, size: int
         shingler, seen = Shingler(size), set()
         for batch in batches:
             rows = []
-            for body in batch["_text"]:
+            for body in batch["_text"][passes(shared.value, batch["_where"], batch["_bits"])]:
                 shingles = shingler(body)
                 name = _digest(shingles)
                 if len(shingles) and name not in seen:
@@ -288,8 +296,10 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, known: DataFrame, size: int
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     sources = known.where("n > 0").join(wanted, "set").groupBy("set").agg(F.min(key).alias(key)).select(key).checkpoint()
-    texts = _texts(docs, key, text).where(may_contain(sources, key)(F.col(key)))
-    sets = texts.select("_text").mapInPandas(content, "set long, shingles binary").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
+    shared = shared_filter(sources, key)
+    where, bits = value_hashes(F.col(key))
+    texts = _texts(docs, key, text).select("_text", where.alias("_where"), bits.alias("_bits"))
+    sets = texts.mapInPandas(content, "set long, shingles binary").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
     left, right = (sets.select(F.col("set").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
 
