@@ -220,8 +220,12 @@ def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFram
     return joined.where(possible(F.col("n_a") + F.col("n_b"), "of_a", "of_b")).select("a", "b")
 
 
-def _pairs_across(star: pd.DataFrame, percent: int) -> np.ndarray:
-    """Pairs of one leader's sets that are in different groups and may be similar."""
+def _pairs_across(star: pd.DataFrame, percent: int, nearest: bool) -> np.ndarray:
+    """Pairs of one leader's sets that are in different groups and may be similar.
+
+    With ``nearest``, a set outside the largest group is paired only with the set that looks
+    most like it, and with the one in the largest group that does.
+    """
     n, group, name = (star[c].to_numpy() for c in ("n", "group", "set"))
     sketches = [np.frombuffer(s, np.uint8) for s in star["sketch"]]
     size = min(map(len, sketches))
@@ -232,15 +236,20 @@ def _pairs_across(star: pd.DataFrame, percent: int) -> np.ndarray:
     # The largest group needs no comparison within itself, so the others look for partners.
     for i in np.flatnonzero(~largest):
         fits = (of != of[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
-        fits[:i] &= largest[:i]
+        if not nearest:
+            fits[:i] &= largest[:i]
         others = np.flatnonzero(fits)
         apart = np.bitwise_count(folded[others] ^ folded[i]).sum(axis=1, dtype=np.int64)
-        others = others[apart * (100 + percent) <= (n[others] + n[i]) * (100 - percent)]
+        close = apart * (100 + percent) <= (n[others] + n[i]) * (100 - percent)
+        others, apart = others[close], apart[close]
+        if nearest and len(others):
+            inside = np.flatnonzero(largest[others])
+            others = others[np.unique([apart.argmin(), *inside[apart[inside].argsort()[:1]]])]
         found.append(np.stack((np.minimum(name[others], name[i]), np.maximum(name[others], name[i])), axis=1))
     return np.concatenate([*found, np.zeros((0, 2), np.int64)])
 
 
-def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """``a, b``: sets under one leader that may be similar but were left in different groups.
 
     Leaders with all their sets in one group, as those of near copies mostly are, have none.
@@ -255,11 +264,11 @@ def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, p
         for batch in batches:
             for leader, star in batch.groupby("a", sort=False):
                 if waiting and waiting[0]["a"].iloc[0] != leader:
-                    yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent), columns=["a", "b"])
+                    yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent, nearest), columns=["a", "b"])
                     waiting = []
                 waiting.append(star)
         if waiting:
-            yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent), columns=["a", "b"])
+            yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent, nearest), columns=["a", "b"])
 
     parts = int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = placed.join(split, "a").join(distinct_sets(known), "set").repartition(parts, "a").sortWithinPartitions("a")
@@ -316,9 +325,11 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str =
     candidates = candidate_pairs(index_entries(docs, size, percent, frequent, key, text), percent).checkpoint()
     pairs = possible_pairs(candidates.select("a", "b").distinct(), known, percent).checkpoint()
     linked = components(similar_pairs(docs, pairs, known, size, percent, key, text))
-    across = pairs_across_groups(candidates.where("star = 1"), linked, known, percent).checkpoint()
-    more = similar_pairs(docs, across, known, size, percent, key, text)
-    linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    # Linking each set to its nearest first leaves few pairs between groups for the whole comparison.
+    for nearest in (True, False):
+        across = pairs_across_groups(candidates.where("star = 1"), linked, known, percent, nearest).checkpoint()
+        more = similar_pairs(docs, across, known, size, percent, key, text)
+        linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     members = known.select(key, "n", F.when(F.col("n") > 0, F.col("set")).alias("set"))
     named = members.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("_group", F.coalesce("component", "set"))
     first = named.where("n > 0").groupBy("_group").agg(F.min(key).alias("component_id"))
