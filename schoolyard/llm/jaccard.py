@@ -10,7 +10,7 @@ common order, so only those are indexed. Relations between sets save most of the
 * In a long list the sets are mostly near copies of a few of them. Each is compared with
   the leading sets of its block and with its neighbours, and belongs to whatever those
   belong to. Only sets of a list that this leaves in different groups are compared anew.
-* A sketch of each set, a sixtieth of its size, rules out most of the other pairs.
+* A sketch of each set, about a tenth of its size, rules out most of the other pairs.
 * Shingles that are frequent in the corpus come last in the order, so that a passage
   pasted into many documents makes no candidates.
 """
@@ -62,11 +62,12 @@ def _digest(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """A bit for each hash bucket, about as many as shingles: is their number in it odd?
+    """A bit for each hash bucket, four to eight times as many as shingles: is their number in it odd?
 
-    Sets differ in at least as many shingles as their sketches differ in bits.
+    Sets differ in at least as many shingles as their sketches differ in bits. With so many
+    buckets it is seldom fewer, so sets just under the limit are told apart too.
     """
-    bits = max(8, 1 << len(shingles).bit_length())
+    bits = 4 << len(shingles).bit_length()
     return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
