@@ -105,8 +105,16 @@ def exact_mean_2dp(values: Column) -> Column:
     The sum is exact, and the division is one of whole numbers, so nothing is rounded
     before the last step.
     """
-    total = F.sum((values.cast("decimal(16,4)") * F.lit(10_000)).cast("decimal(20,0)"))
-    n = F.count(values)
+    return mean_of_sum_2dp(exact_sum(values), F.count(values))
+
+
+def exact_sum(values: Column) -> Column:
+    """Sum of a column of up to four decimals, in ten-thousandths; such sums can be summed again."""
+    return F.sum((values.cast("decimal(16,4)") * F.lit(10_000)).cast("decimal(20,0)"))
+
+
+def mean_of_sum_2dp(total: Column, n: Column) -> Column:
+    """Mean of ``n`` values from their :func:`exact_sum`, rounded half up; null for none."""
     cents = F.call_function("div", F.abs(total) * F.lit(2) + n * F.lit(100), n * F.lit(200)).cast("decimal(18,0)")
     mean = (F.when(total < 0, -cents).otherwise(cents) * F.lit(Decimal("0.01"))).cast("decimal(5,2)")
     return F.when(n > 0, mean)

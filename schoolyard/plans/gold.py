@@ -1,9 +1,10 @@
 """Gold: per-class-day metrics (the flagship) and the per-student summary.
 
-Both tables are built from the Silver facts by aggregating **before** joining:
-attendance is first reduced to one row per student and day (with present and
-absent flags), which collapses a hot placeholder student's thousands of badge scans
-into one row per day and makes every later distinct count a plain count. Each
+Both tables are built from the facts by aggregating **before** joining: each fact is
+first reduced to one row per student and day, which collapses a hot placeholder
+student's thousands of badge scans into one row per day and makes every later
+distinct count a plain count. Facts may come with their class or without; without,
+the class is looked up for the student-days, never for the rows. Each
 aggregate is a hash aggregate with a map-side partial step, so no group - a hot
 class-day or student included - is ever gathered raw into one task. The facts are
 never joined to each other row by row (that would multiply counts); the small
@@ -15,16 +16,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolyard.functions.columns import ABSENT, exact_mean_2dp, ratio_2dp
+from schoolyard.functions.columns import ABSENT, exact_mean_2dp, exact_sum, mean_of_sum_2dp, ratio_2dp
 from schoolyard.schemas import CLASS_DAY_COLUMNS, STUDENT_SUMMARY_COLUMNS
 
 
+def _student_keys(facts: DataFrame) -> list[str]:
+    return [c for c in ("class_id", "student_id") if c in facts.columns]
+
+
+def _with_class(student_days: DataFrame, dim: DataFrame) -> DataFrame:
+    """The student-days of known classes, with the class."""
+    if "class_id" not in student_days.columns:
+        student_days = student_days.join(dim.select("student_id", "class_id"), "student_id")
+    return student_days.where(F.col("class_id").isNotNull())
+
+
 def attendance_student_days(fact_attendance: DataFrame) -> DataFrame:
-    """One row per (class, student, day) with attendance: was the student marked
+    """One row per student and day with attendance: was the student marked
     present, and absent, that day (both can be true)."""
     return (
         fact_attendance.where(F.col("student_id").isNotNull())
-        .groupBy("class_id", "student_id", F.col("attendance_date").alias("date"))
+        .groupBy(*_student_keys(fact_attendance), F.col("attendance_date").alias("date"))
         .agg(
             F.max(F.col("is_present").cast("int")).alias("present"),
             F.max((F.col("status") == F.lit(ABSENT)).cast("int")).alias("absent"),
@@ -32,6 +44,15 @@ def attendance_student_days(fact_attendance: DataFrame) -> DataFrame:
     )
 
 
+def assessment_student_days(fact_assessments: DataFrame) -> DataFrame:
+    """One row per student and day with assessments: their number and exact sum of percentages."""
+    return (
+        fact_assessments.where(F.col("student_id").isNotNull())
+        .groupBy(*_student_keys(fact_assessments), F.col("assessment_date").alias("date"))
+        .agg(F.count("score_percentage").alias("assessments"), exact_sum(F.col("score_percentage")).alias("total"))
+    )
+
+
 def class_sizes(dim: DataFrame) -> DataFrame:
     """Active students per class."""
     return dim.where(F.col("is_active")).groupBy("class_id").agg(F.count(F.lit(1)).alias("total_students"))
@@ -48,7 +69,7 @@ def class_daily_performance(
     assessment; the missing side is zero. Facts without a class are left out."""
     days = student_days if student_days is not None else attendance_student_days(fact_attendance)
     att = (
-        days.where(F.col("class_id").isNotNull())
+        _with_class(days, dim)
         .groupBy("class_id", "date")
         .agg(
             F.count(F.lit(1)).alias("students_with_attendance"),
@@ -57,12 +78,12 @@ def class_daily_performance(
         )
     )
     asm = (
-        fact_assessments.where(F.col("class_id").isNotNull())
-        .groupBy("class_id", F.col("assessment_date").alias("date"))
+        _with_class(assessment_student_days(fact_assessments), dim)
+        .groupBy("class_id", "date")
         .agg(
-            F.count_distinct("student_id").alias("students_with_assessment"),
-            F.count(F.lit(1)).alias("assessment_count"),
-            exact_mean_2dp(F.col("score_percentage")).alias("avg_score"),
+            F.count(F.lit(1)).alias("students_with_assessment"),
+            F.sum("assessments").alias("assessment_count"),
+            mean_of_sum_2dp(F.sum("total").cast("decimal(30,0)"), F.sum("assessments")).alias("avg_score"),
         )
     )
     days_all = att.join(asm, ["class_id", "date"], "full")
@@ -128,24 +149,25 @@ def student_performance_summary(
 
 
 def approx_class_day_students(
-    fact_attendance: DataFrame, fact_assessments: DataFrame, relative_sd: float = 0.01
+    fact_attendance: DataFrame, fact_assessments: DataFrame, log_size: int = 14
 ) -> DataFrame:
     """Estimated distinct attending and assessed students per class-day.
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``): each class-day keeps a
-    fixed-size sketch, merged map-side and at the reducer, so memory per group does
-    not grow with the number of students. ``relative_sd`` 0.01 keeps estimates well
-    inside 5%; sketches are exact for small counts and give 0 for none.
+    Each class-day keeps a HyperLogLog sketch of at most ``2 ** log_size`` buckets, merged
+    map-side and at the reducer, so memory per group does not grow with the number of
+    students. A sketch lists its first values one by one, which makes small counts
+    exact; for large ones the standard error is below 1%.
     """
+    students = F.hll_sketch_estimate(F.hll_sketch_agg("student_id", log_size))
     att = (
         fact_attendance.where(F.col("class_id").isNotNull())
         .groupBy("class_id", F.col("attendance_date").alias("date"))
-        .agg(F.approx_count_distinct("student_id", relative_sd).alias("a"))
+        .agg(students.alias("a"))
     )
     asm = (
         fact_assessments.where(F.col("class_id").isNotNull())
         .groupBy("class_id", F.col("assessment_date").alias("date"))
-        .agg(F.approx_count_distinct("student_id", relative_sd).alias("s"))
+        .agg(students.alias("s"))
     )
     j = att.join(asm, ["class_id", "date"], "full")
     return j.select(

@@ -57,11 +57,15 @@ class Models:
     def silver_rejects(self) -> DataFrame:
         return silver.silver_rejects(self.attendance, self.assessments)
 
-    # Gold
+    # Gold, from the accepted rows: the class is looked up after they are reduced to student-days
+    @cached_property
+    def _accepted(self) -> tuple[DataFrame, DataFrame]:
+        return silver.accepted_attendance(self.attendance), silver.accepted_assessments(self.assessments)
+
     @cached_property
     def class_days(self) -> DataFrame:
-        return gold.class_daily_performance(self.dim_students, self.fact_attendance, self.fact_assessments)
+        return gold.class_daily_performance(self.dim_students, *self._accepted)
 
     @cached_property
     def student_summary(self) -> DataFrame:
-        return gold.student_performance_summary(self.dim_students, self.fact_attendance, self.fact_assessments)
+        return gold.student_performance_summary(self.dim_students, *self._accepted)

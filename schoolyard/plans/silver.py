@@ -11,9 +11,8 @@
 * ``silver_rejects`` lists every raw fact row kept out, with the first reason.
 
 The class lookup is a left join of a fact table onto the dimension. Neither side
-has a proven size bound, so no broadcast is forced; Spark sizes it at run time and
-adaptive execution splits a hot student (such as a placeholder id holding a tenth
-of all attendance) across tasks.
+has a proven size bound, so no broadcast is forced. Rollups don't need it: they
+reduce the accepted rows to student-days first and look the class up for those.
 """
 
 from __future__ import annotations
@@ -59,32 +58,41 @@ def assessment_reject_reason() -> F.Column:
     )
 
 
-def fact_attendance(attendance: DataFrame, dim: DataFrame) -> DataFrame:
-    """Accepted attendance rows with the student's class and a present flag."""
+def accepted_attendance(attendance: DataFrame) -> DataFrame:
+    """Accepted attendance rows with a present flag, before the class lookup."""
     status = standard_text("status")
-    accepted = attendance.where(attendance_reject_reason().isNull()).select(
-        "attendance_id", "student_id", "attendance_date", status.alias("status")
+    return attendance.where(attendance_reject_reason().isNull()).select(
+        "attendance_id", "student_id", "attendance_date", status.alias("status"),
+        (status == F.lit(PRESENT)).alias("is_present"),
     )
-    return _class_of(accepted, dim).select(
-        "attendance_id", "student_id", "class_id", "attendance_date", "status",
-        (F.col("status") == F.lit(PRESENT)).alias("is_present"),
+
+
+def fact_attendance(attendance: DataFrame, dim: DataFrame) -> DataFrame:
+    """Accepted attendance rows with the student's class and a present flag."""
+    return _class_of(accepted_attendance(attendance), dim).select(
+        "attendance_id", "student_id", "class_id", "attendance_date", "status", "is_present"
     )
 
 
-def fact_assessments(assessments: DataFrame, dim: DataFrame) -> DataFrame:
-    """Accepted assessment rows with the student's class and score percentage."""
-    accepted = assessments.where(assessment_reject_reason().isNull()).select(
+def accepted_assessments(assessments: DataFrame) -> DataFrame:
+    """Accepted assessment rows with the score percentage, before the class lookup."""
+    return assessments.where(assessment_reject_reason().isNull()).select(
         "assessment_id", "student_id",
         F.coalesce(F.col("subject"), F.lit(UNKNOWN)).alias("subject"),
-        "score", "max_score", "assessment_date",
-    )
-    return _class_of(accepted, dim).select(
-        "assessment_id", "student_id", "class_id", "subject", "score", "max_score",
+        "score", "max_score",
         percent_2dp(F.col("score"), F.col("max_score")).alias("score_percentage"),
         "assessment_date",
     )
 
 
+def fact_assessments(assessments: DataFrame, dim: DataFrame) -> DataFrame:
+    """Accepted assessment rows with the student's class and score percentage."""
+    return _class_of(accepted_assessments(assessments), dim).select(
+        "assessment_id", "student_id", "class_id", "subject", "score", "max_score",
+        "score_percentage", "assessment_date",
+    )
+
+
 def silver_rejects(attendance: DataFrame, assessments: DataFrame) -> DataFrame:
     """Raw fact rows kept out of Silver, each with the first reason that applies."""
     att = attendance.select(

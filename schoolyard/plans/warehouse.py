@@ -111,6 +111,14 @@ class Warehouse:
         ).collect()
         return rows[0]["data_type"]
 
+    def note(self, layer: str, table: str, key: str) -> str | None:
+        """A note kept with the table, or None."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").where(F.col("key") == key).collect()
+        return rows[0]["value"] if rows else None
+
+    def set_note(self, layer: str, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
     def _stamped(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         cols = ddl_columns(LAYERS[layer][table])
         audit = {"_processed_at", "_created_at", "_ingested_at", "_source_file"}

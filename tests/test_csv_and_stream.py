@@ -10,6 +10,7 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture_landing import fixture_landing
@@ -136,3 +137,45 @@ def test_stream_keeps_gold_current(spark):
         got = sorted(tuple(r) for r in wh.table("gold", "class_daily_performance").select(*CLASS_DAY_COLUMNS).collect())
         want = sorted(tuple(r) for r in Models(cut).class_days.collect())
         assert got == want, (lo, hi)
+
+
+class _Stopped(Exception):
+    """Stands for a cluster that is lost right after a write."""
+
+
+@pytest.mark.parametrize("feed, table", [
+    ("attendance", "attendance"), ("attendance", "fact_attendance"), ("attendance", "class_daily_performance"),
+    ("students", "students"), ("students", "dim_students"), ("students", "class_daily_performance"),
+])
+def test_gold_is_right_after_a_stop_between_two_writes(spark, monkeypatch, feed, table):
+    later = dt.datetime(2025, 11, 3, 6, 0, 0)
+    more = {
+        "attendance": dict(
+            extra_files=[("d00/attendance/nov.csv", "attendance", later, "attendance_id,student_id,attendance_date,status,created_at")],
+            extra_att=[("d00/attendance/nov.csv", 1, "ATT-820", "S-2102", "2025-09-17", "PRESENT", None)]),
+        "students": dict(
+            extra_files=[("d00/roster/nov.csv", "students", later, "student_id,student_name,class_id,grade_level,enrollment_status,updated_at")],
+            extra_roster=[("d00/roster/nov.csv", 1, "S-2104", "Tomás Ibarra", "CLASS-07", "9", "ACTIVE", None)]),
+    }
+    landing = fixture_landing(spark, **more[feed])
+    wh = W.Warehouse(spark, W.fresh_root(spark), prefix=f"r{uuid.uuid4().hex[:8]}_")
+    rows = _arrivals(landing)
+
+    def apply(batch_id, part):
+        ingest.refresh_models_after_batch(wh, batch_id, ingest.apply_batch(wh, part))
+
+    wh.init_layers()
+    apply(0, rows.where(F.col("received_at") < F.lit(later)))
+    with monkeypatch.context() as patch:
+        for name in ("append", "replace"):
+            def write(self, layer, to, df, real=getattr(W.Warehouse, name)):
+                n = real(self, layer, to, df)
+                if to == table:
+                    raise _Stopped
+                return n
+            patch.setattr(W.Warehouse, name, write)
+        with pytest.raises(_Stopped):
+            apply(1, rows.where(F.col("received_at") >= F.lit(later)))
+    apply(1, rows.where(F.col("received_at") >= F.lit(later)))
+    got = sorted(tuple(r) for r in wh.table("gold", "class_daily_performance").select(*CLASS_DAY_COLUMNS).collect())
+    assert got == sorted(tuple(r) for r in Models(landing).class_days.collect())
