@@ -3,9 +3,10 @@
 A long run of key characters is a candidate. Its encoding is the smallest alphabet that
 holds it. Three tests ask whether it could be drawn at random from that alphabet: even
 use of the symbols (chi-squared), runs above and below the middle, and correlation of
-neighbours. A candidate that passes is reported only if ordinary words of its length
-would rarely look so even; the share of false reports among candidates of similar length
-is held under a limit over the whole corpus.
+neighbours. A candidate that passes is reported only if it is far more likely to be drawn
+at random than to be made of the neighbouring characters that shorter words have, counted
+over the whole corpus; the share of false reports among candidates of similar length is
+held under a limit.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ KINDS = ("assign", "access", "hex", "random")
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 #: Alphabets of common encodings, smallest first.
 ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_")
-#: Share of equal pairs among the letters of ordinary text.
-TEXT_PAIRS = 0.066
+#: The frequency table has these from 1 on. All else is at 0: ``+/-_`` join words as a space parts them.
+SYMBOLS, JOINTS = UPPER + LOWER + DIGITS, 4
+CODES = np.array([SYMBOLS.find(chr(b)) + 1 for b in range(256)], np.uint8)
+LONG_RUN = re.compile(CANDIDATE.pattern.encode())
+#: Pairs counted at a time, and how many the frequencies of single characters stand for.
+SLICE, PRIOR = 1 << 20, 10
 #: Evidence is binned by tenths of a power of ten, up to 1e-20.
 BINS = 200
 
@@ -42,23 +47,54 @@ def _tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def battery(token: str) -> tuple[float, float]:
-    """``(random, wordlike)`` for one candidate.
+def neighbour_counts(text: str) -> np.ndarray:
+    """``counts[a, b]``: how often character ``b`` follows ``a``, candidates left out."""
+    raw = text.encode()
+    codes = CODES[np.frombuffer(raw, np.uint8)]
+    for m in LONG_RUN.finditer(raw):
+        codes[m.start() : m.end()] = 0
+    size = len(SYMBOLS) + 1
+    counts = np.zeros(size * size, np.int64)
+    for at in range(0, len(codes) - 1, SLICE):
+        part = codes[at : at + SLICE + 1].astype(np.int64)
+        counts += np.bincount(part[:-1] * size + part[1:], minlength=size * size)
+    return counts.reshape(size, size)
 
-    ``random`` is the least p-value of the three tests under even random drawing.
-    ``wordlike`` is the chance that ordinary text uses its symbols this evenly.
-    """
-    alphabet = next((a for a in ALPHABETS if not set(token) - set(a)), None)
-    if alphabet is None:
-        return 0.0, 1.0
+
+def usual_neighbours(docs: DataFrame, text: str) -> np.ndarray:
+    """``logs[a, b]``: log10 of the chance that ``b`` follows ``a``, if at 0 that a given joint does."""
+    size = len(SYMBOLS) + 1
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size), np.int64)
+        for batch in batches:
+            for body in batch["_text"]:
+                total += neighbour_counts(body or "")
+        pairs = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": pairs, "n": total.ravel()[pairs]})
+
+    rows = docs.select(F.col(text).alias("_text")).mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = np.zeros(size * size)
+    for row in rows.collect():  # a row for each pair of characters at most
+        counts[row.pair] = row.n
+    counts = counts.reshape(size, size)
+    single = (counts.sum(axis=0) + 1) / (counts.sum() + size)
+    of = counts.sum(axis=1, keepdims=True)
+    # A candidate is long, so that its words going on is no evidence: letters are compared with letters only.
+    of = np.where(np.arange(size) > 0, of - counts[:, :1], of)
+    chances = (counts + PRIOR * single) / (of + PRIOR)
+    chances[:, 0] /= JOINTS
+    return np.log10(chances)
+
+
+def battery(token: str) -> tuple[float, int]:
+    """The least p-value of the three tests under even random drawing, and the size of the alphabet."""
+    alphabet = next(a for a in ALPHABETS if not set(token) - set(a))
     n, k = len(token), len(alphabet)
     at = np.array([alphabet.index(c) for c in token], float)
     pairs = sum(m * (m - 1) for m in Counter(token).values()) / (n * (n - 1))
     # Chi-squared as its pair form: the share of equal pairs is 1/k under even drawing.
-    spread = math.sqrt(2 * (k - 1) / (n * (n - 1))) / k
-    uneven = (pairs - 1 / k) / spread
-    usual = max(TEXT_PAIRS, 1 / k)
-    wordlike = _tail((usual - pairs) / (usual * k * spread))
+    uneven = (pairs - 1 / k) * k / math.sqrt(2 * (k - 1) / (n * (n - 1)))
     high = at >= k / 2
     above = int(high.sum())
     below = n - above
@@ -67,7 +103,18 @@ def battery(token: str) -> tuple[float, float]:
     runs = 2 * _tail(abs(1 + int((high[1:] != high[:-1]).sum()) - mean) / sd) if above and below else 0.0
     moved = at - at.mean()
     serial = 2 * _tail(abs(float(moved[1:] @ moved[:-1]) / max(float(moved @ moved), 1e-9) + 1 / n) * math.sqrt(n))
-    return min(_tail(uneven), runs, serial), wordlike
+    return min(_tail(uneven), runs, serial), k
+
+
+def evidence(token: str, k: int, usual: np.ndarray) -> float:
+    """log10 of how much likelier random drawing from ``k`` symbols makes the token than usual text does.
+
+    Usual text reaches a value of ``x`` with a chance of at most ``10 ** -x``, as the choice
+    among the alphabets is allowed for.
+    """
+    codes = CODES[np.frombuffer(token.encode(), np.uint8)]
+    before = np.concatenate(([0], codes[:-1]))
+    return -len(token) * math.log10(k) - math.log10(len(ALPHABETS)) - float(usual[before, codes].sum())
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -78,15 +125,15 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def candidates(text: str, known: list[tuple[int, int, int]], alpha: float) -> list[tuple[int, int, int]]:
+def candidates(text: str, known: list[tuple[int, int, int]], alpha: float, usual: np.ndarray) -> list[tuple[int, int, int]]:
     """``(start, end, evidence bin)`` of random-looking runs outside the known spans."""
     found = []
     for m in CANDIDATE.finditer(text):
         if any(a < m.end() and m.start() < b for a, _, b in known):
             continue
-        even, wordlike = battery(m[0])
+        even, k = battery(m[0])
         if even >= alpha:
-            found.append((m.start(), m.end(), min(int(-10 * math.log10(max(wordlike, 1e-300))), BINS)))
+            found.append((m.start(), m.end(), max(0, min(int(10 * evidence(m[0], k, usual)), BINS))))
     return found
 
 
@@ -119,12 +166,13 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", alpha
     without the random ones. Null texts are empty. Rows are judged one by one, but the
     evidence that a random-looking string needs depends on the whole table.
     """
+    usual = usual_neighbours(docs, text)
     schema = schema_with(docs.select(key), "_known array<struct<start:int,kind:int,end:int>>, _found array<struct<start:int,end:int,bin:int,band:int>>")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known = [known_secrets(t or "") for t in batch["_text"]]
-            found = [[(a, b, e, band(b - a)) for a, b, e in candidates(t or "", k, alpha)] for t, k in zip(batch["_text"], known)]
+            found = [[(a, b, e, band(b - a)) for a, b, e in candidates(t or "", k, alpha, usual)] for t, k in zip(batch["_text"], known)]
             yield pd.DataFrame({
                 key: batch[key],
                 "_known": [[dict(zip(("start", "kind", "end"), x)) for x in k] for k in known],

@@ -69,6 +69,21 @@ def test_secrets(spark):
     assert masked[0] == "[SECRET]' and [SECRET] [SECRET]" and masked[2] is None and masked[5] == texts[5]
 
 
+def test_short_keys_of_every_encoding(spark):
+    # All keys here are made up.
+    draw = random.Random(8)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    encodings = {"base62": lower + upper + digits, "base64": lower + upper + digits + "+/", "base32": upper + "234567", "lower": lower + digits, "hex": digits + "ABCDEF"}
+    words = sorted(set((FRENCH + " " + ENGLISH).split()))
+    rows = [(name, n, "".join(draw.choices(symbols, k=n))) for name, symbols in encodings.items() for n in (20, 24, 32, 40) for _ in range(25)]
+    keys = [(i, f"{' '.join(draw.choices(words, k=30))} {key} {draw.choice(words)}") for i, (_, _, key) in enumerate(rows)]
+    plain = [(1000 + i, " ".join([*draw.choices(words, k=30), draw.choice(["", "-", "_", "/"]).join(draw.choices(words, k=9))])) for i in range(500)]
+    found = {r.doc_id: r.spans for r in credentials.find_secrets(spark.createDataFrame(keys + plain, "doc_id long, text string")).collect()}
+    hits = Counter((name, n) for i, (name, n, key) in enumerate(rows) if found[i] == f"random:{keys[i][1].index(key)}:{keys[i][1].index(key) + n}")
+    assert all(hits[name, n] >= 23 for name in encodings for n in (20, 24, 32, 40)), hits
+    assert sum(found[i] != "" for i, _ in plain) <= 5
+
+
 def test_packing_round_trip(spark, documents):
     from tokenizers import Tokenizer
 
