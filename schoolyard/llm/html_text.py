@@ -22,27 +22,49 @@ from schoolyard.llm.frames import schema_with
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 #: Elements whose content is code and runs up to their own end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "title"}
-#: Elements that never hold the article.
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "head"}
+#: Elements that seldom hold the article. ``head`` is none: it has only raw and void elements, and all else ends it.
+ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog"}
+#: Elements around the whole page, whatever their names say.
+PAGE = {"html", "head", "body"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in an id or class that name something other than the article.
-OTHER = re.compile(r"(?:id|class|role)\s*=\s*[\"']?[^\"'>]*\b(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|sidebar|side|menu|nav\w*|breadcrumb\w*|footer|header|comments?|replies|related|share|social|widget)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
+#: Whole names in an id, class or role of something other than the article. Names of a state, such as has-sidebar, are none.
+OTHER = re.compile(
+    r"(?:(?:site|page|main|top|left|right|bottom|primary|secondary|global|mobile)[-_]?)?(?:nav|navbar|navigation|menu|menubar|sidebar|header|footer|banner)"
+    r"|(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|newsletter|subscribe|comments?|replies|related|share|sharing|social|breadcrumbs?|sidebar|footer|nav|menu)"
+    r"(?:[-_](?:notice|consent|banner|bar|box|popup|modal|links?|buttons?|icons?|posts|articles|stories|list|items?|section|area|form|widget|slot|unit|menu))*"
+    r"|notice|popup|modal|side|widget",
+    re.I,
+)
 SPACE = re.compile(r"\s+")
 
 
+def _named_other(attributes: str) -> bool:
+    """Does a whole id, class or role say that an element is not the article?"""
+    if "=" not in attributes:
+        return False
+    names = (m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes) if m[1].lower() in ("id", "class", "role"))
+    return any(OTHER.fullmatch(name) for value in names for name in value.split())
+
+
 def lines(page: str) -> list[tuple[str, bool, bool]]:
-    """``(text, marked, aside)`` of each block; ``marked``: inside ``article`` or ``main``."""
-    found: list[tuple[str, bool, bool]] = []
+    """``(text, marked, aside)`` of each block; ``marked``: inside ``article`` or ``main``.
+
+    What surrounds the outermost ``article`` or ``main`` with text is not aside, whatever its
+    name. One that lies deeper in other parts, such as a reader's comment, is aside.
+    """
+    found: list[tuple[str, int | None, int]] = []
     text: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, marked, aside
+    # Name, parts around the innermost article or main, parts around the content.
+    open_tags: list[tuple[str, int | None, int]] = []
     at = 0
 
     def close() -> None:
         line = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if line:
-            found.append((line, *(open_tags[-1][1:] if open_tags else (False, False))))
+            found.append((line, *(open_tags[-1][1:] if open_tags else (None, 0))))
 
     while tag := TAG.search(page, at):
         text.append(page[at : tag.start()])
@@ -63,12 +85,14 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
         elif name not in VOID:
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
-            marked, aside = open_tags[-1][1:] if open_tags else (False, False)
-            aside = aside or name in ASIDE or bool(OTHER.search(tag[3]))
-            open_tags.append((name, marked or name in ("article", "main"), aside))
+            around, depth = open_tags[-1][1:] if open_tags else (None, 0)
+            if name in ("article", "main"):
+                around = depth
+            open_tags.append((name, around, depth + (name in ASIDE or name not in PAGE and _named_other(tag[3]))))
     text.append(page[at:])
     close()
-    return found
+    least = min((depth for _, around, depth in found if around == depth), default=0)
+    return [(line, around is not None, depth > 0 if around is None else not around == depth == least) for line, around, depth in found]
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 60) -> str:

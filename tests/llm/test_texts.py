@@ -149,6 +149,21 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
 
+def test_names_around_the_article():
+    text = "The article is long enough to count as the text of this page, and it has no other part."
+    other = "A part that is as long as the article itself, but which is not what readers come for."
+    for name in ("single has-sidebar", "no-comments", "nav-open", "sidebar"):
+        assert html_text.main_text(f'<html class="{name}"><body class="{name}"><p>{text}</p></body></html>') == text
+        assert html_text.main_text(f'<body><div id="{name}"><article><p>{text}</p></article></div></body>') == text
+    for name in ("has-sidebar", "no-comments", "nav-open"):
+        assert html_text.main_text(f'<div class="{name}"><p>{text}</p></div>') == text
+    assert html_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{text}</p>") == text
+    assert html_text.main_text(f"<head><title>T</title><p>{text}</p>") == text
+    for name in ("ad", "x comments", "sidebar", "site-footer", "related-posts"):
+        assert html_text.main_text(f'<p>{text}</p><div class="{name}"><p>{other}</p></div>') == text
+        assert html_text.main_text(f'<main><p>{text}</p><div class="{name}"><article>{other}</article></div></main>') == text
+
+
 def test_urls(spark):
     rules = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("block", "com", "/de/")]
     cases = {
