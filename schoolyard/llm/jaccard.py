@@ -144,7 +144,7 @@ def _pairs_of(lists: pd.DataFrame, percent: int) -> np.ndarray:
 
     The third column is 1 for a long list's leader with a set that it leads.
     """
-    token, name, n = (lists[c].to_numpy() for c in ("shingle", "set", "n"))
+    token, name, n = (lists[c].to_numpy(np.int64) for c in ("shingle", "set", "n"))  # sizes are multiplied below
     new = np.ones(len(lists), bool)
     new[1:] = (token[1:] != token[:-1]) | (name[1:] != name[:-1])
     token, name, n, head = token[new], name[new], n[new], lists["head"].to_numpy()[new].view(np.uint64)

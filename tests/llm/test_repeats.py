@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from schoolyard.llm import jaccard, line_dedup, substring_dedup
@@ -79,6 +80,14 @@ def test_no_link_is_lost_in_a_long_list(spark, monkeypatch):
     assert found == {i: i % 20 for i in range(40)}
 
 
+def test_very_large_sets_in_a_long_list():
+    many = jaccard.SHORT_LIST + 2
+    sizes = np.arange(300_000, 300_000 + many, dtype=np.int32)
+    lists = pd.DataFrame({"shingle": 7, "set": np.arange(many), "n": sizes, "head": np.arange(many) << 32})
+    pairs = {tuple(p) for p in jaccard._pairs_of(lists, 75).tolist()}
+    assert {(0, i, 1) for i in range(1, many)} <= pairs
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
