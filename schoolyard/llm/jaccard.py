@@ -34,6 +34,8 @@ SHORT_LIST = 24
 LEADERS = 4
 #: Shingles put last in the order: 2 MB to broadcast, whatever the corpus.
 FREQUENT = 1 << 18
+#: Sets of one leader that meet on either side of a comparison, and about how many bytes of sketches.
+MEETING, MEETING_BYTES = 2048, 1 << 24
 #: Sets whose index entries are sent on together.
 PORTION = 1000
 
@@ -221,59 +223,93 @@ def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFram
     return joined.where(possible(F.col("n_a") + F.col("n_b"), "of_a", "of_b")).select("a", "b")
 
 
-def _pairs_across(star: pd.DataFrame, percent: int, nearest: bool) -> np.ndarray:
-    """Pairs of one leader's sets that are in different groups and may be similar.
+def _pairs_across(cell: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame:
+    """``a, seeker, partner, apart, inside``: sets in different groups that may be similar.
 
-    With ``nearest``, a set outside the largest group is paired only with the set that looks
-    most like it, and with the one in the largest group that does.
+    Sets that seek are compared with the targets. ``inside`` tells partners in the leader's
+    largest group. With ``nearest``, a set gets only the partner that looks most like it, and
+    the one inside that does.
     """
-    n, group, name = (star[c].to_numpy() for c in ("n", "group", "set"))
-    sketches = [np.frombuffer(s, np.uint8) for s in star["sketch"]]
+    n, group, name, inside = (cell[c].to_numpy() for c in ("n", "group", "set", "inside"))
+    sketches = [np.frombuffer(s, np.uint8) for s in cell["sketch"]]
     size = min(map(len, sketches))
     folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, size)) for s in sketches]).view(np.uint64 if size % 8 == 0 else np.uint8)
-    groups, of, members = np.unique(group, return_inverse=True, return_counts=True)
-    largest = of == members.argmax()
+    target = cell["target"].to_numpy(bool)
     found = []
-    # The largest group needs no comparison within itself, so the others look for partners.
-    for i in np.flatnonzero(~largest):
-        fits = (of != of[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+    for i in np.flatnonzero(cell["seeks"].to_numpy(bool)):
+        fits = target & (group != group[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
         if not nearest:
-            fits[:i] &= largest[:i]
+            fits &= inside | (name > name[i])  # two sets outside seek each other
         others = np.flatnonzero(fits)
         apart = np.bitwise_count(folded[others] ^ folded[i]).sum(axis=1, dtype=np.int64)
         close = apart * (100 + percent) <= (n[others] + n[i]) * (100 - percent)
         others, apart = others[close], apart[close]
         if nearest and len(others):
-            inside = np.flatnonzero(largest[others])
-            others = others[np.unique([apart.argmin(), *inside[apart[inside].argsort()[:1]]])]
-        found.append(np.stack((np.minimum(name[others], name[i]), np.maximum(name[others], name[i])), axis=1))
-    return np.concatenate([*found, np.zeros((0, 2), np.int64)])
+            within = np.flatnonzero(inside[others])
+            best = np.unique([apart.argmin(), *within[apart[within].argsort()[:1]]])
+            others, apart = others[best], apart[best]
+        found.append(np.stack((np.full(len(others), name[i]), name[others], apart, inside[others]), axis=1))
+    pairs = pd.DataFrame(np.concatenate([*found, np.zeros((0, 4), np.int64)]), columns=["seeker", "partner", "apart", "inside"])
+    return pairs.assign(a=cell["a"].iloc[0], inside=pairs["inside"].astype(bool))[["a", "seeker", "partner", "apart", "inside"]]
 
 
-def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """``a, b``: sets under one leader that may be similar but were left in different groups.
+def _meetings(placed: DataFrame, known: DataFrame) -> DataFrame:
+    """``a, block, chunk, set, inside, target, seeks, group``: which sets of a leader are compared where.
 
-    Leaders with all their sets in one group, as those of near copies mostly are, have none.
+    The sets outside a leader's largest group are dealt into blocks, and all its sets into
+    chunks. Each block meets each chunk, so that every pair is compared but no task has more
+    than one of each. Leaders with all their sets in one group, as those of near copies mostly
+    are, have none.
     """
+    sizes = placed.groupBy("a", "group").agg(F.count("*").alias("n"))
+    leaders = sizes.groupBy("a").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all")).where(F.col("all") > F.col("top.n"))
+    # A leader is the smallest of its sets, and the others' sketches are at most twice as long.
+    room = F.greatest(F.lit(1), F.least(F.lit(MEETING), F.floor(F.lit(MEETING_BYTES) / F.length("sketch"))))
+    split = leaders.join(distinct_sets(known).withColumnRenamed("set", "a"), "a").select(
+        "a", F.col("top.group").alias("largest"), F.ceil(F.col("all") / room).alias("chunks"), F.ceil((F.col("all") - F.col("top.n")) / room).alias("blocks"))
+    dealt = placed.join(split, "a").select(
+        "*", (F.col("group") == F.col("largest")).alias("inside"),
+        F.pmod(F.xxhash64("set"), "chunks").alias("own_chunk"), F.pmod(F.xxhash64(F.lit("block"), "set"), "blocks").alias("own_block"))
+
+    def cell(block, chunk, target, seeks):
+        return F.struct(block.alias("block"), chunk.alias("chunk"), target.alias("target"), seeks.alias("seeks"))
+
+    block, chunk, outside = F.col("own_block"), F.col("own_chunk"), ~F.col("inside")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    as_target = F.transform(F.sequence(zero, F.col("blocks") - one), lambda b: cell(b, chunk, F.lit(True), outside & (b == block)))
+    elsewhere = F.filter(F.sequence(zero, F.col("chunks") - one), lambda c: outside & (c != chunk))
+    as_seeker = F.transform(elsewhere, lambda c: cell(block, c, F.lit(False), F.lit(True)))
+    return dealt.select("a", "set", "group", "inside", F.explode(F.concat(as_target, as_seeker)).alias("cell")).select("a", "set", "group", "inside", "cell.*")
+
+
+def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """``a, b``: sets under one leader that may be similar but were left in different groups."""
     everyone = stars.select("a", F.col("b").alias("set")).unionByName(stars.select("a", F.col("a").alias("set"))).distinct()
     group = F.coalesce("component", "set").alias("group")
     placed = everyone.join(linked.withColumnRenamed("node", "set"), "set", "left").select("a", "set", group)
-    split = placed.groupBy("a").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("a")
+    place = ["a", "block", "chunk"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
+        last = None
         for batch in batches:
-            for leader, star in batch.groupby("a", sort=False):
-                if waiting and waiting[0]["a"].iloc[0] != leader:
-                    yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent, nearest), columns=["a", "b"])
+            for at, cell in batch.groupby(place, sort=False):
+                if waiting and at != last:
+                    yield _pairs_across(pd.concat(waiting), percent, nearest)
                     waiting = []
-                waiting.append(star)
+                last = at
+                waiting.append(cell)
         if waiting:
-            yield pd.DataFrame(_pairs_across(pd.concat(waiting), percent, nearest), columns=["a", "b"])
+            yield _pairs_across(pd.concat(waiting), percent, nearest)
 
     parts = int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = placed.join(split, "a").join(distinct_sets(known), "set").repartition(parts, "a").sortWithinPartitions("a")
-    return rows.select("a", "set", "group", "n", "sketch").mapInPandas(compare, "a long, b long").distinct()
+    rows = _meetings(placed, known).join(distinct_sets(known), "set").repartition(parts, *place).sortWithinPartitions(*place)
+    found = rows.select(*place, "set", "group", "inside", "target", "seeks", "n", "sketch").mapInPandas(compare, "a long, seeker long, partner long, apart long, inside boolean")
+    if nearest:
+        partner = F.struct("apart", "partner")
+        best = found.groupBy("a", "seeker").agg(F.min(partner).alias("any"), F.min(F.when(F.col("inside"), partner)).alias("within"))
+        found = best.select("seeker", F.explode(F.array("any.partner", "within.partner")).alias("partner")).where("partner IS NOT NULL")
+    return found.select(F.least("seeker", "partner").alias("a"), F.greatest("seeker", "partner").alias("b")).distinct()
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, known: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:

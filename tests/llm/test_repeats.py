@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from schoolyard.llm import jaccard, line_dedup, substring_dedup
 from schoolyard.llm.components import components
@@ -80,6 +81,24 @@ def test_no_link_is_lost_in_a_long_list(spark, monkeypatch):
     assert found == {i: i % 20 for i in range(40)}
 
 
+@pytest.mark.parametrize("nearest", [True, False])
+def test_a_leader_with_many_sets_is_compared_in_parts(spark, monkeypatch, nearest):
+    monkeypatch.setattr(jaccard, "MEETING", 20)
+    sets = {i: np.unique(np.concatenate((np.arange(100 * (i % 3), 100 * (i % 3) + 90), [1000 + i]))).astype(np.uint64) for i in range(150)}
+    known = spark.createDataFrame([(i, len(s), jaccard._sketch(s)) for i, s in sets.items()], "set long, n long, sketch binary")
+    stars = spark.createDataFrame([(0, i) for i in range(1, 150)], "a long, b long")
+    # The first kind is one group but for the set 147; the others are alone.
+    linked = spark.createDataFrame([(i, 0) for i in range(0, 147, 3)], "node long, component long")
+    placed = linked.select(F.lit(0).cast("long").alias("a"), F.col("node").alias("set"), F.col("component").alias("group"))
+    alone = known.where("set % 3 != 0 OR set = 147").select(F.lit(0).cast("long").alias("a"), "set", F.col("set").alias("group"))
+    met = jaccard._meetings(placed.unionByName(alone), known).groupBy("block", "chunk").count().collect()
+    assert len(met) == 6 * 8 and max(r["count"] for r in met) < 75
+    found = {tuple(r) for r in jaccard.pairs_across_groups(stars, linked, known, 75, nearest).collect()}
+    every = {(i, j) for i in range(150) for j in range(i + 1, 150) if i % 3 == j % 3 and (i % 3 or j == 147)}
+    assert found <= every if nearest else found == every
+    assert {i for p in found for i in p} >= {i for i in range(150) if i % 3 or i == 147}
+
+
 def test_very_large_sets_in_a_long_list():
     many = jaccard.SHORT_LIST + 2
     sizes = np.arange(300_000, 300_000 + many, dtype=np.int32)
