@@ -3,23 +3,25 @@
 The automaton holds every run of consecutive words of every test item. A document's
 words are streamed through it; the state always stands for the longest run ending at
 the current word that also occurs in some item. Once that run is a full window long,
-its last words are a leaked window.
+its last words are a leaked window. A benchmark too large for one automaton is searched
+for in parts, whose finds are united for each document.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolyard.llm.frames import schema_with
 
 #: A-Z lower-cased, 0-9, a-z and bytes of non-ASCII letters kept, all else a separator.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-#: Most benchmark words in one automaton, about 1 GB of it; larger benchmarks are split by the caller.
+#: Most benchmark words in one automaton, about 1 GB of it. Larger benchmarks are dealt over several.
 MAX_WORDS = 2_000_000
 
 
@@ -119,13 +121,77 @@ class Automaton:
         return spans, items
 
 
-def benchmark_automaton(benchmark: DataFrame, window: int = 10, item: str = "item_id", text: str = "text") -> Automaton:
-    """Build the automaton on the driver. Refuses benchmarks of over ``MAX_WORDS`` words."""
-    size = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
-    if size > 8 * MAX_WORDS:
-        raise ValueError(f"{size} characters of test items are too many for one automaton; pass them in parts")
-    rows = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string"), text).distinct().collect()
-    return Automaton(sorted((name, words(body)) for name, body in rows), window)
+def benchmark_pieces(benchmark: DataFrame, window: int, item: str = "item_id", text: str = "text") -> DataFrame:
+    """``item, words, n``: the items' words, long items in pieces that share no window but have them all."""
+    longest = max(1, MAX_WORDS // 20)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, body in zip(batch["item"], batch["_text"]):
+                found = words(body)
+                for at in range(0, max(len(found) - window + 1, min(len(found), 1)), longest):
+                    piece = found[at : at + longest + window - 1]
+                    rows.append((name, b" ".join(piece), len(piece)))
+            yield pd.DataFrame(rows, columns=["item", "words", "n"])
+
+    items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"), F.col(text).alias("_text"))
+    return items.mapInPandas(split, "item string, words binary, n long").distinct()
+
+
+def benchmark_automatons(benchmark: DataFrame, window: int) -> Iterator[tuple[Automaton, bool]]:
+    """Build automatons on the driver, one at a time, that hold all items together; with each, is it the last?"""
+    pieces = benchmark_pieces(benchmark, window).checkpoint()
+    size = pieces.agg(F.sum("n")).first()[0] or 0
+    # Dealt by hash, parts differ in size, so they are half full on average.
+    parts = 1 if size <= MAX_WORDS else -(-2 * size // MAX_WORDS)
+    for part in range(parts):
+        rows = pieces.where(F.pmod(F.xxhash64("item", "words"), F.lit(parts)) == part).select("item", "words").collect()
+        yield Automaton(sorted((name, bytes(body).split()) for name, body in rows), window), part == parts - 1
+
+
+def _united(automaton: Automaton, found: list[bytes], spans: str | None, items: Iterable[str] | None) -> tuple[list[tuple[int, int]], set[str]]:
+    """What the automaton finds, as from ``scan``, together with what others found before."""
+    more, names = automaton.scan(found)
+    if not spans:
+        return more, names
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted([*more, *(tuple(map(int, s.split(":"))) for s in spans.split(","))]):
+        if joined and joined[-1][1] >= a:
+            a, b = joined[-1][0], max(b, joined.pop()[1])
+        joined.append((a, b))
+    return joined, names.union(items)
+
+
+def _listed(spans: list[tuple[int, int]]) -> str:
+    return ",".join(f"{a}:{b}" for a, b in spans)
+
+
+def _finder(shared: Broadcast) -> Callable[..., Column]:
+    """Adds what an automaton finds in a text to the spans and items found before."""
+
+    @F.pandas_udf("spans string, items array<string>")
+    def find(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
+        found = [_united(shared.value, words(t), s, i) for t, s, i in zip(texts, spans, items)]
+        return pd.DataFrame({"spans": [_listed(s) for s, _ in found], "items": [sorted(i) for _, i in found]})
+
+    return find
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, text: str) -> tuple[DataFrame, Broadcast]:
+    """The last automaton, and ``docs`` with what all others find in ``_before``.
+
+    Each pass is stored before the next one, so that a worker holds one automaton at a time.
+    """
+    docs = docs.withColumn("_before", F.lit(None).cast("struct<spans:string,items:array<string>>"))
+    for automaton, last in benchmark_automatons(benchmark, window):
+        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+        del automaton  # before the next one is built
+        if last:
+            return docs, shared
+        docs = docs.withColumn("_before", _finder(shared)(text, "_before.spans", "_before.items")).checkpoint()
+        shared.unpersist()
+    raise AssertionError("a benchmark has one part at least")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,22 +202,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str
     texts have no words; items without words or without an id leak nothing; repeated items
     count once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_automaton(benchmark, window))
     schema = schema_with(docs.select(key), "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, spans string")
+    docs, shared = _search(docs.select(F.col(key), F.col(text).alias("_text")), benchmark, window, "_text")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = shared.value
         for batch in batches:
             rows = []
-            for doc, body in zip(batch[key], batch["_text"]):
+            for doc, body, *before in zip(batch[key], batch["_text"], batch["_spans"], batch["_items"]):
                 found = words(body)
-                spans, items = automaton.scan(found)
+                spans, items = _united(automaton, found, *before)
                 hit = sum(b - a for a, b in spans)
                 names = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-                rows.append((doc, len(found), hit, len(items), names, hit > 0, ",".join(f"{a}:{b}" for a, b in spans)))
+                rows.append((doc, len(found), hit, len(items), names, hit > 0, _listed(spans)))
             yield pd.DataFrame(rows, columns=schema.names)
 
-    return docs.select(F.col(key), F.col(text).alias("_text")).mapInPandas(scan, schema)
+    return docs.select(key, "_text", F.col("_before.spans").alias("_spans"), F.col("_before.items").alias("_items")).mapInPandas(scan, schema)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5, text: str = "text") -> DataFrame:
@@ -159,23 +225,23 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_sh
 
     All columns of ``docs`` are kept. Documents without a leak keep their text unchanged.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_automaton(benchmark, window))
-    schema = docs.schema
+    schema, names = docs.schema, docs.columns
+    docs, shared = _search(docs, benchmark, window, text)
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = shared.value
         for batch in batches:
             texts, keep = list(batch[text]), []
-            for i, body in enumerate(texts):
+            for i, (body, *before) in enumerate(zip(texts, batch["_spans"], batch["_items"])):
                 found = words(body)
-                spans, _ = automaton.scan(found)
+                spans, _ = _united(automaton, found, *before)
                 keep.append(sum(b - a for a, b in spans) <= max_share * len(found))
                 if spans and keep[-1]:
                     texts[i] = cut_words(body, spans)
             batch[text] = texts
-            yield batch[keep]
+            yield batch.loc[keep, names]
 
-    return docs.mapInPandas(clean, schema)
+    return docs.select(*names, F.col("_before.spans").alias("_spans"), F.col("_before.items").alias("_items")).mapInPandas(clean, schema)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from schoolyard.llm import credentials, decontaminate, html_text, language_id, packing, quality, url_filter
 
@@ -114,7 +115,9 @@ def test_plan_is_best_fit_decreasing():
     assert used == len(rooms) and made.n.sum() == 500
 
 
-def test_leaked_windows_match_a_set_of_windows(spark):
+@pytest.mark.parametrize("max_words", [decontaminate.MAX_WORDS, 40])
+def test_leaked_windows_match_a_set_of_windows(spark, monkeypatch, max_words):
+    monkeypatch.setattr(decontaminate, "MAX_WORDS", max_words)
     draw = random.Random(2)
     words = "a b c d e f".split()
     items = [(i, " ".join(draw.choices(words, k=draw.choice([0, 2, 3, 5, 9])))) for i in range(25)] + [(None, "a b c"), (26, None)]
@@ -133,6 +136,8 @@ def test_leaked_windows_match_a_set_of_windows(spark):
                         leaked.add(str(name))
         digest = hashlib.sha256(",".join(sorted(leaked)).encode()).hexdigest()
         assert (found[doc].n_words, found[doc].n_hit, found[doc].n_items, found[doc].items_sha256) == (len(body), len(hit), len(leaked), digest)
+    cleaned = decontaminate.remove_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), window=4, max_share=1)
+    assert {r.doc_id: len((r.text or "").split()) for r in cleaned.collect()} == {d: r.n_words - r.n_hit for d, r in found.items()}
     assert decontaminate.cut_words("Keep, this: leaked Text! here", [(2, 4)]) == "Keep, this: ! here"
 
 
