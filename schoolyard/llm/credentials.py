@@ -144,7 +144,7 @@ def band(length: int) -> int:
 
 def evidence_limits(found: DataFrame, max_false: float) -> dict[int, int]:
     """Per length band, the least evidence bin that keeps the expected share of false reports low."""
-    rows = found.select(F.explode("_found").alias("f")).groupBy("f.band", "f.bin").agg(F.count("*").alias("n"))
+    rows = found.groupBy("band", "bin").agg(F.count("*").alias("n"))
     counts: dict[int, np.ndarray] = {}
     for row in rows.collect():  # a few bands of at most BINS + 1 bins
         counts.setdefault(row.band, np.zeros(BINS + 1))[row.bin] += row.n
@@ -180,7 +180,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", alpha
             })
 
     scanned = docs.select(F.col(key), F.col(text).alias("_text")).mapInPandas(scan, schema).checkpoint()
-    limits = evidence_limits(scanned, max_false)
+    limits = evidence_limits(scanned.select(F.inline("_found")), max_false)
     needed = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<int,int>")
     passed = F.filter("_found", lambda f: F.coalesce(f["bin"] >= needed[f["band"]], F.lit(False)))
     added = F.transform(passed, lambda f: F.struct(f["start"].alias("start"), F.lit(3).alias("kind"), f["end"].alias("end")))
@@ -199,28 +199,41 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", alpha
     )
 
 
-def redact_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mask: str = "[SECRET]", **limits: float) -> DataFrame:
-    """Replace every secret by ``mask``; all other text and all columns stay.
+def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]", alpha: float = 0.001, max_false: float = 0.01) -> DataFrame:
+    """Replace every secret by ``mask``; all other text, all columns and all rows stay.
 
-    Overlapping secrets are replaced together. ``key`` must be unique.
+    Overlapping secrets are replaced together. Texts are read once for the evidence that a
+    random-looking string needs, and then masked where they are.
     """
-    hits = find_secrets(docs, key, text, **limits).where(F.col("spans") != "").select(key, F.col("spans").alias("_spans"))
+    usual = usual_neighbours(docs, text)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [t for t in batch["_text"] if t and CANDIDATE.search(t)]
+            found = [(band(b - a), e) for t in texts for a, b, e in candidates(t, known_secrets(t), alpha, usual)]
+            yield pd.DataFrame(found, columns=["band", "bin"])
+
+    limits = evidence_limits(docs.select(F.col(text).alias("_text")).mapInPandas(judge, "band int, bin int"), max_false)
+
+    def masked(body: str | None) -> str | None:
+        if not body:
+            return body
+        known = known_secrets(body)
+        spans = [(a, b) for a, _, b in known]
+        spans += [(a, b) for a, b, e in candidates(body, known, alpha, usual) if e >= limits.get(band(b - a), BINS + 1)]
+        return _masked(body, sorted(spans), mask)
 
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_masked(t, s, mask) for t, s in zip(texts, spans)], dtype=object)
+    @F.pandas_udf("string")
+    def redact(texts: pd.Series) -> pd.Series:
+        return pd.Series([masked(t) for t in texts], dtype=object)
 
-    masked = F.pandas_udf(cut, "string")
-    joined = docs.join(hits, key, "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked(text, "_spans"))).select(*docs.columns)
+    return docs.withColumn(text, redact(text))
 
 
-def _masked(text: str | None, spans: str | None, mask: str) -> str | None:
-    if not spans:
-        return text
+def _masked(text: str, spans: list[tuple[int, int]], mask: str) -> str:
     parts, last = [], 0
-    for span in spans.split(","):
-        _, start, end = span.split(":")
-        if int(start) >= last:
-            parts += [text[last : int(start)], mask]
-        last = max(last, int(end))
+    for start, end in spans:
+        if start >= last:
+            parts += [text[last:start], mask]
+        last = max(last, end)
     return "".join([*parts, text[last:]])

@@ -350,12 +350,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, known: DataFrame, size: int
     return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
-def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document the size of its shingle set and the smallest key reachable by similarity.
-
-    A text of fewer than ``size`` words is one shingle; an empty or null one has an empty
-    set and stands alone. ``key`` must be unique and not null.
-    """
+def _placed(docs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
+    """``key, n, _group`` of every row; rows with an empty set have no group."""
     known = document_sets(docs, size, key, text).checkpoint()
     often = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(FREQUENT)
     frequent = np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
@@ -368,21 +364,39 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str =
         more = similar_pairs(docs, across, known, size, percent, key, text)
         linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     members = known.select(key, "n", F.when(F.col("n") > 0, F.col("set")).alias("set"))
-    named = members.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("_group", F.coalesce("component", "set"))
+    return members.join(linked.withColumnRenamed("node", "set"), "set", "left").select(key, "n", F.coalesce("component", "set").alias("_group"))
+
+
+def group_similar(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document the size of its shingle set and the smallest key reachable by similarity.
+
+    A text of fewer than ``size`` words is one shingle; an empty or null one has an empty
+    set and stands alone. ``key`` must be unique and not null.
+    """
+    named = _placed(docs, size, percent, key, text)
     first = named.where("n > 0").groupBy("_group").agg(F.min(key).alias("component_id"))
     return (
         named.where("n > 0").join(first, "_group").select(key, F.col("n").alias("n_shingles"), "component_id")
-        .unionByName(known.where("n = 0").select(key, F.col("n").alias("n_shingles"), F.col(key).alias("component_id")))
+        .unionByName(named.where("n = 0").select(key, F.col("n").alias("n_shingles"), F.col(key).alias("component_id")))
     )
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows, with all their columns, that have the smallest key of their group.
+    """One row, with all its columns, of each group: one that has the smallest key.
 
-    A Bloom filter of the keys to drop lets most rows pass where they are; the others are
+    Keys may be repeated or null; null comes last. Rows are known by a hash of key and text,
+    and of rows that agree in both any one stays. Rows with an empty set all stay.
+    A Bloom filter of the rows to drop lets most others pass where they are; the rest are
     checked by a join.
     """
-    groups = group_similar(docs, size, percent, key, text)
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(key).checkpoint()
-    marked = docs.withColumn("_maybe", may_contain(dropped, key)(F.col(key)))
-    return marked.where(~F.col("_maybe")).unionByName(marked.where("_maybe").join(dropped, key, "left_anti")).select(*docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64(F.col(key).isNull(), key, text))
+    placed = _placed(rows, size, percent, "_row", text).where("n > 0").groupBy("_row").agg(F.min("_group").alias("_group"), F.count("*").alias("copies")).checkpoint()
+    order = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    kept = placed.join(rows.select(key, "_row"), "_row").groupBy("_group").agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row"))
+    judged = placed.join(kept.withColumn("_kept", F.lit(True)), "_row", "left").where("_kept IS NULL OR copies > 1").select("_row", F.col("_kept").isNotNull().alias("_kept")).checkpoint()
+    marked = rows.withColumn("_maybe", may_contain(judged, "_row")(F.col("_row")))
+    found = marked.where(~F.col("_maybe")).unionByName(marked.where("_maybe").join(judged, "_row", "left_anti"))
+    repeated = judged.where("_kept")
+    if not repeated.isEmpty():
+        found = found.unionByName(marked.where("_maybe").join(repeated.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]))
+    return found.select(*docs.columns)

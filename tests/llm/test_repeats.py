@@ -68,6 +68,14 @@ def test_similar_documents_match_all_pairs(documents, monkeypatch, short_list):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_one_row_stays_of_repeated_and_null_keys(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(None, first), (None, first), (None, first + " more"), (5, second), (5, second), (5, second + " more"), (None, second), (7, "alone"), (None, None), (None, None), (7, "")]
+    kept = jaccard.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.text or "")[:2] for r in kept) == {"a0": 1, "b0": 1, "al": 1, "": 3}
+    assert [r.doc_id for r in kept if (r.text or "").startswith("b0")] == [5]
+
+
 def test_no_link_is_lost_in_a_long_list(spark, monkeypatch):
     """Texts made up to share a passage: those that link have others between them in every list."""
     monkeypatch.setattr(jaccard, "SHORT_LIST", 2)

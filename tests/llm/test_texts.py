@@ -70,6 +70,13 @@ def test_secrets(spark):
     assert masked[0] == "[SECRET]' and [SECRET] [SECRET]" and masked[2] is None and masked[5] == texts[5]
 
 
+def test_secrets_of_repeated_and_null_ids_are_masked(spark):
+    # The credentials are made up.
+    rows = [(None, "token=abcdef12 a"), (None, "token=abcdef12 b"), (3, "token=abcdef12 c"), (3, "token=abcdef12 c"), (None, None)]
+    masked = credentials.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in masked] == [(i, t and t.replace("token=abcdef12", "[SECRET]")) for i, t in rows]
+
+
 def test_short_keys_of_every_encoding(spark):
     # All keys here are made up.
     draw = random.Random(8)
