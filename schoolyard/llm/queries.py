@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import credentials, decontaminate, html_text, jaccard, language_id, line_dedup, packing, quality, substring_dedup
+from schoolyard.llm import credentials, decontaminate, html_text, jaccard, language_id, line_dedup, mixing, packing, quality, ranked_search, substring_dedup, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,22 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return substring_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of eight bytes, as hex digits, and how far it is from the vector."""
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.fit(vectors)
+    coded = vector_codes.group_errors(vector_codes.encode(vectors.select("vec_id", "label", "embedding"), books), "label")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix of all sources with one and a half times their words."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
+    return mixing.mix(docs, F.col("words")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
