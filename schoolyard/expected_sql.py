@@ -131,8 +131,10 @@ rec_fields AS (
 ),
 rec_typed AS (
   SELECT *,
-         CASE WHEN score_num THEN TRY_CAST(trunc(TRY_CAST(score_text AS DOUBLE)) AS INTEGER) END AS score,
-         CASE WHEN max_num THEN TRY_CAST(trunc(TRY_CAST(max_text AS DOUBLE)) AS INTEGER) END AS max_score,
+         CASE WHEN score_num OR regexp_full_match(score_text, '[+-]?[0-9]+')
+              THEN TRY_CAST(trunc(TRY_CAST(score_text AS DOUBLE)) AS INTEGER) END AS score,
+         CASE WHEN max_num OR regexp_full_match(max_text, '[+-]?[0-9]+')
+              THEN TRY_CAST(trunc(TRY_CAST(max_text AS DOUBLE)) AS INTEGER) END AS max_score,
          CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_text AS DATE) END AS assessment_date,
          CASE WHEN regexp_full_match(created_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?')
               THEN TRY_CAST(substr(created_text, 1, 10) || ' ' || substr(created_text, 12, 8) AS TIMESTAMP) END AS created_at
@@ -145,12 +147,13 @@ doc_checks AS (
          list_sort(list_filter(['assessment_id','student_id','subject','score','max_score','assessment_date','created_at'],
              lambda k: NOT coalesce(list_contains(flatten(list(f.keys)), k), false))) AS missing,
          coalesce(bool_or(f.is_object AND f.assessment_id IS NULL), false) AS null_key,
-         coalesce(bool_or(f.is_object AND (NOT f.score_num OR NOT f.max_num
+         coalesce(bool_or(f.is_object AND (NOT (f.score_num OR coalesce(regexp_full_match(f.score_text, '[+-]?[0-9]+'), false))
+              OR NOT (f.max_num OR coalesce(regexp_full_match(f.max_text, '[+-]?[0-9]+'), false))
               OR TRY_CAST(trunc(TRY_CAST(f.score_text AS DOUBLE)) AS INTEGER) IS NULL
               OR TRY_CAST(trunc(TRY_CAST(f.max_text AS DOUBLE)) AS INTEGER) IS NULL)), false) AS bad_int,
          coalesce(bool_or(f.is_object AND (NOT coalesce(regexp_full_match(f.date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
               OR TRY_CAST(f.date_text AS DATE) IS NULL)), false) AS bad_date,
-         coalesce(bool_or(f.is_object AND (NOT coalesce(regexp_full_match(f.created_text,
+         coalesce(bool_or(f.is_object AND f.created_text IS NOT NULL AND (NOT coalesce(regexp_full_match(f.created_text,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?'), false)
               OR TRY_CAST(substr(f.created_text, 1, 10) || ' ' || substr(f.created_text, 12, 8) AS TIMESTAMP) IS NULL)), false) AS bad_ts
   FROM doc_lists l LEFT JOIN rec_fields f USING (file_name)

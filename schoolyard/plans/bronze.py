@@ -21,7 +21,9 @@ Loading on top of an existing table gives the same result as replaying all files
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,22 +54,26 @@ def bronze_columns(dataset: str) -> list[str]:
     return ddl_columns(BRONZE_DDL[dataset])
 
 
-@dataclass(frozen=True)
+@dataclass
 class FeedLoad:
     """What a load of one feed produced.
 
     ``table`` is the raw table after the load, ``added`` the rows it writes (for
     facts the appended rows; for students the upserted rows), ``files`` one row per
     landed file of the feed with ``status`` ('loaded'/'failed'), ``reason``,
-    ``rows_read``, ``rows_added`` and ``table_total``. ``added_by_file`` is
-    ``added`` with the full ``file_name`` each row came from.
+    ``rows_read``, ``rows_added`` and ``table_total``; it is computed when first read.
+    ``added_by_file`` is ``added`` with the full ``file_name`` each row came from.
     """
 
     dataset: str
     table: DataFrame
     added: DataFrame
-    files: DataFrame
     added_by_file: DataFrame
+    report: Callable[[], DataFrame]
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return self.report()
 
 
 def stamp_lineage(rows: DataFrame, source_name: str | None = None) -> DataFrame:
@@ -184,7 +190,8 @@ def _loaded_rows(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     return lines.join(ok, "file_name")
 
 
-def _file_report(outcomes: DataFrame, added_by_file: DataFrame, existing_total: int) -> DataFrame:
+def _file_report(outcomes: DataFrame, added_by_file: DataFrame, existing: DataFrame | None) -> DataFrame:
+    existing_total = existing.count() if existing is not None else 0
     per_file = outcomes.join(added_by_file, "file_name", "left").withColumn(
         "rows_added", F.coalesce(F.col("rows_added"), F.lit(0)).cast("bigint")
     )
@@ -233,15 +240,13 @@ def load_students(
     if existing is None:
         new_ids = kept
         table = kept.select(*cols)
-        existing_total = 0
     else:
         new_ids = kept.join(existing.select("student_id"), "student_id", "left_anti")
         table = existing.select(*cols).join(kept.select("student_id"), "student_id", "left_anti").unionByName(
             kept.select(*cols)
         )
-        existing_total = existing.count()
-    files = _file_report(outcomes, _count_by(new_ids, "_first_file"), existing_total)
-    return FeedLoad("students", table, kept.select(*cols), files, kept.select(*cols, "file_name"))
+    return FeedLoad("students", table, kept.select(*cols), kept.select(*cols, "file_name"),
+                    lambda: _file_report(outcomes, _count_by(new_ids, "_first_file"), existing))
 
 
 def _append_facts(
@@ -260,13 +265,11 @@ def _append_facts(
     if existing is None:
         new = _stage(first, stage)
         table = new.select(*cols)
-        existing_total = 0
     else:
         new = _stage(first.join(existing.select(key), key, "left_anti"), stage)
         table = existing.select(*cols).unionByName(new.select(*cols))
-        existing_total = existing.count()
-    files = _file_report(outcomes, _count_by(new, "file_name"), existing_total)
-    return FeedLoad(dataset, table, new.select(*cols), files, new.select(*cols, "file_name"))
+    return FeedLoad(dataset, table, new.select(*cols), new.select(*cols, "file_name"),
+                    lambda: _file_report(outcomes, _count_by(new, "file_name"), existing))
 
 
 def load_attendance(
@@ -290,8 +293,8 @@ def load_assessments(
 ) -> FeedLoad:
     """Append every assessment id not stored yet; the first loaded copy wins."""
     outcomes = _stage(assessment_file_outcomes(landing), stage)
-    # Explode and type records inside the task that parsed the document; only the
-    # narrow typed records meet the (small) per-file table in a join.
+    # Records are checked and typed in the task that read their document; only the
+    # narrow typed records meet the per-file table in a join.
     records = typed_records(loadable_records(landing.docs))
     files = landing.feed_files("assessments").select("file_name", "received_at")
     rows = records.select(
@@ -302,21 +305,10 @@ def load_assessments(
     return _append_facts("assessments", "assessment_id", outcomes, rows, order, existing, source_name, stage)
 
 
-def load_all(landing: Landing, existing: dict[str, DataFrame] | None = None) -> dict[str, FeedLoad]:
-    """Load the three feeds; ``existing`` maps feed name to its stored table."""
-    existing = existing or {}
-    return {
-        "students": load_students(landing, existing.get("students")),
-        "attendance": load_attendance(landing, existing.get("attendance")),
-        "assessments": load_assessments(landing, existing.get("assessments")),
-    }
+LOADERS = {"students": load_students, "attendance": load_attendance, "assessments": load_assessments}
 
 
 def load_counts(landing: Landing) -> DataFrame:
     """Per landed file: loaded or failed, rows read, rows added, table total after."""
-    loads = load_all(landing)
     cols = ["file_name", "dataset", "received_at", "status", "rows_read", "rows_added", "table_total"]
-    out = loads["students"].files.select(*cols)
-    for name in ("attendance", "assessments"):
-        out = out.unionByName(loads[name].files.select(*cols))
-    return out
+    return reduce(DataFrame.unionByName, [load(landing).files.select(*cols) for load in LOADERS.values()])

@@ -22,23 +22,25 @@ class Models:
     def __init__(self, landing: Landing, existing: dict[str, DataFrame] | None = None):
         self.landing = landing
         self.existing = existing or {}
+        self._loads: dict[str, bronze.FeedLoad] = {}
 
-    # Bronze
-    @cached_property
-    def loads(self) -> dict[str, bronze.FeedLoad]:
-        return bronze.load_all(self.landing, self.existing)
+    # Bronze: a feed is loaded when it is first needed
+    def load(self, dataset: str) -> bronze.FeedLoad:
+        if dataset not in self._loads:
+            self._loads[dataset] = bronze.LOADERS[dataset](self.landing, self.existing.get(dataset))
+        return self._loads[dataset]
 
     @property
     def students(self) -> DataFrame:
-        return self.loads["students"].table
+        return self.load("students").table
 
     @property
     def attendance(self) -> DataFrame:
-        return self.loads["attendance"].table
+        return self.load("attendance").table
 
     @property
     def assessments(self) -> DataFrame:
-        return self.loads["assessments"].table
+        return self.load("assessments").table
 
     # Silver
     @cached_property

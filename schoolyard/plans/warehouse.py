@@ -218,9 +218,7 @@ def ingest(wh: Warehouse, landing, dataset: str) -> IngestResult:
     the same durable result, computed once.
     """
     existing = wh.table("bronze", dataset)
-    loader = {"students": bronze.load_students, "attendance": bronze.load_attendance,
-              "assessments": bronze.load_assessments}[dataset]
-    load = loader(landing, existing, stage=True)
+    load = bronze.LOADERS[dataset](landing, existing, stage=True)
     files = load.files.checkpoint(eager=True)
     if dataset == "students":
         wh.replace("bronze", "students", load.table)

@@ -219,7 +219,7 @@ def class_subject_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
 def late_attendance(spark: SparkSession, landing_dir: str, late_days: int = 7) -> DataFrame:
     """Per attendance file that added rows: the rows it added and those dated more
     than ``late_days`` days before the file was received (late-arriving marks)."""
-    added = _models(spark, landing_dir).loads["attendance"].added_by_file
+    added = _models(spark, landing_dir).load("attendance").added_by_file
     late = F.datediff(F.to_date("_ingested_at"), F.col("attendance_date")) > late_days
     return added.groupBy("file_name").agg(
         F.to_date(F.min("_ingested_at")).alias("received_date"),

@@ -8,87 +8,154 @@ A document is one of four shapes:
 * ``assessments`` - an object whose ``assessments`` key holds the array;
 * ``object`` - any other object, taken as one bare record.
 
-Bodies are parsed once with ``try_parse_json`` into Spark's ``VARIANT`` type, which
-keeps each value's JSON type (a number stays distinguishable from a string) and
-gives null for invalid JSON instead of failing the job. Each document is one row,
-so the whole-document checks below are array expressions evaluated inside the task
-that read the document - no shuffle is needed to validate a document. A document
-must fit in one variant value (Spark's limit is far above the several-megabyte
-documents of a gradebook export).
+Spark's own JSON functions rewrite numbers (``25.50`` becomes ``25.5``, ``1e2`` becomes
+``100.0``) and its ``VARIANT`` type refuses repeated keys and large documents. Bodies are
+therefore decoded in Arrow batches by :func:`documents`, which keeps every number as
+written, takes the last of repeated keys, and hands on only the fields that are asked for.
+All rules and casts are column expressions on its rows, one for each document, so no
+shuffle is needed to validate a document.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolyard.functions.columns import date_time, iso_date
+from schoolyard.functions.columns import INTEGER_TEXT, date_time, iso_date
 from schoolyard.schemas import ASSESSMENT_FIELDS
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+INTEGER_FIELDS = ("score", "max_score")
+#: Characters of decoded bodies that are returned to Spark at once.
+BATCH_CHARS = 1 << 24
+
+
+class Number(str):
+    """A number as written in a document."""
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is no JSON number")
+
+
+DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
 
 
-def _is_number(v: Column) -> Column:
-    """True when a variant holds a JSON number."""
-    return F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_VARIANT), F.lit(False))
+def _json(value) -> str:
+    """A decoded value as JSON text, numbers as written."""
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
-def _text(v: Column) -> Column:
-    """A JSON value as text: strings as is, numbers as their digits, null as null."""
-    return v.cast("string")
+def _value_at(record: dict, path: list[str]):
+    """The value at a path of keys; None where an object on the way is missing or null."""
+    for key in path:
+        if not isinstance(record, dict):
+            return None
+        record = record.get(key)
+    return record
 
 
-def _whole_int(v: Column) -> Column:
-    """A JSON number truncated toward zero to ``int``; null for anything else."""
-    return F.when(_is_number(v), F.try_variant_get(v, "$", "int"))
+def _text_of(value) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    return _json(value)
 
 
-def documents(docs: DataFrame) -> DataFrame:
-    """One row per document: its shape, chosen record array and census columns.
+def _strings(texts: list[str | None]) -> pa.Array:
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:  # an escape may give half of a character, which no text can hold
+        return pa.array([t and t.encode("utf-8", "replace").decode() for t in texts], pa.string())
 
-    Output columns: ``file_name``, ``shape``, ``records`` (elements of the chosen
-    array; null when invalid or the chosen value is not an array), ``both_keys``,
-    ``valid_json`` and ``recs`` (``array<map<string,variant>>``, a null element
-    standing for a record that is not an object).
+
+def _chosen(body: str | None) -> tuple[str, list | None, bool, bool]:
+    """A body's shape, its records, whether it has both envelope keys, and whether it is JSON."""
+    try:
+        top = DECODER.decode((body or "").strip(" \t\r\n"))
+    except (ValueError, RecursionError):
+        return "invalid", None, False, False
+    if isinstance(top, list):
+        return "array", top, False, True
+    if not isinstance(top, dict):
+        return "invalid", None, False, True
+    both = "data" in top and "assessments" in top
+    for key in ("data", "assessments"):
+        if key in top:
+            return key, top[key] if isinstance(top[key], list) else None, both, True
+    return "object", [top], both, True
+
+
+def documents(docs: DataFrame, paths: Sequence[str] = ASSESSMENT_FIELDS) -> DataFrame:
+    """One row per document: its shape, records and census columns.
+
+    Output columns: ``file_name``, ``shape``, ``records`` (their number; null when invalid or
+    the chosen value is not an array), ``both_keys``, ``valid_json``, ``keys`` (the required keys that occur
+    in any record) and ``recs``. An element of ``recs`` has the text at each of ``paths``
+    (dots lead into nested objects and become ``_`` in the name) and, for the integer
+    fields, whether it is a JSON number. It is null for a record that is not an object.
     """
-    # The parser stops after the first value. In a list with a last element of our own, a
-    # body that holds anything but one value gives another number of elements, or none.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n,0]")))
-    d = docs.select("file_name", F.try_variant_get(listed, "$", "array<variant>").alias("_listed"))
-    d = d.select("file_name", F.when(F.size("_listed") == 2, F.col("_listed")[0]).alias("_v"))
-    arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    top = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
-    d = d.select("file_name", "_v", arr.alias("_arr"), top.alias("_top"))
-    has_data = F.coalesce(F.map_contains_key("_top", "data"), F.lit(False))
-    has_asm = F.coalesce(F.map_contains_key("_top", "assessments"), F.lit(False))
-    shape = (
-        F.when(F.col("_v").isNull(), "invalid")
-        .when(F.col("_arr").isNotNull(), "array")
-        .when(has_data, "data")
-        .when(has_asm, "assessments")
-        .when(F.col("_top").isNotNull(), "object")
-        .otherwise("invalid")
-    )
-    chosen = (
-        F.when(F.col("_arr").isNotNull(), F.col("_arr"))
-        .when(has_data, F.try_variant_get(F.col("_top")["data"], "$", "array<variant>"))
-        .when(has_asm, F.try_variant_get(F.col("_top")["assessments"], "$", "array<variant>"))
-        .when(F.col("_top").isNotNull(), F.array(F.col("_v")))
-    )
-    recs = F.transform(chosen, lambda r: F.try_variant_get(r, "$", "map<string,variant>"))
-    return d.select(
-        "file_name",
-        shape.alias("shape"),
-        F.when(chosen.isNotNull(), F.size(chosen)).cast("bigint").alias("records"),
-        (has_data & has_asm).alias("both_keys"),
-        F.col("_v").isNotNull().alias("valid_json"),
-        recs.alias("recs"),
-    )
+    names = [path.replace(".", "_") for path in paths]
+    steps = [path.split(".") for path in paths]
+    numeric = [k for k, path in enumerate(paths) if path in INTEGER_FIELDS]
+    fields = ", ".join([f"{n}: string" for n in names] + [f"{names[k]}_is_number: boolean" for k in numeric] + ["is_object: boolean"])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        file_names, shapes, sizes, both, valid, keys, found = zip(*rows)
+        records = [r if isinstance(r, dict) else None for recs in found for r in recs or ()]
+        columns = [[_value_at(r, step) for r in records] for step in steps]
+        flags = [[isinstance(v, Number) for v in columns[k]] for k in numeric]
+        texts = [[_text_of(v) for v in column] for column in columns]
+        is_object = pa.array([r is not None for r in records], pa.bool_())
+        struct = pa.StructArray.from_arrays(
+            [*map(_strings, texts), *(pa.array(f, pa.bool_()) for f in flags), is_object],
+            names=[*names, *(f"{names[k]}_is_number" for k in numeric), "is_object"])
+        ends, at = [0], 0
+        for recs in found:
+            at += len(recs or ())
+            ends.append(at)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(file_names, pa.string()), pa.array(shapes, pa.string()), pa.array(sizes, pa.int64()), pa.array(both, pa.bool_()), pa.array(valid, pa.bool_()),
+             pa.array(keys, pa.list_(pa.string())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), struct)],
+            names=["file_name", "shape", "records", "both_keys", "valid_json", "keys", "recs"])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
+        for batch in batches:
+            for name, body in zip(batch.column(0), batch.column(1)):
+                body = body.as_py()
+                shape, recs, both, valid = _chosen(body)
+                present = set().union(*(r.keys() for r in recs or () if isinstance(r, dict)))
+                rows.append((name.as_py(), shape, None if recs is None else len(recs), both, valid, sorted(present.intersection(ASSESSMENT_FIELDS)), recs))
+                chars += len(body or "")
+                if chars > BATCH_CHARS:
+                    yield batch_of(rows)
+                    rows, chars = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    schema = f"file_name string, shape string, records bigint, both_keys boolean, valid_json boolean, keys array<string>, recs array<struct<{fields}>>"
+    return docs.select("file_name", "body").mapInArrow(decode, schema)
 
 
 def document_shapes(docs: DataFrame) -> DataFrame:
     """Census of documents: envelope shape, record count and both-keys flag."""
-    return documents(docs).select("file_name", "shape", "records", "both_keys")
+    return documents(docs, paths=()).select("file_name", "shape", "records", "both_keys")
+
+
+def _whole_int(record: Column, name: str) -> Column:
+    """A JSON number truncated toward zero, or a string holding an integer, as ``int``; else null."""
+    text = record[name]
+    number = text.try_cast("double").try_cast("int")
+    return F.when(record[f"{name}_is_number"], number).when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
 def document_checks(docs: DataFrame) -> DataFrame:
@@ -97,87 +164,54 @@ def document_checks(docs: DataFrame) -> DataFrame:
     Reasons, first that applies: ``invalid_json`` (not valid JSON, not an array or
     object, or a record that is not an object), ``no_records``, ``missing_column``
     (a required key present in no record), ``null_key`` (a record without an
-    ``assessment_id``), ``bad_integer`` (``score`` or ``max_score`` not a JSON number
-    that fits an int), ``bad_date``, ``bad_timestamp``.
+    ``assessment_id``), ``bad_integer`` (``score`` or ``max_score`` neither a JSON number
+    nor a string holding an integer, or out of range), ``bad_date``, ``bad_timestamp``
+    (a ``created_at`` that is neither null nor a date-time).
     """
     d = documents(docs)
-    recs = F.col("recs")
 
     def any_rec(pred) -> Column:
-        return F.coalesce(F.exists(recs, pred), F.lit(False))
+        return F.coalesce(F.exists("recs", pred), F.lit(False))
 
-    non_object = any_rec(lambda m: m.isNull())
-    missing = F.filter(
-        F.array(*[F.lit(k) for k in sorted(ASSESSMENT_FIELDS)]),
-        lambda k: ~F.coalesce(F.exists(recs, lambda m: F.map_contains_key(m, k)), F.lit(False)),
-    )
-    null_key = any_rec(lambda m: _text(m["assessment_id"]).isNull())
-    bad_int = any_rec(lambda m: _whole_int(m["score"]).isNull() | _whole_int(m["max_score"]).isNull())
-    bad_date = any_rec(lambda m: iso_date(_text(m["assessment_date"])).isNull())
-    bad_ts = any_rec(lambda m: date_time(_text(m["created_at"]), allow_offset=True).isNull())
+    def bad_time(r: Column) -> Column:
+        return r["created_at"].isNotNull() & date_time(r["created_at"], allow_offset=True).isNull()
+
+    missing = F.array_except(F.array(*[F.lit(k) for k in sorted(ASSESSMENT_FIELDS)]), F.col("keys"))
     reason = (
-        F.when((F.col("shape") == "invalid") | non_object, "invalid_json")
+        F.when((F.col("shape") == "invalid") | any_rec(lambda r: ~r["is_object"]), "invalid_json")
         .when(F.coalesce(F.col("records"), F.lit(0)) == 0, "no_records")
         .when(F.size(missing) > 0, "missing_column")
-        .when(null_key, "null_key")
-        .when(bad_int, "bad_integer")
-        .when(bad_date, "bad_date")
-        .when(bad_ts, "bad_timestamp")
-    )
-    return d.select(
-        "file_name", "shape", "records", "both_keys", "valid_json", "recs",
-        F.when(F.col("valid_json"), missing).otherwise(F.array(*[F.lit(k) for k in sorted(ASSESSMENT_FIELDS)])).alias("missing"),
-        reason.alias("reason"),
+        .when(any_rec(lambda r: r["assessment_id"].isNull()), "null_key")
+        .when(any_rec(lambda r: _whole_int(r, "score").isNull() | _whole_int(r, "max_score").isNull()), "bad_integer")
+        .when(any_rec(lambda r: iso_date(r["assessment_date"]).isNull()), "bad_date")
+        .when(any_rec(bad_time), "bad_timestamp")
     )
+    return d.select("file_name", "shape", "records", "both_keys", "valid_json", "recs", missing.alias("missing"), reason.alias("reason"))
 
 
 def document_outcomes(docs: DataFrame) -> DataFrame:
-    """:func:`document_checks` without the records: one small row per document.
-
-    The per-file aggregate is a barrier for the optimizer: a filter on ``reason``
-    or ``missing`` stays above it instead of being pushed into the scan, where
-    inlining would parse each document once per reference. Only the narrow
-    per-document columns are shuffled.
-    """
-    cols = ("shape", "records", "both_keys", "valid_json", "missing", "reason")
-    return document_checks(docs).groupBy("file_name").agg(*[F.first(c).alias(c) for c in cols])
+    """:func:`document_checks` without the records: one small row per document."""
+    return document_checks(docs).drop("recs")
 
 
 def loadable_records(docs: DataFrame) -> DataFrame:
-    """Records of the documents that pass every load rule (see :func:`document_checks`).
-
-    Failing documents contribute an empty array rather than being filtered, so no
-    filter on a parse result is pushed below the parse.
-    """
-    checked = document_checks(docs)
-    kept = checked.select("file_name", "shape", F.when(F.col("reason").isNull(), F.col("recs")).alias("recs"))
-    return explode_records(kept)
+    """Records of the documents that pass every load rule (see :func:`document_checks`)."""
+    return explode_records(document_checks(docs).where(F.col("reason").isNull()))
 
 
-def explode_records(checked: DataFrame, *carry: str) -> DataFrame:
+def explode_records(checked: DataFrame) -> DataFrame:
     """One row per record of each document, ``record_no`` being its 1-based position.
 
-    ``checked`` is the output of :func:`documents` or :func:`document_checks`;
-    ``carry`` names extra document columns to keep. Elements that are not objects
-    are dropped.
-
-    The outer form of ``posexplode`` is used on purpose: for the inner form the
-    optimizer infers a ``size(recs) > 0`` filter and pushes it into the scan, where
-    it would re-parse every document; rows without a record are dropped after the
-    generator instead.
+    ``checked`` is the output of :func:`documents` or :func:`document_checks`. Elements
+    that are not objects are dropped.
     """
-    rows = checked.select(
-        "file_name", *carry, "shape", F.posexplode_outer(F.col("recs")).alias("_pos", "_m")
-    ).where(F.col("_m").isNotNull())
-    return rows.select(
-        "file_name", *carry, "shape", (F.col("_pos") + 1).cast("int").alias("record_no"), "_m"
-    )
+    rows = checked.select("file_name", "shape", F.posexplode("recs").alias("_pos", "_r"))
+    return rows.where("_r.is_object").select("file_name", "shape", (F.col("_pos") + 1).cast("int").alias("record_no"), "_r")
 
 
 def record_text(records: DataFrame) -> DataFrame:
-    """Records with the seven assessment fields as text (``_m`` is kept)."""
-    m = F.col("_m")
-    return records.withColumns({k: _text(m[k]) for k in ASSESSMENT_FIELDS})
+    """Records with the seven assessment fields as text."""
+    return records.withColumns({k: F.col("_r")[k] for k in ASSESSMENT_FIELDS})
 
 
 def parse_assessment_json(docs: DataFrame) -> DataFrame:
@@ -186,48 +220,41 @@ def parse_assessment_json(docs: DataFrame) -> DataFrame:
     return recs.select("file_name", "record_no", "shape", *ASSESSMENT_FIELDS)
 
 
-def flatten_assessment_json(docs: DataFrame) -> DataFrame:
-    """Records with the nested ``meta`` fields and ``comment`` as top-level columns.
+def flatten_assessment_json(
+    docs: DataFrame,
+    paths: Sequence[str] = ("assessment_id", "meta.term", "meta.kind", "meta.grader.staff_id", "comment"),
+) -> DataFrame:
+    """Records with the values at ``paths``, nested ones included, as top-level columns.
 
     Nested paths become column names joined with ``_``; a missing or null object
     on the way gives null.
     """
-    recs = explode_records(documents(docs))
-    m = F.col("_m")
-    return recs.select(
-        "file_name",
-        "record_no",
-        _text(m["assessment_id"]).alias("assessment_id"),
-        F.try_variant_get(m["meta"], "$.term", "string").alias("meta_term"),
-        F.try_variant_get(m["meta"], "$.kind", "string").alias("meta_kind"),
-        F.try_variant_get(m["meta"], "$.grader.staff_id", "string").alias("meta_grader_staff_id"),
-        _text(m["comment"]).alias("comment"),
-    )
+    recs = explode_records(documents(docs, paths))
+    return recs.select("file_name", "record_no", *[F.col("_r")[path.replace(".", "_")].alias(path.replace(".", "_")) for path in paths])
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Records (from :func:`explode_records`) cast to the raw assessment types.
 
     Ids and text stay text (a JSON number becomes its digits); ``score`` and
-    ``max_score`` are JSON numbers truncated toward zero, anything else null;
-    ``assessment_date`` must be a real ``YYYY-MM-DD`` day; ``created_at`` accepts a
-    space or ``T`` and drops a trailing ``Z`` or offset without converting.
-    ``cast_failed`` marks a record where a non-null input gave a null output.
+    ``max_score`` are JSON numbers truncated toward zero or strings holding an integer,
+    anything else null; ``assessment_date`` must be a real ``YYYY-MM-DD`` day;
+    ``created_at`` accepts a space or ``T`` and drops a trailing ``Z`` or offset without
+    converting. ``cast_failed`` marks a record where a non-null input gave a null output.
     """
-    m = F.col("_m")
-    text = {k: _text(m[k]) for k in ASSESSMENT_FIELDS}
+    r = F.col("_r")
     typed = {
-        "assessment_id": text["assessment_id"],
-        "student_id": text["student_id"],
-        "subject": text["subject"],
-        "score": _whole_int(m["score"]),
-        "max_score": _whole_int(m["max_score"]),
-        "assessment_date": iso_date(text["assessment_date"]),
-        "created_at": date_time(text["created_at"], allow_offset=True),
+        "assessment_id": r["assessment_id"],
+        "student_id": r["student_id"],
+        "subject": r["subject"],
+        "score": _whole_int(r, "score"),
+        "max_score": _whole_int(r, "max_score"),
+        "assessment_date": iso_date(r["assessment_date"]),
+        "created_at": date_time(r["created_at"], allow_offset=True),
     }
     failed = F.lit(False)
     for k in ASSESSMENT_FIELDS:
-        failed = failed | (text[k].isNotNull() & typed[k].isNull())
+        failed = failed | (r[k].isNotNull() & typed[k].isNull())
     return records.withColumns(typed).withColumn("cast_failed", failed)
 
 

@@ -77,6 +77,10 @@ def q2(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
+class Written(str):
+    """A JSON number as its document has it."""
+
+
 def json_text(v):
     if v is None:
         return None
@@ -84,15 +88,13 @@ def json_text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
-        return repr(v)
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
 def doc_records(body):
     """(shape, records or None, both_keys); records None when no array is chosen."""
     try:
-        v = json.loads(body)
+        v = json.loads(body, parse_float=Written, parse_int=Written)
     except (ValueError, TypeError):
         return "invalid", None, False
     if isinstance(v, list):
@@ -109,14 +111,14 @@ def doc_records(body):
     return "invalid", None, False
 
 
-def _is_number(v):
-    return isinstance(v, (int, float)) and not isinstance(v, bool)
-
-
 def _trunc(v):
-    if not _is_number(v):
+    """A number without its fraction, or a text that is an integer."""
+    if isinstance(v, Written):
+        t = math.trunc(Decimal(v))
+    elif isinstance(v, str) and re.fullmatch(r"[+-]?\d+", v, re.ASCII):
+        t = int(v)
+    else:
         return None
-    t = int(v) if isinstance(v, int) else int(math.trunc(v))
     return t if -(2**31) <= t < 2**31 else None
 
 
@@ -225,7 +227,7 @@ class Simulation:
                     reason = "bad_integer"
                 elif any(parse_date(json_text(r.get("assessment_date"))) is None for r in recs):
                     reason = "bad_date"
-                elif any(parse_ts(json_text(r.get("created_at")), True) is None for r in recs):
+                elif any(r.get("created_at") is not None and parse_ts(json_text(r["created_at"]), True) is None for r in recs):
                     reason = "bad_timestamp"
             added = 0
             if reason is None:
@@ -235,9 +237,9 @@ class Simulation:
                         assessment_id=json_text(r["assessment_id"]), student_id=json_text(r.get("student_id")),
                         subject=json_text(r.get("subject")), score=_trunc(r["score"]), max_score=_trunc(r["max_score"]),
                         assessment_date=parse_date(json_text(r["assessment_date"])),
-                        created_at=parse_ts(json_text(r["created_at"]), True),
+                        created_at=parse_ts(json_text(r.get("created_at")), True),
                     )
-                    k = (row["created_at"], i)
+                    k = (row["created_at"] is None, row["created_at"] or dt.datetime.min, i)
                     if row["assessment_id"] not in best or k < best[row["assessment_id"]][0]:
                         best[row["assessment_id"]] = (k, row)
                 for aid, (_, row) in best.items():

@@ -6,16 +6,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+from data_folders import data_dir
 
 
 @pytest.fixture(scope="session")

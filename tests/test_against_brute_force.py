@@ -29,7 +29,7 @@ def _rows(df, cols):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark):
-    from conftest import data_dir
+    from data_folders import data_dir
 
     folder = data_dir(request.param)
     return Models(read_landing(spark, folder)), Simulation(folder)
@@ -62,9 +62,9 @@ def test_assessment_table(case):
 def test_load_counts(case):
     models, sim = case
     cols = ["file_name", "dataset", "received_at", "status", "reason", "rows_read", "rows_added", "table_total"]
-    got = models.loads["students"].files
+    got = models.load("students").files
     for name in ("attendance", "assessments"):
-        got = got.unionByName(models.loads[name].files)
+        got = got.unionByName(models.load(name).files)
     expected = sorted(tuple(o) for o in sim.outcomes)
     assert _rows(got, cols) == expected
 

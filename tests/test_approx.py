@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from data_folders import data_dir
 from schoolyard.plans import gold
 from schoolyard.plans.models import Models
 from schoolyard.sources.landing import read_landing

@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from schoolyard import queries, warehouse_queries
 from schoolyard.plans.checks import EmptyTableError
 from schoolyard.plans.warehouse import GateFailed

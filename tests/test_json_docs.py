@@ -37,22 +37,41 @@ def test_shapes(spark):
 
 
 def test_text_values_keep_numbers_as_written(spark):
-    docs = _docs(spark, [("d", '[{"assessment_id": 9000001234, "score": 25.5, "max_score": 100, "subject": null}, 7]')])
-    rows = J.parse_assessment_json(docs).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r["record_no"], r["assessment_id"], r["score"], r["max_score"], r["subject"]) == (1, "9000001234", "25.5", "100", None)
+    long_id = "9" * 41
+    docs = _docs(spark, [("d", f'[7, {{"assessment_id": {long_id}, "score": 25.50, "max_score": 1e2, "subject": null, "student_id": true}},'
+                               ' {"score": 85.0, "subject": {"a": [1.0, "x"]}, "assessment_id": "\\ud800!"}]')])
+    rows = sorted(J.parse_assessment_json(docs).collect(), key=lambda r: r["record_no"])
+    assert [(r["record_no"], r["assessment_id"], r["score"], r["max_score"], r["subject"], r["student_id"]) for r in rows] == [
+        (2, long_id, "25.50", "1e2", None, "true"), (3, "?!", "85.0", None, '{"a":[1.0,"x"]}', None)]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    docs = _docs(spark, [("d", f'{{"data": 1, "data": [{REC[:-1]}, "score": 12}}]}}')])
+    assert [(r["shape"], r["score"]) for r in J.parse_assessment_json(docs).collect()] == [("data", "12")]
+    assert J.document_outcomes(docs).first()["reason"] is None
+
+
+def test_a_long_document_is_read_whole(spark):
+    comment = "long " * 40_000
+    records = ",".join(f'{{"assessment_id": "A-{i}", "comment": "{comment}"}}' for i in range(150))
+    docs = _docs(spark, [("small", REC), ("long", f"[{records}]"), ("after", REC)]).coalesce(1)
+    assert J.parse_assessment_json(docs).where("file_name = 'long'").count() == 150
+    assert J.document_shapes(docs).count() == 3
 
 
 def test_coerce_truncates_and_flags(spark):
     docs = _docs(spark, [("d", '[{"assessment_id": 7, "score": 85.9, "max_score": -1.5, "assessment_date": "2025-13-01",'
-                               ' "created_at": "2025-01-10T01:00:00+01:00"}, {"assessment_id": "x", "score": "N/A"}]')])
+                               ' "created_at": "2025-01-10T01:00:00+01:00"}, {"assessment_id": "x", "score": "N/A"},'
+                               ' {"assessment_id": "y", "score": "85", "max_score": "-7"}, {"score": "85.9"}, {"score": 1e2, "max_score": 1e12}]')])
     rows = sorted(J.coerce_assessment_types(docs).collect(), key=lambda r: r["record_no"])
-    a, b = rows
+    a, b, c, d, e = rows
     assert (a["assessment_id"], a["score"], a["max_score"], a["assessment_date"]) == ("7", 85, -1, None)
     assert a["created_at"] == dt.datetime(2025, 1, 10, 1, 0, 0)
     assert a["cast_failed"] is True
     assert b["score"] is None and b["cast_failed"] is True
+    assert (c["score"], c["max_score"], c["cast_failed"]) == (85, -7, False)
+    assert (d["score"], d["cast_failed"]) == (None, True)
+    assert (e["score"], e["max_score"], e["cast_failed"]) == (100, None, True)
 
 
 def test_flatten_nested(spark):
@@ -77,12 +96,15 @@ def test_load_rules(spark):
         ("baddate", f"[{REC.replace('2025-11-20', '2025-11-31')}]"),
         ("badts", f"[{REC.replace('2025-11-21T13:45:10', '21/11/2025 13:45')}]"),
         ("partial_missing", f"[{REC}, {no_score}]"),
+        ("text_score", f"[{REC.replace('41', '\"41\"')}]"),
+        ("null_time", f"[{REC.replace('\"2025-11-21T13:45:10\"', 'null')}]"),
+        ("not_a_number", f"[{REC.replace('41', 'NaN')}]"),
     ])
     got = {r["file_name"]: r["reason"] for r in J.document_outcomes(docs).collect()}
     assert got == {
         "ok": None, "invalid": "invalid_json", "scalar_rec": "invalid_json", "none": "no_records",
         "missing": "missing_column", "nullkey": "null_key", "badint": "bad_integer", "baddate": "bad_date",
-        "badts": "bad_timestamp", "partial_missing": "bad_integer",
+        "badts": "bad_timestamp", "partial_missing": "bad_integer", "text_score": None, "null_time": None, "not_a_number": "invalid_json",
     }
     loadable = {r["file_name"] for r in J.loadable_records(docs).collect()}
-    assert loadable == {"ok"}
+    assert loadable == {"ok", "text_score", "null_time"}

@@ -155,7 +155,7 @@ def test_random_landing_matches_replay(spark, seed):
              "_ingested_at", "_source_file"]
     assert _rows(m.assessments, xcols) == _expected(sim.assessments.values(), xcols)
     fcols = ["file_name", "dataset", "received_at", "status", "reason", "rows_read", "rows_added", "table_total"]
-    got = m.loads["students"].files.unionByName(m.loads["attendance"].files).unionByName(m.loads["assessments"].files)
+    got = m.load("students").files.unionByName(m.load("attendance").files).unionByName(m.load("assessments").files)
     assert _rows(got, fcols) == sorted((tuple(o) for o in sim.outcomes), key=repr)
     assert _rows(m.class_days, list(CLASS_DAY_COLUMNS)) == _expected(sim.class_days().values(), CLASS_DAY_COLUMNS)
     assert _rows(m.student_summary, list(STUDENT_SUMMARY_COLUMNS)) == _expected(

@@ -149,4 +149,4 @@ def test_adhoc_sql_binds_values(spark):
                                   {"c": "CLASS-01' OR '1'='1"})
     assert none == 0
     wh.register("staged_days", Models(fixture_landing(spark)).class_days)
-    assert wh.query("SELECT count(*) AS n FROM staged_days").first()["n"] == 2
+    assert wh.query("SELECT count(*) AS n FROM staged_days").first()["n"] == 3
