@@ -21,7 +21,7 @@ Loading on top of an existing table gives the same result as replaying all files
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -39,7 +39,7 @@ from schoolyard.functions.columns import (
 )
 from schoolyard.operators.keyed import pick_per_key
 from schoolyard.operators.ordering import running_total
-from schoolyard.schemas import ATTENDANCE_COLUMNS, BRONZE_DDL, ROSTER_COLUMNS, ddl_columns
+from schoolyard.schemas import ASSESSMENT_FIELDS, ATTENDANCE_COLUMNS, BRONZE_DDL, FEED_KEYS, ROSTER_COLUMNS, ddl_columns
 from schoolyard.sources.json_docs import document_outcomes, loadable_records, typed_records
 from schoolyard.sources.landing import Landing
 
@@ -171,23 +171,44 @@ def assessment_file_outcomes(landing: Landing) -> DataFrame:
     )
 
 
+OUTCOMES = {"students": student_file_outcomes, "attendance": attendance_file_outcomes, "assessments": assessment_file_outcomes}
+#: The column that numbers a file's rows.
+LINE_NUMBERS = {"students": "line_no", "attendance": "line_no", "assessments": "record_no"}
+
+
 def failed_files(landing: Landing) -> DataFrame:
     """Every landed file whose load fails, with the first failing rule."""
-    outcomes = [
-        student_file_outcomes(landing),
-        attendance_file_outcomes(landing),
-        assessment_file_outcomes(landing),
-    ]
-    allf = outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
+    allf = reduce(DataFrame.unionByName, [outcomes(landing) for outcomes in OUTCOMES.values()])
     return allf.where(F.col("reason").isNotNull()).select("file_name", "dataset", "received_at", "reason")
 
 
 # --------------------------------------------------------------------------- loads
 
 
-def _loaded_rows(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
-    ok = outcomes.where(F.col("reason").isNull()).select("file_name", "received_at")
-    return lines.join(ok, "file_name")
+def loaded_rows(landing: Landing, dataset: str, loaded: DataFrame | None = None) -> DataFrame:
+    """The typed rows of a feed's files that load, with ``received_at``.
+
+    These are all candidates for the raw table. ``loaded`` (``file_name, received_at``)
+    names the CSV files known to pass; without it they are checked.
+    """
+    if dataset == "assessments":
+        # Records are checked and typed in the task that read their document; only the
+        # narrow typed records meet the per-file table in a join.
+        records = typed_records(loadable_records(landing.docs)).select("file_name", "record_no", *ASSESSMENT_FIELDS)
+        return records.join(landing.feed_files(dataset).select("file_name", "received_at"), "file_name")
+    lines = (roster_lines if dataset == "students" else attendance_lines)(landing)
+    if loaded is None:
+        loaded = OUTCOMES[dataset](landing).where(F.col("reason").isNull())
+    return lines.join(loaded.select("file_name", "received_at"), "file_name")
+
+
+def stored_rows(rows: DataFrame, dataset: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """The candidate that an empty raw table would hold of each key after loading all files."""
+    files = [F.col("received_at"), F.col("file_name")]
+    if dataset == "students":
+        return pick_per_key(rows, "student_id", [*files, F.col("updated_at"), F.col("line_no")], latest=True, extra=extra)
+    order = [*files, F.col("created_at").isNull(), F.col("created_at"), F.col(LINE_NUMBERS[dataset])]
+    return pick_per_key(rows, FEED_KEYS[dataset], order, latest=False, extra=extra)
 
 
 def _file_report(outcomes: DataFrame, added_by_file: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -226,15 +247,9 @@ def load_students(
     the table write and the per-file report share one computation.
     """
     outcomes = _stage(student_file_outcomes(landing), stage)
-    rows = _loaded_rows(roster_lines(landing), outcomes)
+    rows = loaded_rows(landing, "students", outcomes.where(F.col("reason").isNull()))
     first_file = F.min(F.struct(F.col("received_at"), F.col("file_name"))).getField("file_name")
-    kept = pick_per_key(
-        rows,
-        "student_id",
-        [F.col("received_at"), F.col("file_name"), F.col("updated_at"), F.col("line_no")],
-        latest=True,
-        extra=[first_file.alias("_first_file")],
-    )
+    kept = stored_rows(rows, "students", [first_file.alias("_first_file")])
     kept = _stage(stamp_lineage(kept, source_name), stage)
     cols = bronze_columns("students")
     if existing is None:
@@ -251,16 +266,13 @@ def load_students(
 
 def _append_facts(
     dataset: str,
-    key: str,
-    outcomes: DataFrame,
-    rows: DataFrame,
-    order: list[Column],
+    landing: Landing,
     existing: DataFrame | None,
     source_name: str | None,
     stage: bool,
 ) -> FeedLoad:
-    first = pick_per_key(rows, key, [F.col("received_at"), F.col("file_name"), *order], latest=False)
-    first = stamp_lineage(first, source_name)
+    outcomes, key = _stage(OUTCOMES[dataset](landing), stage), FEED_KEYS[dataset]
+    first = stamp_lineage(stored_rows(loaded_rows(landing, dataset, outcomes.where(F.col("reason").isNull())), dataset), source_name)
     cols = bronze_columns(dataset)
     if existing is None:
         new = _stage(first, stage)
@@ -279,10 +291,7 @@ def load_attendance(
     stage: bool = False,
 ) -> FeedLoad:
     """Append every attendance id not stored yet; the first loaded copy wins."""
-    outcomes = _stage(attendance_file_outcomes(landing), stage)
-    rows = _loaded_rows(attendance_lines(landing), outcomes)
-    order = [F.col("created_at").isNull(), F.col("created_at"), F.col("line_no")]
-    return _append_facts("attendance", "attendance_id", outcomes, rows, order, existing, source_name, stage)
+    return _append_facts("attendance", landing, existing, source_name, stage)
 
 
 def load_assessments(
@@ -292,17 +301,7 @@ def load_assessments(
     stage: bool = False,
 ) -> FeedLoad:
     """Append every assessment id not stored yet; the first loaded copy wins."""
-    outcomes = _stage(assessment_file_outcomes(landing), stage)
-    # Records are checked and typed in the task that read their document; only the
-    # narrow typed records meet the per-file table in a join.
-    records = typed_records(loadable_records(landing.docs))
-    files = landing.feed_files("assessments").select("file_name", "received_at")
-    rows = records.select(
-        "file_name", "record_no",
-        "assessment_id", "student_id", "subject", "score", "max_score", "assessment_date", "created_at",
-    ).join(files, "file_name")
-    order = [F.col("created_at").isNull(), F.col("created_at"), F.col("record_no")]
-    return _append_facts("assessments", "assessment_id", outcomes, rows, order, existing, source_name, stage)
+    return _append_facts("assessments", landing, existing, source_name, stage)
 
 
 LOADERS = {"students": load_students, "attendance": load_attendance, "assessments": load_assessments}

@@ -61,13 +61,13 @@ class Models:
 
     # Gold, from the accepted rows: the class is looked up after they are reduced to student-days
     @cached_property
-    def _accepted(self) -> tuple[DataFrame, DataFrame]:
+    def accepted(self) -> tuple[DataFrame, DataFrame]:
         return silver.accepted_attendance(self.attendance), silver.accepted_assessments(self.assessments)
 
     @cached_property
     def class_days(self) -> DataFrame:
-        return gold.class_daily_performance(self.dim_students, *self._accepted)
+        return gold.class_daily_performance(self.dim_students, *self.accepted)
 
     @cached_property
     def student_summary(self) -> DataFrame:
-        return gold.student_performance_summary(self.dim_students, *self._accepted)
+        return gold.student_performance_summary(self.dim_students, *self.accepted)

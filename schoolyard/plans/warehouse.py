@@ -24,6 +24,7 @@ Jobs:
 * :func:`rebuild_models` - Silver, its error rules as a gate, Gold, Gold rules,
   non-empty check;
 * :func:`warehouse_run` - the whole daily run;
+* :func:`withdraw_files` - undo the load of some files in all layers;
 * :func:`refresh_class_days` - update only the class-days a later batch affects.
 """
 
@@ -37,11 +38,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.plans import bronze, checks, gold, silver
+from schoolyard.plans import bronze, checks, gold, history, silver
 from schoolyard.schemas import CLASS_DAY_COLUMNS, FEEDS, LAYERS, ddl_columns, ddl_parts
 
 log = logging.getLogger(__name__)
 
+#: Odd statuses named in the log, the most frequent first.
+STATUSES_SHOWN = 10
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
@@ -152,19 +156,17 @@ class Warehouse:
     def models(self, landing=None) -> "StoredModels":
         return StoredModels(self, landing)
 
-    # Ad-hoc SQL over the layers. Values are bound as named parameters
-    # (``:name`` markers), never pasted into the text.
+    # Ad-hoc SQL over the layers. The session's catalog finds the tables, so the text runs as
+    # written. Values are bound as named parameters (``:name`` markers), never pasted into it.
 
     def register(self, name: str, df: DataFrame) -> None:
         """Make a batch visible to SQL as a session view named ``name``."""
         df.createOrReplaceTempView(name)
 
     def query(self, statement: str, args: dict | None = None) -> DataFrame:
-        """Run a query over the catalog tables; ``{bronze}``, ``{silver}`` and ``{gold}``
-        in the text stand for this warehouse's database names."""
-        for layer in ("bronze", "silver", "gold"):
-            statement = statement.replace(f"{{{layer}}}", self.db(layer))
-        return self.spark.sql(statement, args=args or {})
+        """Run a query over the catalog tables, which go by names such as ``silver.dim_students``
+        (with this warehouse's prefix, if it has one, before the layer)."""
+        return self.spark.sql(statement, args=args) if args else self.spark.sql(statement)
 
     def run_custom_query(self, statement: str, args: dict | None = None) -> tuple[DataFrame, int]:
         """A query's rows (lazy) and their count."""
@@ -210,21 +212,30 @@ class IngestResult:
     written: DataFrame
 
 
-def ingest(wh: Warehouse, landing, dataset: str) -> IngestResult:
+def record_failures(wh: Warehouse, outcomes: DataFrame) -> int:
+    """Append failed files not recorded yet to ``bronze.load_failures``."""
+    failed = outcomes.where(F.col("status") == "failed").select("file_name", "dataset", "received_at", "reason")
+    new = failed.join(wh.table("bronze", "load_failures").select("file_name"), "file_name", "left_anti")
+    return wh.append("bronze", "load_failures", new)
+
+
+def ingest(wh: Warehouse, landing, dataset: str, source_name: str | None = None) -> IngestResult:
     """Load one feed's landed files onto its Bronze table.
 
-    Students are upserted (a new table version), facts appended. The load is
-    staged (checkpointed) first, so the table write and the per-file report read
-    the same durable result, computed once.
+    Students are upserted (a new table version), facts appended; failed files are listed
+    in ``bronze.load_failures``. The load is staged (checkpointed) first, so the table write
+    and the per-file report read the same durable result, computed once. ``source_name``
+    is stored as ``_source_file`` in place of each file's base name.
     """
     existing = wh.table("bronze", dataset)
-    load = bronze.LOADERS[dataset](landing, existing, stage=True)
+    load = bronze.LOADERS[dataset](landing, existing, source_name, stage=True)
     files = load.files.checkpoint(eager=True)
     if dataset == "students":
         wh.replace("bronze", "students", load.table)
         added = int(files.agg(F.coalesce(F.sum("rows_added"), F.lit(0))).first()[0])
     else:
         added = wh.append("bronze", dataset, load.added)
+    record_failures(wh, files)
     return IngestResult(dataset, files, added, load.added)
 
 
@@ -235,16 +246,16 @@ def _warn_bronze(landing, dataset: str) -> None:
         if n:
             log.warning("students: %d student ids do not match the expected pattern", n)
     elif dataset == "attendance":
-        vals = [r["status"] for r in checks.check_status_values(landing.attendance).select("status").distinct().collect()]
-        if vals:
-            log.warning("attendance: statuses other than PRESENT/ABSENT: %s", vals)
+        odd = checks.check_status_values(landing.attendance).groupBy("status").agg(F.sum("occurrences").alias("n"))
+        for r in odd.orderBy(F.desc("n"), "status").limit(STATUSES_SHOWN).collect():
+            log.warning("attendance: %d marks have the status %r", r["n"], r["status"])
     else:
         r = checks.check_score_ranges(landing.docs).agg(F.sum("above_max"), F.sum("negative")).first()
         if (r[0] or 0) or (r[1] or 0):
             log.warning("assessments: %s scores above max_score, %s negative scores", r[0], r[1])
 
 
-def daily_ingest(wh: Warehouse, landing, warn: bool = True) -> DataFrame:
+def daily_ingest(wh: Warehouse, landing, warn: bool = True, source_name: str | None = None) -> DataFrame:
     """Create Bronze if needed and load the three feeds in turn.
 
     A feed without files is skipped with a warning; a failed file does not stop the
@@ -261,7 +272,7 @@ def daily_ingest(wh: Warehouse, landing, warn: bool = True) -> DataFrame:
             continue
         if warn:
             _warn_bronze(landing, dataset)
-        res = ingest(wh, landing, dataset)
+        res = ingest(wh, landing, dataset, source_name)
         measure = "rows_read" if dataset == "students" else "rows_added"
         r = res.files.agg(
             F.count_if(F.col("status") == "loaded").alias("ok"),
@@ -342,11 +353,15 @@ class RunSummary:
         return (self.end_time - self.start_time).total_seconds()
 
 
-def warehouse_run(wh: Warehouse, landing) -> RunSummary:
-    """The whole daily run: layers, the three loads, Silver, gate, Gold, checks."""
+def warehouse_run(wh: Warehouse, landing, source_name: str | None = None) -> RunSummary:
+    """The whole daily run: layers, the three loads, Silver, gate, Gold, checks.
+
+    For a folder of CSV and JSON files, ``landing`` comes from
+    :func:`schoolyard.sources.raw_files.read_folder`.
+    """
     start = dt.datetime.now()
     wh.init_layers()
-    ingested = daily_ingest(wh, landing).collect()
+    ingested = daily_ingest(wh, landing, source_name=source_name).collect()
     rebuilt = rebuild_models(wh).collect()
     rows = [("ingestion", r["dataset"], r["rows"]) for r in ingested]
     rows += [(r["stage"], r["table_name"], r["row_count"]) for r in rebuilt]
@@ -356,6 +371,24 @@ def warehouse_run(wh: Warehouse, landing) -> RunSummary:
     return RunSummary(counts, start, end)
 
 
+# ----------------------------------------------------------------- withdrawal
+
+
+def withdraw_files(wh: Warehouse, landing, gone: DataFrame) -> None:
+    """Take loaded files out of the raw tables and bring Silver and Gold up to date.
+
+    ``landing`` still has all files; ``gone`` names those to withdraw. They also leave the
+    list of failed loads.
+    """
+    gone = gone.select("file_name").checkpoint()
+    failures = wh.table("bronze", "load_failures")
+    for dataset in FEEDS:
+        wh.replace("bronze", dataset, history.without_files(landing, dataset, wh.table("bronze", dataset), gone, failures))
+    wh.replace("bronze", "load_failures", failures.join(gone, "file_name", "left_anti"))
+    run_transformations(wh)
+    run_analytics(wh)
+
+
 # ----------------------------------------------------------------- incremental Gold
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.plans import bronze, checks, gold, reports, silver
+from schoolyard.plans import bronze, checks, gold, history, reports, silver
 from schoolyard.plans.models import Models
 from schoolyard.sources import json_docs
 from schoolyard.sources.landing import read_landing
@@ -229,6 +229,26 @@ def late_attendance(spark: SparkSession, landing_dir: str, late_days: int = 7) -
     )
 
 
+# ------------------------------------------------------------------ over time
+
+
+def class_stays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per student and stay in a class: attendance and scores during that stay."""
+    m = _models(spark, landing_dir)
+    return history.class_stays(bronze.loaded_rows(m.landing, "students"), *m.accepted)
+
+
+def student_attendance_streaks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per student the longest run of consecutive school days marked absent."""
+    m = _models(spark, landing_dir)
+    return history.absence_streaks(m.dim_students, m.attendance)
+
+
+def ignored_corrections(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Values of stored facts that a later file has differently, in vain."""
+    return history.ignored_corrections(read_landing(spark, landing_dir))
+
+
 # ------------------------------------------------------------------ checks
 
 

@@ -1,28 +1,20 @@
-"""Read roster and attendance CSV files, binding columns by each file's header.
+"""Read roster and attendance CSV files into typed rows.
 
-Spark's CSV reader binds a schema by position, so files whose headers list the
-same columns in another order would be silently mixed. Here every file is read
-with a wide all-text schema (``_c0 .. _cN``, no header handling), and the first
-record of each file - its header - names the positions: a required column is
-taken from the position its name holds in that file's header. Extra columns are
-dropped and a file whose header lacks a required column yields no rows.
-
-``multiLine`` is on so quoted fields may hold line breaks; each file is then read
-whole by one task, in order, and ``monotonically_increasing_id`` numbers its
-records consecutively, which gives both the header (the file's first record) and
-1-based line numbers. Text is kept exactly; empty fields are null.
+A required column is taken from the place that its name has in a file's own header. Extra
+columns are dropped, and a file whose header lacks a required column yields no rows. See
+:mod:`schoolyard.sources.raw_files` for how files are read.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from schoolyard.functions.columns import date_time, iso_date, trimmed_int
 from schoolyard.schemas import ATTENDANCE_COLUMNS, ROSTER_COLUMNS
+from schoolyard.sources.raw_files import BATCH_LINES, bound_lines, csv_records, read_raw
 
 
 def read_csv_by_header(
@@ -36,40 +28,30 @@ def read_csv_by_header(
     Output: ``file_name`` (path relative to ``root`` when given), ``line_no`` and
     one text column per required name. Files may have any number of columns.
     """
-    paths = list(paths) if not isinstance(paths, str) else paths
-    width = spark.read.text(paths).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .withColumn("_path", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    per_file = Window.partitionBy("_path")
-    first_id = F.min("_id").over(per_file)
-    rows = raw.select("_path", "_id", values.alias("_v"), first_id.alias("_first"))
-    header = F.transform(F.first(F.when(F.col("_id") == F.col("_first"), F.col("_v")), ignorenulls=True).over(per_file),
-                         lambda x: F.trim(x))
-    rows = rows.withColumn("_header", header).where(F.col("_id") != F.col("_first"))
-    has_all = F.lit(True)
-    for name in required:
-        has_all = has_all & F.coalesce(F.array_contains("_header", name), F.lit(False))
-    rows = rows.where(has_all)
-    if root:
-        prefix = re.sub(r"^file:(//)?", "", root).rstrip("/") + "/"
-        name_col = F.substring_index(F.col("_path"), prefix, -1)
-    else:
-        name_col = F.col("_path")
-    return rows.select(
-        name_col.alias("file_name"),
-        (F.col("_id") - F.col("_first")).cast("int").alias("line_no"),
-        *[F.element_at("_v", F.array_position("_header", name).cast("int")).alias(name) for name in required],
-    )
+    names = ["file_name", "line_no", *required]
+    kinds = [pa.string(), pa.int32(), *[pa.string()] * len(required)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(rows: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
+
+        rows: list[list] = []
+        for batch in batches:
+            for name, content in zip(batch.column(0), batch.column(1)):
+                records = csv_records(content.as_py())
+                header = [cell.strip(" ") for cell in next(records, [])]
+                if not set(required) <= set(header):
+                    continue
+                for line_no, fields in enumerate(bound_lines(records, header, required), 1):
+                    rows.append([name.as_py(), line_no, *fields])
+                    if len(rows) == BATCH_LINES:
+                        yield packed(rows)
+                        rows = []
+        if rows:
+            yield packed(rows)
+
+    schema = "file_name string, line_no int, " + ", ".join(f"{name} string" for name in required)
+    return read_raw(spark.read, paths, root).select("file_name", "content").mapInArrow(read, schema)
 
 
 def read_roster_csv(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:

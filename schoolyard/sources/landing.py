@@ -56,19 +56,17 @@ class Landing:
         return self.restrict(self.files.where(F.col("received_at") >= F.lit(cutoff)))
 
 
-def spread(df: DataFrame, key: str = "file_name", partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer input splits than the cluster has cores.
 
     A Parquet row group cannot be split, so a table stored as one small file is
     read by one task, and all parsing before the first shuffle would run on one
-    core. Such an input is hash-partitioned by ``key`` (deterministic, so a retried
-    task sees the same rows, and later per-file steps reuse the partitioning); a
-    large table, already read in many splits, is returned unchanged.
+    core. Such an input is hash-partitioned by ``keys`` (deterministic, so a retried
+    task sees the same rows); a large table, already read in many splits, is
+    returned unchanged.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target, *keys) if df.rdd.getNumPartitions() < target else df
 
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:
@@ -81,6 +79,6 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
     return Landing(
         files=table("landing_files"),
         roster=table("roster_rows"),
-        attendance=spread(table("attendance_rows")),
-        docs=spread(table("assessment_docs")),
+        attendance=spread(table("attendance_rows"), "file_name", "line_no"),
+        docs=spread(table("assessment_docs"), "file_name"),
     )

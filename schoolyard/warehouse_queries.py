@@ -21,6 +21,7 @@ from schoolyard.plans.models import Models
 from schoolyard.plans.warehouse import Warehouse
 from schoolyard.schemas import CLASS_DAY_COLUMNS, FEED_KEYS
 from schoolyard.sources.landing import Landing, read_landing
+from schoolyard.sources.raw_files import read_folder
 
 
 log = logging.getLogger(__name__)
@@ -82,6 +83,21 @@ def warehouse_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     return warehouse.warehouse_run(wh, _landing(spark, landing_dir)).counts
 
 
+def warehouse_from_files(
+    spark: SparkSession, folder: str, manifest: DataFrame | None = None, source_name: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV and JSON files, build Silver and Gold, and return the student summary.
+
+    ``manifest`` gives each file's feed and time of receipt (see
+    :func:`schoolyard.sources.raw_files.described`).
+    """
+    wh = new_warehouse(spark)
+    warehouse.daily_ingest(wh, read_folder(spark, folder, manifest), source_name=source_name)
+    warehouse.run_transformations(wh)
+    warehouse.run_analytics(wh)
+    return wh.models().student_summary
+
+
 def refresh_class_daily_incremental(
     spark: SparkSession, landing_dir: str, cutoff: str | dt.datetime = "2026-03-01 00:00:00"
 ) -> DataFrame:
@@ -100,6 +116,55 @@ def refresh_class_daily_incremental(
     return wh.table("gold", "class_daily_performance").select(*CLASS_DAY_COLUMNS)
 
 
+def withdraw_loads(spark: SparkSession, landing_dir: str, received_on: str | dt.date = "2025-10-03") -> DataFrame:
+    """Build the warehouse, take all files received on one day out of it again, and list the
+    class-days that this changes, with their figures before and after."""
+    landing, wh = _landing(spark, landing_dir), new_warehouse(spark)
+    wh.init_layers()
+    warehouse.daily_ingest(wh, landing, warn=False)
+    warehouse.run_transformations(wh)
+    warehouse.run_analytics(wh)
+    before = _pinned(wh.models().class_days)
+    warehouse.withdraw_files(wh, landing, landing.files.where(F.to_date("received_at") == F.lit(received_on).cast("date")))
+    return changed_class_days(before, wh.models().class_days)
+
+
+def changed_class_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Class-days that differ in any column between two states, or exist in only one."""
+    keys, shown = ["class_id", "date"], ["total_students", "present_count", "absent_count", "assessment_count", "avg_score"]
+    sides = [side.select(*keys, F.struct(*[c for c in CLASS_DAY_COLUMNS if c not in keys]).alias(name)) for side, name in ((old, "_old"), (new, "_new"))]
+    both = sides[0].join(sides[1], keys, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return both.select(*keys, *[F.col(f"_{age}.{c}").alias(f"{age}_{c}") for c in shown for age in ("old", "new")])
+
+
+#: Attendance per grade level over students of well-formed classes.
+ATTENDANCE_BY_GRADE = """
+SELECT d.grade_level, count(*) AS students, sum(s.present_days) AS present_days,
+       sum(s.total_attendance_days) AS total_attendance_days
+FROM silver.dim_students d JOIN gold.student_performance_summary s ON s.student_id = d.student_id
+WHERE d.class_id RLIKE '^CLASS-[0-9]{2}$'
+GROUP BY d.grade_level
+"""
+
+
+def run_custom_query(spark: SparkSession, landing_dir: str, sql: str = ATTENDANCE_BY_GRADE) -> DataFrame:
+    """Store all layers under their plain names, then run any one query text over them.
+
+    The databases ``bronze``, ``silver`` and ``gold`` of the session's catalog then hold the
+    tables of this landing zone. The number of rows is logged.
+    """
+    wh = Warehouse(spark, warehouse.fresh_root(spark))
+    wh.init_layers()
+    models = Models(_landing(spark, landing_dir))
+    for dataset in FEED_KEYS:
+        wh.replace("bronze", dataset, getattr(models, dataset))
+    warehouse.run_transformations(wh)
+    warehouse.run_analytics(wh)
+    rows, n = wh.run_custom_query(sql)
+    log.info("the query returned %d rows", n)
+    return rows
+
+
 # The literal class-day inserted by :func:`insert_values` unless another is given.
 EXAMPLE_CLASS_DAY = {
     "class_id": "CLASS-01", "date": dt.date(2025, 1, 10), "total_students": 30,

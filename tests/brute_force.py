@@ -123,9 +123,13 @@ def _trunc(v):
 
 
 class Simulation:
-    """Replays a landing folder file by file."""
+    """Replays a landing folder file by file, but for the files that ``skip`` names.
 
-    def __init__(self, folder: str):
+    ``classes`` has each student's stored class after every file that holds the student, and
+    ``copies`` what each loaded file would have stored of a fact.
+    """
+
+    def __init__(self, folder: str, skip=lambda file: False):
         def rd(name):
             return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
@@ -135,8 +139,10 @@ class Simulation:
         self.docs = dict(rd("assessment_docs")[["file_name", "body"]].itertuples(index=False))
         self.students, self.attendance, self.assessments = {}, {}, {}
         self.outcomes = []
+        self.classes, self.copies = defaultdict(list), defaultdict(list)
         for f in self.files.itertuples(index=False):
-            self._load(f)
+            if not skip(f):
+                self._load(f)
 
     def _header_missing(self, header, required):
         cols = [c.strip(" ") for c in header.split(",")] if _none(header) is not None else []
@@ -174,6 +180,7 @@ class Simulation:
                 for sid, (_, r) in best.items():
                     if sid not in self.students:
                         added += 1
+                    self.classes[sid].append((received.date(), r["class_id"] if r["class_id"] is not None else "UNKNOWN"))
                     self.students[sid] = {c: r[c] for c in ROSTER} | {"_ingested_at": received, "_source_file": base(name)}
             self.outcomes.append((name, ds, received, "loaded" if reason is None else "failed", reason,
                                   len(rows), added, len(self.students)))
@@ -203,6 +210,7 @@ class Simulation:
                     if r["attendance_id"] not in best or k < best[r["attendance_id"]][0]:
                         best[r["attendance_id"]] = (k, r)
                 for aid, (_, r) in best.items():
+                    self.copies["attendance", aid].append((name, r))
                     if aid not in self.attendance:
                         added += 1
                         self.attendance[aid] = {c: r[c] for c in ATTEND} | {
@@ -243,6 +251,7 @@ class Simulation:
                     if row["assessment_id"] not in best or k < best[row["assessment_id"]][0]:
                         best[row["assessment_id"]] = (k, row)
                 for aid, (_, row) in best.items():
+                    self.copies["assessments", aid].append((name, row))
                     if aid not in self.assessments:
                         added += 1
                         self.assessments[aid] = row | {"_ingested_at": received, "_source_file": base(name)}

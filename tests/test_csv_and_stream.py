@@ -18,6 +18,7 @@ from schoolyard.plans import warehouse as W
 from schoolyard.plans.models import Models
 from schoolyard.schemas import CLASS_DAY_COLUMNS
 from schoolyard.sources import csv_files
+from schoolyard.sources.raw_files import read_folder
 from schoolyard.streaming import ingest
 
 
@@ -66,6 +67,48 @@ def test_attendance_dates_are_strict(spark):
     ]
 
 
+ROSTER = "student_id,student_name,class_id,grade_level,enrollment_status,updated_at"
+LONG_NAME = 'Zoë, "Z"\n' + "x" * 200_000
+
+
+def _folder_of_files() -> str:
+    root = tempfile.mkdtemp(prefix="files ")
+    _write(root, "d 1/roster/a b.csv", f"{ROSTER},a,b,c\r\n" + 'S-1,"' + LONG_NAME.replace('"', '""') + '",CLASS-01,7,ACTIVE,,1,2,3\r\n\r\nS-2,,CLASS-01,7\r\n')
+    _write(root, "d 1/roster/short.csv", "student_id,student_name\nS-3,Nobody\n")
+    _write(root, "d 1/attendance/{x}.csv", "status,attendance_date,student_id,attendance_id,created_at\nPRESENT,2025-09-03,S-1,A-1,\nABSENT,2025-09-04,S-1,A-2,\n")
+    _write(root, "d 1/assessments/q.json", '[{"assessment_id": "Q", "student_id": "S-1", "subject": null, "score": "3", "max_score": 4.0,'
+           ' "assessment_date": "2025-09-03", "created_at": null}]')
+    _write(root, "d 1/assessments/broken.json", "[{")
+    _write(root, "d 1/readme.txt", "no feed")
+    return root
+
+
+def test_warehouse_from_a_folder_of_files(spark):
+    root = _folder_of_files()
+    wh = W.Warehouse(spark, W.fresh_root(spark), prefix=f"t{uuid.uuid4().hex[:8]}_")
+    summary = W.warehouse_run(wh, read_folder(spark, root), source_name="upload")
+    assert {(r["stage"], r["table_name"]): r["row_count"] for r in summary.counts.collect()}["ingestion", "students"] == 2
+    students = wh.table("bronze", "students").orderBy("student_id").collect()
+    assert [(r["student_name"], r["enrollment_status"], r["_source_file"]) for r in students] == [(LONG_NAME, "ACTIVE", "upload"), (None, None, "upload")]
+    failed = {(r["file_name"], r["reason"]) for r in wh.table("bronze", "load_failures").collect()}
+    assert failed == {("d 1/roster/short.csv", "missing_column"), ("d 1/assessments/broken.json", "invalid_json")}
+    row = wh.models().student_summary.where("student_id = 'S-1'").first()
+    assert (row["total_attendance_days"], row["present_days"], str(row["avg_score"])) == (2, 1, "75.00")
+
+
+def test_stream_of_files_equals_the_batch_run(spark):
+    root = _folder_of_files()
+    wh = W.Warehouse(spark, W.fresh_root(spark), prefix=f"t{uuid.uuid4().hex[:8]}_")
+    checkpoint = tempfile.mkdtemp(prefix="stream-")
+    for more in ("", "d 1/attendance/late.csv"):
+        if more:
+            _write(root, more, "status,attendance_date,student_id,attendance_id,created_at\nABSENT,2025-09-03,S-2,A-3,\nABSENT,2025-09-03,S-1,A-1,\n")
+        ingest.start_file_stream(wh, root, checkpoint, max_files_per_trigger=2, after_batch=ingest.refresh_models_after_batch).awaitTermination()
+    expected = Models(read_folder(spark, root)).class_days.collect()
+    assert sorted(map(tuple, wh.models().class_days.collect())) == sorted(map(tuple, expected))
+    assert wh.table("bronze", "load_failures").count() == 2
+
+
 def _arrivals(landing):
     files = landing.files.join(landing.docs, "file_name", "left").select(
         "file_name", "dataset", "received_at", "header", "body", F.lit(None).cast("int").alias("line_no"))

@@ -139,14 +139,14 @@ def test_incremental_refresh_equals_rebuild(spark):
     assert got == want
 
 
-def test_adhoc_sql_binds_values(spark):
+def test_adhoc_sql_runs_as_written(spark):
     wh = _wh(spark)
     wh.init_layers(("gold",))
     wh.replace("gold", "class_daily_performance", Models(fixture_landing(spark)).class_days)
-    df, n = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c AND class_id RLIKE '[0-9]{2}'", {"c": "CLASS-07"})
-    assert n == 1 and df.first()["present_count"] == 2
-    _, none = wh.run_custom_query("SELECT * FROM {gold}.class_daily_performance WHERE class_id = :c",
-                                  {"c": "CLASS-01' OR '1'='1"})
+    days = f"{wh.db('gold')}.class_daily_performance"
+    df, n = wh.run_custom_query(f"SELECT *, '{{gold}} %s' AS t -- {{a}} ; 'b\nFROM {days} WHERE class_id = :c AND class_id RLIKE '[0-9]{{2}}$'", {"c": "CLASS-07"})
+    assert n == 1 and df.first()["present_count"] == 2 and df.first()["t"] == "{gold} %s"
+    _, none = wh.run_custom_query(f"SELECT * FROM {days} WHERE class_id = :c", {"c": "CLASS-01' OR '1'='1"})
     assert none == 0
     wh.register("staged_days", Models(fixture_landing(spark)).class_days)
     assert wh.query("SELECT count(*) AS n FROM staged_days").first()["n"] == 3
