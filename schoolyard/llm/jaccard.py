@@ -202,12 +202,17 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return lists.mapInPandas(read, "a long, b long, star long").distinct()
 
 
-def distinct_sets(known: DataFrame) -> DataFrame:
-    """``set, n, sketch`` of every set with a shingle, once."""
-    return known.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+def sets_of(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """``set, n, sketch`` of every set with a candidate, once.
+
+    A Bloom filter drops most others where they are, so that few sketches are shuffled.
+    """
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("set")).distinct().checkpoint()
+    some = known.where("n > 0").where(may_contain(wanted, "set")(F.col("set")))
+    return some.groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
 
 
-def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sizes and sketches don't rule similarity out."""
 
     @F.pandas_udf("boolean")
@@ -216,7 +221,6 @@ def possible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFram
         most = n * (100 - percent) / (100 + percent)
         return pd.Series([_least_difference(x, y) <= limit for x, y, limit in zip(a, b, most)], dtype=bool)
 
-    sets = distinct_sets(known)
     left, right = (sets.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}")) for side in "ab")
     fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     joined = pairs.join(left, "a").join(right, "b").where(fits)
@@ -253,7 +257,7 @@ def _pairs_across(cell: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFra
     return pairs.assign(a=cell["a"].iloc[0], inside=pairs["inside"].astype(bool))[["a", "seeker", "partner", "apart", "inside"]]
 
 
-def _meetings(placed: DataFrame, known: DataFrame) -> DataFrame:
+def _meetings(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, block, chunk, set, inside, target, seeks, group``: which sets of a leader are compared where.
 
     The sets outside a leader's largest group are dealt into blocks, and all its sets into
@@ -265,7 +269,7 @@ def _meetings(placed: DataFrame, known: DataFrame) -> DataFrame:
     leaders = sizes.groupBy("a").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all")).where(F.col("all") > F.col("top.n"))
     # A leader is the smallest of its sets, and the others' sketches are at most twice as long.
     room = F.greatest(F.lit(1), F.least(F.lit(MEETING), F.floor(F.lit(MEETING_BYTES) / F.length("sketch"))))
-    split = leaders.join(distinct_sets(known).withColumnRenamed("set", "a"), "a").select(
+    split = leaders.join(sets.withColumnRenamed("set", "a"), "a").select(
         "a", F.col("top.group").alias("largest"), F.ceil(F.col("all") / room).alias("chunks"), F.ceil((F.col("all") - F.col("top.n")) / room).alias("blocks"))
     dealt = placed.join(split, "a").select(
         "*", (F.col("group") == F.col("largest")).alias("inside"),
@@ -282,7 +286,7 @@ def _meetings(placed: DataFrame, known: DataFrame) -> DataFrame:
     return dealt.select("a", "set", "group", "inside", F.explode(F.concat(as_target, as_seeker)).alias("cell")).select("a", "set", "group", "inside", "cell.*")
 
 
-def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def pairs_across_groups(stars: DataFrame, linked: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """``a, b``: sets under one leader that may be similar but were left in different groups."""
     everyone = stars.select("a", F.col("b").alias("set")).unionByName(stars.select("a", F.col("a").alias("set"))).distinct()
     group = F.coalesce("component", "set").alias("group")
@@ -303,7 +307,7 @@ def pairs_across_groups(stars: DataFrame, linked: DataFrame, known: DataFrame, p
             yield _pairs_across(pd.concat(waiting), percent, nearest)
 
     parts = int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _meetings(placed, known).join(distinct_sets(known), "set").repartition(parts, *place).sortWithinPartitions(*place)
+    rows = _meetings(placed, sets).join(sets, "set").repartition(parts, *place).sortWithinPartitions(*place)
     found = rows.select(*place, "set", "group", "inside", "target", "seeks", "n", "sketch").mapInPandas(compare, "a long, seeker long, partner long, apart long, inside boolean")
     if nearest:
         partner = F.struct("apart", "partner")
@@ -356,11 +360,12 @@ def _placed(docs: DataFrame, size: int, percent: int, key: str, text: str) -> Da
     often = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(FREQUENT)
     frequent = np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
     candidates = candidate_pairs(index_entries(docs, size, percent, frequent, key, text), percent).checkpoint()
-    pairs = possible_pairs(candidates.select("a", "b").distinct(), known, percent).checkpoint()
+    sets = sets_of(candidates, known)
+    pairs = possible_pairs(candidates.select("a", "b").distinct(), sets, percent).checkpoint()
     linked = components(similar_pairs(docs, pairs, known, size, percent, key, text))
     # Linking each set to its nearest first leaves few pairs between groups for the whole comparison.
     for nearest in (True, False):
-        across = pairs_across_groups(candidates.where("star = 1"), linked, known, percent, nearest).checkpoint()
+        across = pairs_across_groups(candidates.where("star = 1"), linked, sets, percent, nearest).checkpoint()
         more = similar_pairs(docs, across, known, size, percent, key, text)
         linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     members = known.select(key, "n", F.when(F.col("n") > 0, F.col("set")).alias("set"))
