@@ -9,6 +9,8 @@ lost executor costs one stage's tasks at most.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +47,26 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return packing.pack(docs)
 
 
+#: Text that travels to a Python worker at once. Workers live on through all stages, and each
+#: holds a batch several times over while it works on it.
+BATCH_BYTES = 8 << 20
+
+
+def _in_small_batches(stage: Callable) -> Callable:
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 STAGES = [
-    ("language_id", recognised),
-    ("near_duplicates", one_of_each),
-    ("decontamination", decontaminated),
-    ("secrets", redacted),
-    ("packing", packed),
+    ("language_id", _in_small_batches(recognised)),
+    ("near_duplicates", _in_small_batches(one_of_each)),
+    ("decontamination", _in_small_batches(decontaminated)),
+    ("secrets", _in_small_batches(redacted)),
+    ("packing", _in_small_batches(packed)),
 ]
 
 

@@ -66,7 +66,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for piece in _pieces(text.lower()):
                 for _, buckets in _buckets(_codes(piece)):
                     np.add.at(total, buckets, 1)
-    yield pd.DataFrame({"lang": list(counts), "docs": list(docs.values()), "counts": [c.tobytes() for c in counts.values()]})
+    if counts:
+        yield pd.DataFrame({"lang": list(counts), "docs": list(docs.values()), "counts": [c.tobytes() for c in counts.values()]})
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",

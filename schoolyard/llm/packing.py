@@ -28,8 +28,8 @@ from schoolyard.llm.frames import schema_with
 END_OF_DOCUMENT = 0
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
-#: Distinct words whose ids a worker remembers, about 200 MB.
-CACHE_WORDS = 1_000_000
+#: Distinct words whose ids a worker remembers, about 40 MB.
+CACHE_WORDS = 200_000
 #: Unicode white space; str.split() would also split at the separators U+001C to U+001F.
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
