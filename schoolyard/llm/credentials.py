@@ -127,9 +127,12 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, known: list[tuple[int, int, int]], alpha: float, usual: np.ndarray) -> list[tuple[int, int, int]]:
     """``(start, end, evidence bin)`` of random-looking runs outside the known spans."""
-    found = []
+    found, at, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for a, _, b in known):
+        # Both lists are in order, so the known spans that begin before this run's end are read on from the last.
+        while at < len(known) and known[at][0] < m.end():
+            reach, at = max(reach, known[at][2]), at + 1
+        if reach > m.start():
             continue
         even, k = battery(m[0])
         if even >= alpha:

@@ -21,8 +21,10 @@ from schoolyard.llm.frames import schema_with
 
 #: A-Z lower-cased, 0-9, a-z and bytes of non-ASCII letters kept, all else a separator.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-#: Most benchmark words in one automaton, about 1 GB of it. Larger benchmarks are dealt over several.
-MAX_WORDS = 2_000_000
+#: Most benchmark words in one automaton, about 150 MB in every Python worker. Larger benchmarks are dealt over several.
+MAX_WORDS = 200_000
+#: Begins the names that stand for items without an id.
+UNNAMED = "\0"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -135,7 +137,8 @@ def benchmark_pieces(benchmark: DataFrame, window: int, item: str = "item_id", t
                     rows.append((name, b" ".join(piece), len(piece)))
             yield pd.DataFrame(rows, columns=["item", "words", "n"])
 
-    items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"), F.col(text).alias("_text"))
+    name = F.coalesce(F.col(item).cast("string"), F.concat(F.lit(UNNAMED), F.sha2(text, 256)))
+    items = benchmark.where(F.col(text).isNotNull()).select(name.alias("item"), F.col(text).alias("_text"))
     return items.mapInPandas(split, "item string, words binary, n long").distinct()
 
 
@@ -199,8 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str
 
     A window is ``window`` consecutive words of an item; an item with fewer words is one
     window. ``spans`` lists the leaked runs as ``start:end`` in words, end exclusive. Null
-    texts have no words; items without words or without an id leak nothing; repeated items
-    count once.
+    texts have no words; items without words leak nothing; repeated items count once. Items
+    without an id count like others, but the list of ids leaves them out.
     """
     schema = schema_with(docs.select(key), "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, spans string")
     docs, shared = _search(docs.select(F.col(key), F.col(text).alias("_text")), benchmark, window, "_text")
@@ -213,7 +216,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str
                 found = words(body)
                 spans, items = _united(automaton, found, *before)
                 hit = sum(b - a for a, b in spans)
-                names = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+                names = hashlib.sha256(",".join(sorted(i for i in items if not i.startswith(UNNAMED))).encode()).hexdigest()
                 rows.append((doc, len(found), hit, len(items), names, hit > 0, _listed(spans)))
             yield pd.DataFrame(rows, columns=schema.names)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from schoolyard.llm.frames import schema_with
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A tag ends before the next one at the latest, so that broken ones are read only once.
+TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^<>]*+>", re.S)
 #: Elements whose content is code and runs up to their own end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "title"}
 #: Elements that seldom hold the article. ``head`` is none: it has only raw and void elements, and all else ends it.
@@ -28,6 +30,10 @@ ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog
 PAGE = {"html", "head", "body"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: A new one ends the one before it.
+ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
+#: Elements that hold running text, however short.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"}
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 #: Whole names in an id, class or role of something other than the article. Names of a state, such as has-sidebar, are none.
 OTHER = re.compile(
@@ -48,23 +54,24 @@ def _named_other(attributes: str) -> bool:
     return any(OTHER.fullmatch(name) for value in names for name in value.split())
 
 
-def lines(page: str) -> list[tuple[str, bool, bool]]:
-    """``(text, marked, aside)`` of each block; ``marked``: inside ``article`` or ``main``.
+def lines(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """``(text, marked, aside, prose)`` of each block; ``marked``: inside ``article`` or ``main``.
 
     What surrounds the outermost ``article`` or ``main`` with text is not aside, whatever its
     name. One that lies deeper in other parts, such as a reader's comment, is aside.
     """
-    found: list[tuple[str, int | None, int]] = []
+    found: list[tuple[str, str, int | None, int]] = []
     text: list[str] = []
     # Name, parts around the innermost article or main, parts around the content.
     open_tags: list[tuple[str, int | None, int]] = []
+    is_open: Counter[str] = Counter()
     at = 0
 
     def close() -> None:
         line = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if line:
-            found.append((line, *(open_tags[-1][1:] if open_tags else (None, 0))))
+            found.append((line, *(open_tags[-1] if open_tags else ("", None, 0))))
 
     while tag := TAG.search(page, at):
         text.append(page[at : tag.start()])
@@ -76,47 +83,56 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
             continue
         close()
         if tag[1]:
-            names = [o[0] for o in open_tags]
-            if name in names:
-                del open_tags[len(names) - 1 - names[::-1].index(name) :]
+            ended = not is_open[name]
+            while not ended:
+                last = open_tags.pop()[0]
+                is_open[last] -= 1
+                ended = last == name
         elif name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            if name == "p" and open_tags and open_tags[-1][0] == "p":
-                open_tags.pop()
+            # A paragraph ends where any other block begins.
+            if open_tags and (open_tags[-1][0] == "p" or name in ITEMS and open_tags[-1][0] == name):
+                is_open[open_tags.pop()[0]] -= 1
             around, depth = open_tags[-1][1:] if open_tags else (None, 0)
             if name in ("article", "main"):
                 around = depth
             open_tags.append((name, around, depth + (name in ASIDE or name not in PAGE and _named_other(tag[3]))))
+            is_open[name] += 1
     text.append(page[at:])
     close()
-    least = min((depth for _, around, depth in found if around == depth), default=0)
-    return [(line, around is not None, depth > 0 if around is None else not around == depth == least) for line, around, depth in found]
+    least = min((depth for _, _, around, depth in found if around == depth), default=0)
+    return [(line, around is not None, depth > 0 if around is None else not around == depth == least, name in PROSE)
+            for line, name, around, depth in found]
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 60) -> str:
     """The blocks between the first surge and the last dive, joined by empty lines.
 
     ``surge`` is the text length that a window of lines must exceed to belong to the
-    article. Where a page marks its article, only marked lines have a length, and each of
-    them is enough for a surge. Lines of other parts (menus, adverts) have none.
+    article. Running text is enough for a surge, however short: paragraphs and headings, and
+    all that the page marks as its article. Lines of other parts (menus, adverts) have no
+    length; where a page marks its article, neither do lines outside it. Between the two
+    points nothing else is left out. A page without a surge is kept from its first line to its last.
     """
     found = lines(page or "")
-    marked = any(m and not a for _, m, a in found)
-    size = np.array([0 if a or marked and not m else len(t) + marked * surge for t, m, a in found], int)
-    if not len(size):
+    marked = any(m and not a for _, m, a, _ in found)
+    size = np.array([0 if a or marked and not m else len(t) + (m or prose) * surge for t, m, a, prose in found], int)
+    if not size.any():
         return ""
     sums = np.convolve(size, np.ones(window, int))  # sums[i]: the window that ends with line i
     starts = np.flatnonzero((sums[window - 1 :] > surge) & (size > 0))
-    if not len(starts):
-        return ""
-    last = np.flatnonzero((sums[: len(size)] > surge) & (size > 0))[-1]
-    return "\n\n".join(found[i][0] for i in range(starts[0], last + 1) if size[i])
+    ends = np.flatnonzero((sums[: len(size)] > surge) & (size > 0))
+    first, last = (starts[0], ends[-1]) if len(starts) and len(ends) else (0, len(size) - 1)
+    return "\n\n".join(found[i][0] for i in range(first, last + 1) if size[i])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
-    """Main text of each page, with its length in characters. Null or empty pages give an empty text."""
+    """Main text of each page, with its length in characters.
+
+    Null or empty pages give an empty text, repeated rows each their own, and an empty table no rows.
+    """
     schema = schema_with(pages.select(key, url), "text string, n_chars long")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

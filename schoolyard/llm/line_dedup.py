@@ -58,7 +58,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 8, key: str = "doc_id", tex
 
     found = docs.select(F.col(key), F.col(text).alias("_text")).mapInPandas(split, schema)
     place = F.struct(key, "start")
-    repeated = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join can split the rows of a unit that very many documents have.
+    repeated = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     extra = found.join(repeated, "digest").where(place > F.col("first"))
     return extra.groupBy(key).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))  # as long as the document
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -136,12 +137,12 @@ def test_leaked_windows_match_a_set_of_windows(spark, monkeypatch, max_words):
         for name, item in items:
             item = (item or "").split()
             size = min(4, len(item))
-            for at in range(len(item) - size + 1 if size and name is not None else 0):
+            for at in range(len(item) - size + 1 if size else 0):
                 for i in range(len(body) - size + 1):
                     if body[i : i + size] == item[at : at + size]:
                         hit |= set(range(i, i + size))
-                        leaked.add(str(name))
-        digest = hashlib.sha256(",".join(sorted(leaked)).encode()).hexdigest()
+                        leaked.add(tuple(item) if name is None else str(name))
+        digest = hashlib.sha256(",".join(sorted(n for n in leaked if isinstance(n, str))).encode()).hexdigest()
         assert (found[doc].n_words, found[doc].n_hit, found[doc].n_items, found[doc].items_sha256) == (len(body), len(hit), len(leaked), digest)
     cleaned = decontaminate.remove_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), window=4, max_share=1)
     assert {r.doc_id: len((r.text or "").split()) for r in cleaned.collect()} == {d: r.n_words - r.n_hit for d, r in found.items()}
@@ -161,6 +162,44 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
 
+def test_short_pages_and_short_ends_are_kept():
+    assert html_text.main_text("<p>Closed today.</p>") == "Closed today."
+    assert html_text.main_text("<div>Closed today.</div>") == "Closed today."
+    long = "A sentence that is long enough to be an article of its own, surely. " * 2
+    page = f"<div>Log in</div><div>Help</div><div>{long}</div><p>So.</p><p>It.</p><p>Ends.</p><p>Here.</p>"
+    assert html_text.main_text(page).split("\n\n")[-5:] == [long.strip(), "So.", "It.", "Ends.", "Here."]
+    assert html_text.main_text(f'<p class="share">Share<div>{long}</div>') == long.strip()
+
+
+@pytest.mark.parametrize("broken", ["<a x ", "<!x ", "<a x='", "<li>x</b>", "<p><div>", "<li></ul>", "</li>"])
+def test_a_broken_megabyte_takes_seconds(broken):
+    start = time.perf_counter()
+    html_text.main_text(broken * (1_000_000 // len(broken)))
+    assert time.perf_counter() - start < 20
+
+
+def test_random_runs_beside_known_secrets():
+    """The keys are made up."""
+    draw, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = " ".join(f"token={i:08d} " + "".join(draw.choices(letters, k=40)) for i in range(30_000))
+    usual, short = np.full((256, 256), -2.0), text[:20_000]
+    known = credentials.known_secrets(short)
+    expected = [m.span() for m in credentials.CANDIDATE.finditer(short) if not any(a < m.end() and m.start() < b for a, _, b in known)]
+    assert expected and [(a, b) for a, b, _ in credentials.candidates(short, known, 0, usual)] == expected
+    start = time.perf_counter()
+    credentials.candidates(text, credentials.known_secrets(text), 2, usual)
+    assert time.perf_counter() - start < 20
+
+
+def test_leaks_of_items_without_an_id(spark):
+    words = " ".join(f"w{i}" for i in range(30))
+    items = spark.createDataFrame([(None, words), ("a", words[:60]), (None, None)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"x {words} y"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.find_leaks(docs, items).collect()}
+    assert (found[1].n_hit, found[1].n_items, found[1].items_sha256) == (30, 2, hashlib.sha256(b"a").hexdigest())
+    assert found[2].n_words == 0
+
+
 def test_names_around_the_article():
     text = "The article is long enough to count as the text of this page, and it has no other part."
     other = "A part that is as long as the article itself, but which is not what readers come for."
