@@ -239,7 +239,7 @@ def ingest(wh: Warehouse, landing, dataset: str, source_name: str | None = None)
     return IngestResult(dataset, files, added, load.added)
 
 
-def _warn_bronze(landing, dataset: str) -> None:
+def warn_bronze(landing, dataset: str) -> None:
     """Log the load warnings of a feed (bad ids, odd statuses, odd scores)."""
     if dataset == "students":
         n = checks.check_student_ids(landing.roster).agg(F.sum("invalid_ids")).first()[0] or 0
@@ -271,7 +271,7 @@ def daily_ingest(wh: Warehouse, landing, warn: bool = True, source_name: str | N
             out.append((dataset, 0, 0, 0))
             continue
         if warn:
-            _warn_bronze(landing, dataset)
+            warn_bronze(landing, dataset)
         res = ingest(wh, landing, dataset, source_name)
         measure = "rows_read" if dataset == "students" else "rows_added"
         r = res.files.agg(

@@ -36,6 +36,80 @@ def _landing(spark: SparkSession, landing_dir: str) -> Landing:
     return read_landing(spark, landing_dir)
 
 
+# ------------------------------------------------------------------ single tables
+
+
+def _ingested(spark: SparkSession, landing_dir: str, dataset: str) -> DataFrame:
+    """Load one feed into a new raw table, with its warnings and counts, and return the table."""
+    wh, landing = new_warehouse(spark), _landing(spark, landing_dir)
+    wh.init_layers(("bronze",))
+    warehouse.warn_bronze(landing, dataset)
+    added = warehouse.ingest(wh, landing, dataset).rows_added
+    log.info("%s: %d rows added", dataset, added)
+    return wh.table("bronze", dataset)
+
+
+def ingest_students(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the raw student table: every roster file upserted in landing order."""
+    return _ingested(spark, landing_dir, "students")
+
+
+def ingest_attendance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the raw attendance table: every file's unseen ids appended."""
+    return _ingested(spark, landing_dir, "attendance")
+
+
+def ingest_assessments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the raw assessment table: every document's unseen ids appended."""
+    return _ingested(spark, landing_dir, "assessments")
+
+
+def _stored(spark: SparkSession, landing_dir: str, layer: str, table: str, model: str) -> DataFrame:
+    """Store one table of a layer, with its audit time, and return its other columns."""
+    wh = new_warehouse(spark)
+    wh.init_layers((layer,))
+    wh.replace(layer, table, getattr(Models(_landing(spark, landing_dir)), model))
+    return getattr(wh.models(), model)
+
+
+def dim_students(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the cleaned student dimension."""
+    return _stored(spark, landing_dir, "silver", "dim_students", "dim_students")
+
+
+def fact_attendance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the cleaned attendance fact."""
+    return _stored(spark, landing_dir, "silver", "fact_attendance", "fact_attendance")
+
+
+def fact_assessments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the cleaned assessment fact."""
+    return _stored(spark, landing_dir, "silver", "fact_assessments", "fact_assessments")
+
+
+def silver_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the raw fact rows kept out of Silver, with reasons."""
+    return _stored(spark, landing_dir, "silver", "silver_rejects", "silver_rejects")
+
+
+def class_daily_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the class-day table."""
+    return _stored(spark, landing_dir, "gold", "class_daily_performance", "class_days")
+
+
+def student_performance_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the student summary."""
+    return _stored(spark, landing_dir, "gold", "student_performance_summary", "student_summary")
+
+
+def failed_loads(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the list of files whose load fails, with the first failing rule."""
+    wh = new_warehouse(spark)
+    wh.init_layers(("bronze",))
+    wh.append("bronze", "load_failures", bronze.failed_files(_landing(spark, landing_dir)))
+    return wh.table("bronze", "load_failures")
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -303,5 +377,11 @@ def table_samples(models, n: int = 3) -> dict[str, DataFrame]:
 
 
 def layer_overview(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Row counts of all eight tables across the three layers."""
-    return table_overview(Models(_landing(spark, landing_dir)))
+    """Row counts of all eight tables across the three layers; three rows of each Bronze and Silver table are logged."""
+    wh = new_warehouse(spark)
+    warehouse.daily_ingest(wh, _landing(spark, landing_dir), warn=False)
+    warehouse.run_transformations(wh)
+    warehouse.run_analytics(wh)
+    for name, rows in table_samples(wh.models()).items():
+        log.info("%s: %s", name, [row.asDict() for row in rows.collect()])
+    return table_overview(wh.models())

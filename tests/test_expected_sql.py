@@ -50,7 +50,7 @@ def duck(request):
 
 
 def _spark_query(name):
-    return getattr(queries, name, None) or getattr(warehouse_queries, name)
+    return getattr(warehouse_queries, name, None) or getattr(queries, name)
 
 
 # Jobs that must raise when a Silver or Gold table would be empty.
