@@ -30,15 +30,15 @@ class Models:
             self._loads[dataset] = bronze.LOADERS[dataset](self.landing, self.existing.get(dataset))
         return self._loads[dataset]
 
-    @property
+    @cached_property
     def students(self) -> DataFrame:
         return self.load("students").table
 
-    @property
+    @cached_property
     def attendance(self) -> DataFrame:
         return self.load("attendance").table
 
-    @property
+    @cached_property
     def assessments(self) -> DataFrame:
         return self.load("assessments").table
 
@@ -71,3 +71,9 @@ class Models:
     @cached_property
     def student_summary(self) -> DataFrame:
         return gold.student_performance_summary(self.dim_students, *self.accepted)
+
+    def staged(self) -> Models:
+        """Compute every table once and keep it in the checkpoint folder, for work that reads them often."""
+        for name in ("students", "attendance", "assessments", "dim_students", "fact_attendance", "fact_assessments", "class_days", "student_summary"):
+            setattr(self, name, getattr(self, name).checkpoint())
+        return self

@@ -295,19 +295,19 @@ def check_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Null or repeated keys in every landed file and every stored table."""
-    return checks.check_primary_keys(_models(spark, landing_dir))
+    return checks.check_primary_keys(_models(spark, landing_dir).staged())
 
 
 def check_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Null counts per mandatory Silver and Gold column."""
-    return checks.check_not_null(_models(spark, landing_dir))
+    return checks.check_not_null(_models(spark, landing_dir).staged())
 
 
 def check_non_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Row counts of the Silver and Gold tables; raises at the first empty one."""
-    return checks.check_non_empty(_models(spark, landing_dir))
+    return checks.check_non_empty(_models(spark, landing_dir).staged())
 
 
 def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every quality rule per layer with its violations, severity and result."""
-    return checks.quality_report(_models(spark, landing_dir))
+    return checks.quality_report(_models(spark, landing_dir).staged())
