@@ -149,24 +149,25 @@ def student_performance_summary(
 
 
 def approx_class_day_students(
-    fact_attendance: DataFrame, fact_assessments: DataFrame, log_size: int = 14
+    dim: DataFrame, fact_attendance: DataFrame, fact_assessments: DataFrame, log_size: int = 14
 ) -> DataFrame:
     """Estimated distinct attending and assessed students per class-day.
 
     Each class-day keeps a HyperLogLog sketch of at most ``2 ** log_size`` buckets, merged
     map-side and at the reducer, so memory per group does not grow with the number of
     students. A sketch lists its first values one by one, which makes small counts
-    exact; for large ones the standard error is below 1%.
+    exact; for large ones the standard error is below 1%. Facts without a class are
+    reduced to student-days before it is looked up.
     """
     students = F.hll_sketch_estimate(F.hll_sketch_agg("student_id", log_size))
     att = (
-        fact_attendance.where(F.col("class_id").isNotNull())
-        .groupBy("class_id", F.col("attendance_date").alias("date"))
+        _with_class(attendance_student_days(fact_attendance), dim)
+        .groupBy("class_id", "date")
         .agg(students.alias("a"))
     )
     asm = (
-        fact_assessments.where(F.col("class_id").isNotNull())
-        .groupBy("class_id", F.col("assessment_date").alias("date"))
+        _with_class(assessment_student_days(fact_assessments), dim)
+        .groupBy("class_id", "date")
         .agg(students.alias("s"))
     )
     j = att.join(asm, ["class_id", "date"], "full")

@@ -72,8 +72,8 @@ class Models:
     def student_summary(self) -> DataFrame:
         return gold.student_performance_summary(self.dim_students, *self.accepted)
 
-    def staged(self) -> Models:
-        """Compute every table once and keep it in the checkpoint folder, for work that reads them often."""
-        for name in ("students", "attendance", "assessments", "dim_students", "fact_attendance", "fact_assessments", "class_days", "student_summary"):
+    def staged(self, *names: str) -> Models:
+        """Compute the named tables (all without names) once and keep them in the checkpoint folder, for work that reads them often."""
+        for name in names or ("students", "attendance", "assessments", "dim_students", "fact_attendance", "fact_assessments", "class_days", "student_summary"):
             setattr(self, name, getattr(self, name).checkpoint())
         return self

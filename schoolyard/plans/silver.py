@@ -11,7 +11,8 @@
 * ``silver_rejects`` lists every raw fact row kept out, with the first reason.
 
 The class lookup is a left join of a fact table onto the dimension. Neither side
-has a proven size bound, so no broadcast is forced. Rollups don't need it: they
+has a proven size bound, so neither is broadcast; the rows of students who hold a
+large share of them are dealt over many tasks. Rollups don't need that: they
 reduce the accepted rows to student-days first and look the class up for those.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolyard.functions.columns import ACCEPTED_STATUSES, ACTIVE, PRESENT, UNKNOWN, percent_2dp, standard_text
+from schoolyard.operators.skewed import join_skewed
 
 
 def dim_students(students: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def dim_students(students: DataFrame) -> DataFrame:
     )
 
 
-def _class_of(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    return facts.join(dim.select("student_id", "class_id"), "student_id", "left")
+def _class_of(facts: DataFrame, dim: DataFrame, record_id: str) -> DataFrame:
+    return join_skewed(facts, dim.select("student_id", "class_id"), "student_id", record_id)
 
 
 def attendance_reject_reason() -> F.Column:
@@ -69,7 +71,7 @@ def accepted_attendance(attendance: DataFrame) -> DataFrame:
 
 def fact_attendance(attendance: DataFrame, dim: DataFrame) -> DataFrame:
     """Accepted attendance rows with the student's class and a present flag."""
-    return _class_of(accepted_attendance(attendance), dim).select(
+    return _class_of(accepted_attendance(attendance), dim, "attendance_id").select(
         "attendance_id", "student_id", "class_id", "attendance_date", "status", "is_present"
     )
 
@@ -87,7 +89,7 @@ def accepted_assessments(assessments: DataFrame) -> DataFrame:
 
 def fact_assessments(assessments: DataFrame, dim: DataFrame) -> DataFrame:
     """Accepted assessment rows with the student's class and score percentage."""
-    return _class_of(accepted_assessments(assessments), dim).select(
+    return _class_of(accepted_assessments(assessments), dim, "assessment_id").select(
         "assessment_id", "student_id", "class_id", "subject", "score", "max_score",
         "score_percentage", "assessment_date",
     )

@@ -10,6 +10,8 @@ read destroys it, so every table is *versioned*:
   LOCATION``). A rebuild that fails leaves the table as it was.
 * ``append`` adds files to the current version (Spark's commit protocol makes the
   append all-or-nothing).
+* ``replace_partitions`` writes only some dates of a table stored by date. The new files are
+  complete before they take the place of the old ones.
 
 Loads stage their result with a reliable ``checkpoint()`` in the shared
 ``spark.checkpoint.dir`` before touching a table, so a lost executor never
@@ -35,11 +37,11 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from schoolyard.plans import bronze, checks, gold, history, silver
-from schoolyard.schemas import CLASS_DAY_COLUMNS, FEEDS, LAYERS, ddl_columns, ddl_parts
+from schoolyard.schemas import CLASS_DAY_COLUMNS, FEEDS, LAYERS, PARTITIONED_BY, ddl_columns, ddl_parts
 
 log = logging.getLogger(__name__)
 
@@ -92,10 +94,23 @@ class Warehouse:
                     continue
                 path = self._new_version_path(layer, table)
                 empty = self.spark.createDataFrame([], self._plain_schema(ddl))
-                empty.write.mode("errorifexists").parquet(path)
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet LOCATION '{path}'"
-                )
+                self._partitioned(table, empty.write).mode("errorifexists").parquet(path)
+                self._create(layer, table, ddl, path)
+
+    def _create(self, layer: str, table: str, ddl: str, path: str) -> None:
+        by = f"PARTITIONED BY ({PARTITIONED_BY[table]})" if table in PARTITIONED_BY else ""
+        # Partitions are found in the table's folder, not listed in the catalog: a new version brings its own.
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet {by} LOCATION '{path}'")
+        finally:
+            self.spark.conf.set(setting, before)
+
+    @staticmethod
+    def _partitioned(table: str, writer: DataFrameWriter) -> DataFrameWriter:
+        return writer.partitionBy(PARTITIONED_BY[table]) if table in PARTITIONED_BY else writer
 
     @staticmethod
     def _plain_schema(ddl: str) -> str:
@@ -136,21 +151,33 @@ class Warehouse:
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
         """Write ``df`` as a new version of the table; return the rows written."""
         path = self._new_version_path(layer, table)
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        self._stamped(layer, table, df).observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
-            "errorifexists"
-        ).parquet(path)
+        n = self._write(layer, table, df, "errorifexists", path)
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.db(layer)}.{table}")
-        return int(obs.get["n"])
+        return n
 
     def append(self, layer: str, table: str, df: DataFrame) -> int:
         """Append ``df`` to the table's current version; return the rows added."""
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        self._stamped(layer, table, df).observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
-            "append"
-        ).parquet(self.location(layer, table))
+        n = self._write(layer, table, df, "append", self.location(layer, table))
+        self.spark.catalog.refreshTable(f"{self.db(layer)}.{table}")
+        return n
+
+    def replace_partitions(self, layer: str, table: str, df: DataFrame) -> int:
+        """Put ``df`` in place of the partitions that it has rows of; return the rows written.
+
+        ``df`` may read the table itself. Partitions without a row in ``df`` stay.
+        """
+        n = self._write(layer, table, df, "overwrite", self.location(layer, table), partitionOverwriteMode="dynamic")
         self.spark.catalog.refreshTable(f"{self.db(layer)}.{table}")
+        return n
+
+    def _write(self, layer: str, table: str, df: DataFrame, mode: str, path: str, **options: str) -> int:
+        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        rows = self._stamped(layer, table, df)
+        if table in PARTITIONED_BY:  # bring the rows of a partition together, so that it has few files
+            rows = rows.hint("rebalance", PARTITIONED_BY[table])
+        counted = rows.observe(obs, F.count(F.lit(1)).alias("n"))
+        self._partitioned(table, counted.write).mode(mode).options(**options).parquet(path)
         return int(obs.get["n"])
 
     def models(self, landing=None) -> "StoredModels":
@@ -440,7 +467,11 @@ def refresh_class_days(wh: Warehouse, old_dim: DataFrame, old_att: DataFrame, ol
 
 def recompute_class_days(wh: Warehouse, affected: DataFrame) -> int:
     """Recompute the given (class_id, date) pairs of Gold's class-day table from the
-    stored Silver tables; every other stored row is kept. Returns the pair count."""
+    stored Silver tables; every other stored row is kept. Returns the pair count.
+
+    Only the dates among the pairs are written. A date keeps at least one class-day, as
+    loads never take facts away.
+    """
     m = wh.models()
     new_dim, new_att, new_asm = m.dim_students, m.fact_attendance, m.fact_assessments
     old_days = wh.table("gold", "class_daily_performance")
@@ -448,10 +479,10 @@ def recompute_class_days(wh: Warehouse, affected: DataFrame) -> int:
     att = new_att.join(affected.withColumnRenamed("date", "attendance_date"), ["class_id", "attendance_date"], "left_semi")
     asm = new_asm.join(affected.withColumnRenamed("date", "assessment_date"), ["class_id", "assessment_date"], "left_semi")
     recomputed = gold.class_daily_performance(new_dim, att, asm)
-    kept = old_days.join(affected, ["class_id", "date"], "left_anti").select(*CLASS_DAY_COLUMNS, "_created_at")
+    same_dates = old_days.join(affected.select("date").distinct(), "date", "left_semi")
+    kept = same_dates.join(affected, ["class_id", "date"], "left_anti").select(*CLASS_DAY_COLUMNS, "_created_at")
     fresh = recomputed.withColumn("_created_at", F.localtimestamp())
-    updated = kept.unionByName(fresh).checkpoint(eager=True)
-    wh.replace("gold", "class_daily_performance", updated)
+    wh.replace_partitions("gold", "class_daily_performance", kept.unionByName(fresh))
     return affected.count()
 
 

@@ -143,7 +143,7 @@ def student_performance_summary(spark: SparkSession, landing_dir: str) -> DataFr
 def approx_class_day_students(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sketch-based distinct attending and assessed students per class-day."""
     m = _models(spark, landing_dir)
-    return gold.approx_class_day_students(m.fact_attendance, m.fact_assessments)
+    return gold.approx_class_day_students(m.dim_students, *m.accepted)
 
 
 # ------------------------------------------------------------------ reports
@@ -289,7 +289,7 @@ def check_grade_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def check_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stored facts whose student is not in the student dimension."""
-    m = _models(spark, landing_dir)
+    m = _models(spark, landing_dir).staged("attendance", "assessments")
     return checks.check_orphans(m.attendance, m.assessments, m.dim_students)
 
 

@@ -66,6 +66,9 @@ GOLD_DDL = {
 
 LAYERS = {"bronze": BRONZE_DDL, "silver": SILVER_DDL, "gold": GOLD_DDL}
 
+# Tables stored in one folder for each value of a column, so that some values can be written alone.
+PARTITIONED_BY = {"class_daily_performance": "date"}
+
 # Primary keys of the stored tables.
 TABLE_KEYS = {
     "students": ("student_id",),

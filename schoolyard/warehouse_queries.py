@@ -64,11 +64,15 @@ def ingest_assessments(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _ingested(spark, landing_dir, "assessments")
 
 
-def _stored(spark: SparkSession, landing_dir: str, layer: str, table: str, model: str) -> DataFrame:
-    """Store one table of a layer, with its audit time, and return its other columns."""
+def _stored(spark: SparkSession, landing_dir: str, layer: str, table: str, model: str, *staged: str) -> DataFrame:
+    """Store one table of a layer, with its audit time, and return its other columns.
+
+    ``staged`` names tables that building it reads more than once.
+    """
     wh = new_warehouse(spark)
     wh.init_layers((layer,))
-    wh.replace(layer, table, getattr(Models(_landing(spark, landing_dir)), model))
+    models = Models(_landing(spark, landing_dir))
+    wh.replace(layer, table, getattr(models.staged(*staged) if staged else models, model))
     return getattr(wh.models(), model)
 
 
@@ -79,12 +83,12 @@ def dim_students(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def fact_attendance(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store the cleaned attendance fact."""
-    return _stored(spark, landing_dir, "silver", "fact_attendance", "fact_attendance")
+    return _stored(spark, landing_dir, "silver", "fact_attendance", "fact_attendance", "attendance")
 
 
 def fact_assessments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store the cleaned assessment fact."""
-    return _stored(spark, landing_dir, "silver", "fact_assessments", "fact_assessments")
+    return _stored(spark, landing_dir, "silver", "fact_assessments", "fact_assessments", "assessments")
 
 
 def silver_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -198,7 +202,9 @@ def withdraw_loads(spark: SparkSession, landing_dir: str, received_on: str | dt.
     warehouse.daily_ingest(wh, landing, warn=False)
     warehouse.run_transformations(wh)
     warehouse.run_analytics(wh)
-    before = _pinned(wh.models().class_days)
+    # The folder of this version stays as it is when another one takes its place.
+    stored = wh.table("gold", "class_daily_performance")
+    before = spark.read.schema(stored.schema).parquet(wh.location("gold", "class_daily_performance"))
     warehouse.withdraw_files(wh, landing, landing.files.where(F.to_date("received_at") == F.lit(received_on).cast("date")))
     return changed_class_days(before, wh.models().class_days)
 

@@ -10,7 +10,7 @@ from schoolyard.sources.landing import read_landing
 
 def test_estimates_within_five_percent(spark):
     m = Models(read_landing(spark, data_dir("sf0.01")))
-    est = gold.approx_class_day_students(m.fact_attendance, m.fact_assessments)
+    est = gold.approx_class_day_students(m.dim_students, *m.accepted)
     exact = m.class_days.select("class_id", "date", "students_with_attendance", "students_with_assessment")
     rows = est.join(exact, ["class_id", "date"], "full").collect()
     assert rows

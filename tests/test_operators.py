@@ -1,4 +1,4 @@
-"""Keyed picks and running totals against brute force, including a hot key."""
+"""Keyed picks, running totals and lookups against brute force, including a hot key."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from schoolyard.operators.keyed import first_per_key, latest_per_key, upsert
 from schoolyard.operators.ordering import running_total
+from schoolyard.operators.skewed import heavy_keys, join_skewed
 
 
 def test_pick_per_key_with_hot_key_and_nulls(spark):
@@ -48,3 +49,29 @@ def test_running_total_matches_cumsum(spark):
             if gg == g:
                 total += v
                 assert got[(g, i)] == total
+
+
+def test_rows_of_heavy_keys_are_dealt_over_tasks(spark):
+    rng = random.Random(11)
+    keys = ["HOT"] * 2000 + ["LOST"] * 1000 + [None] * 1500 + [f"k{rng.randint(0, 900)}" for _ in range(1500)]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k string").repartition(5)
+    names = {"HOT": "h", **{f"k{i}": str(i) for i in range(0, 900, 2)}}
+    other = spark.createDataFrame(list(names.items()), "k string, name string")
+    assert {r["k"] for r in heavy_keys(rows, "k", 10).collect()} == {"HOT", "LOST"}
+
+    joined = join_skewed(rows, other, "k", "id", one_in=10)
+    assert joined.columns == ["k", "id", "name"]
+    assert sorted((r["id"], r["k"], r["name"]) for r in joined.collect()) == [(i, k, names.get(k)) for i, k in enumerate(keys)]
+    lost = join_skewed(rows, other, "k", "id", "left_anti", one_in=10)
+    assert sorted(r["id"] for r in lost.collect()) == [i for i, k in enumerate(keys) if k not in names]
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        hot = joined.select("*").where("k = 'HOT' OR k IS NULL").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(hot) > 3 and max(r["count"] for r in hot) < 1750  # of 3500
