@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolyard.functions.columns import ABSENT, UNKNOWN, mean_of_sum_2dp, ratio_2dp, standard_text
+from schoolyard.functions.columns import ABSENT, ACTIVE, UNKNOWN, mean_of_sum_2dp, ratio_2dp, standard_text
 from schoolyard.operators.keyed import latest_per_key
 from schoolyard.operators.periods import during
 from schoolyard.plans import bronze, gold
@@ -20,16 +20,20 @@ from schoolyard.schemas import FEED_KEYS
 from schoolyard.sources.landing import Landing
 
 
+def _at_day_end(roster: DataFrame, *columns: Column) -> DataFrame:
+    """Per student and ``day`` with a roster file: columns of the row stored when the day's files are loaded."""
+    order = ["received_at", "file_name", "updated_at", "line_no"]
+    rows = roster.select("student_id", F.to_date("received_at").alias("day"), *columns, *order)
+    return latest_per_key(rows, ["student_id", "day"], [F.col(c) for c in order])
+
+
 def class_periods(roster: DataFrame) -> DataFrame:
     """Per student and stay in a class: ``from_date``, ``to_date`` (null for the last) and ``class_id``.
 
     ``roster`` has the candidate rows of the student table. Of a day's files the last one
     counts. A stay begins on the day that brings another class than the day before it.
     """
-    on_day = latest_per_key(
-        roster.select("student_id", F.to_date("received_at").alias("day"), F.coalesce("class_id", F.lit(UNKNOWN)).alias("class_id"),
-                      "received_at", "file_name", "updated_at", "line_no"),
-        ["student_id", "day"], [F.col("received_at"), F.col("file_name"), F.col("updated_at"), F.col("line_no")])
+    on_day = _at_day_end(roster, F.coalesce("class_id", F.lit(UNKNOWN)).alias("class_id"))
     # A student has one row for each day with a roster file, however many lines they are on.
     days = Window.partitionBy("student_id").orderBy("day")
     changed = on_day.withColumn("_before", F.lag("class_id").over(days)).where(~F.col("class_id").eqNullSafe(F.col("_before")))
@@ -79,6 +83,28 @@ def absence_streaks(dim: DataFrame, attendance: DataFrame) -> DataFrame:
         F.col("_longest.first_day").alias("first_day"), F.col("_longest.last_day").alias("last_day"))
 
 
+def missing_marks(roster: DataFrame, attendance: DataFrame) -> DataFrame:
+    """School days on which a student was enrolled but has no mark, with the class and name of that day.
+
+    ``roster`` has the candidate rows of the student table and ``attendance`` the stored
+    marks. School days are the Mondays to Fridays with any mark. Whether a student is
+    enrolled follows from the roster files received up to the end of the day.
+    """
+    rows = _at_day_end(
+        roster, F.coalesce(standard_text("enrollment_status") == F.lit(ACTIVE), F.lit(False)).alias("_enrolled"),
+        *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("class_id", "student_name")])
+    next_day = F.lead("day").over(Window.partitionBy("student_id").orderBy("day"))
+    periods = rows.withColumn("_next", next_day).where("_enrolled")
+    # One short list, however many marks there are: a date occurs in it once.
+    school_days = attendance.where(F.weekday("attendance_date") < 5).agg(F.collect_set("attendance_date")).scalar()
+    due = periods.withColumn("_days", school_days).select(
+        "student_id",
+        F.explode(F.filter("_days", lambda d: (d >= F.col("day")) & (F.col("_next").isNull() | (d < F.col("_next"))))).alias("date"),
+        "class_id", "student_name")
+    marked = attendance.select("student_id", F.col("attendance_date").alias("date")).distinct()
+    return due.join(marked, ["student_id", "date"], "left_anti")
+
+
 #: Columns of the facts that a later file may try to correct.
 CORRECTABLE = {
     "attendance": ("student_id", "attendance_date", "status"),

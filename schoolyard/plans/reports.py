@@ -1,4 +1,4 @@
-"""Reports over the Gold tables.
+"""Reports over the Gold tables and the facts behind them.
 
 Each report is a lazy DataFrame; parameters enter as column literals, never as SQL
 text, so a class id holding a quote is just data. Means over class-days are
@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolyard.functions.columns import exact_mean_2dp, percent_label
+from schoolyard.functions.columns import exact_mean_2dp, exact_sum, mean_of_sum_2dp, percent_label
+from schoolyard.plans.silver import assessment_reject_reason, attendance_reject_reason
 from schoolyard.schemas import CLASS_DAY_COLUMNS
 
 
@@ -162,3 +163,64 @@ def class_subject_scores(fact_assessments: DataFrame) -> DataFrame:
         )
         .orderBy("class_id", "subject")
     )
+
+
+def class_day_sources(dim: DataFrame, attendance: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Per class-day and fact: the loads that its rows came from, with the number of rows.
+
+    ``attendance`` and ``assessments`` are the raw tables; only rows that reach the class-day
+    count. They are summed up per student before the class is looked up.
+    """
+    traced = []
+    for fact, rows, reason, day in (
+        ("attendance", attendance, attendance_reject_reason(), "attendance_date"),
+        ("assessments", assessments, assessment_reject_reason(), "assessment_date"),
+    ):
+        load = [F.col("_source_file").alias("source_file"), F.col("_ingested_at").alias("loaded_at")]
+        per_student = rows.where(reason.isNull()).groupBy("student_id", F.col(day).alias("date"), *load).agg(F.count(F.lit(1)).alias("_n"))
+        traced.append(per_student.join(dim.select("student_id", "class_id"), "student_id").withColumn("fact", F.lit(fact)))
+    return traced[0].unionByName(traced[1]).groupBy("class_id", "date", "fact", "source_file", "loaded_at").agg(
+        F.sum("_n").cast("bigint").alias("row_count"))
+
+
+def report_cards(
+    dim: DataFrame, assessments: DataFrame, from_date: str | dt.date | None = None, to_date: str | dt.date | None = None
+) -> DataFrame:
+    """Per student and subject: the mean score beside the class's mean, and the student's rank in the class.
+
+    ``assessments`` are accepted rows, with or without a class; both dates are included.
+    Subjects are told apart without regard to case and outer blanks. Equal means share a rank.
+    """
+    span = F.lit(True)
+    if from_date is not None:
+        span = span & (F.col("assessment_date") >= F.lit(from_date).cast("date"))
+    if to_date is not None:
+        span = span & (F.col("assessment_date") <= F.lit(to_date).cast("date"))
+    subject = F.upper(F.btrim("subject", F.lit(" \t\r\n"))).alias("subject")
+    totals = assessments.where(span).groupBy("student_id", subject).agg(
+        F.count(F.lit(1)).alias("assessments"), exact_sum(F.col("score_percentage")).alias("_total"))
+    cards = totals.join(dim.select("student_id", "class_id", "student_name"), "student_id").withColumn(
+        "avg_score", mean_of_sum_2dp(F.col("_total").cast("decimal(30,0)"), F.col("assessments")))
+    # A mean has two decimals, so a class has at most 10,001 of them in a subject, however large it is.
+    group = ["class_id", "subject"]
+    means = cards.groupBy(*group, "avg_score").agg(
+        F.count(F.lit(1)).alias("_students"), F.sum("assessments").alias("_n"), F.sum("_total").alias("_total"))
+    whole = Window.partitionBy(*group)
+    above = whole.orderBy(F.desc("avg_score")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = means.select(
+        *group, "avg_score",
+        mean_of_sum_2dp(F.sum("_total").over(whole).cast("decimal(30,0)"), F.sum("_n").over(whole)).alias("class_avg"),
+        (F.coalesce(F.sum("_students").over(above), F.lit(0)) + 1).cast("int").alias("class_rank"))
+    return cards.join(ranked, [*group, "avg_score"]).select(
+        "student_id", "subject", "class_id", "student_name", "assessments", "avg_score", "class_avg", "class_rank")
+
+
+def write_report_cards(cards: DataFrame, folder: str) -> None:
+    """Write the cards as Parquet files: a folder for each class, a student's subjects next to each other.
+
+    Classes without a name share the folder ``class=none``.
+    """
+    named = cards.withColumn("class", F.coalesce(F.when(F.col("class_id") != "", F.col("class_id")), F.lit("none")))
+    # Ranges keep a class in few files and cut a very large one between two students.
+    dealt = named.repartitionByRange("class", "class_id", "student_id").sortWithinPartitions("class", "class_id", "student_id", "subject")
+    dealt.write.partitionBy("class").parquet(folder)

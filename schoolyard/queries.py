@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.plans import bronze, checks, gold, history, reports, silver
+from schoolyard.plans import bronze, checks, forecasts, gold, history, reports, silver
 from schoolyard.plans.models import Models
 from schoolyard.sources import json_docs
 from schoolyard.sources.landing import read_landing
@@ -229,6 +229,12 @@ def late_attendance(spark: SparkSession, landing_dir: str, late_days: int = 7) -
     )
 
 
+def class_day_sources(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per class-day and fact the loads behind it, so that a suspect figure leads to its file."""
+    m = _models(spark, landing_dir)
+    return reports.class_day_sources(m.dim_students, m.attendance, m.assessments)
+
+
 # ------------------------------------------------------------------ over time
 
 
@@ -249,6 +255,21 @@ def ignored_corrections(spark: SparkSession, landing_dir: str) -> DataFrame:
     return history.ignored_corrections(read_landing(spark, landing_dir))
 
 
+def missing_marks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Enrolled students without any attendance mark on a school day."""
+    m = _models(spark, landing_dir)
+    return history.missing_marks(bronze.loaded_rows(m.landing, "students"), m.attendance)
+
+
+def forecast_absences(spark: SparkSession, landing_dir: str, cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Each active student's expected absence rate from ``cutoff`` on, from the files received before it."""
+    m = Models(read_landing(spark, landing_dir).received_before(cutoff))
+    active = m.dim_students.where("is_active").select("student_id")
+    history_of = m.student_summary.select(
+        "student_id", "class_id", F.col("total_attendance_days").alias("days"), F.col("absent_days").alias("absent"))
+    return forecasts.expected_absence(history_of.join(active, "student_id", "left_semi"))
+
+
 # ------------------------------------------------------------------ checks
 
 

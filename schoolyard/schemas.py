@@ -32,6 +32,8 @@ BRONZE_DDL = {
     "assessment_date date, created_at timestamp_ntz, " + LINEAGE,
     # Files whose load failed, with the first failing rule, kept for repair and re-sending.
     "load_failures": "file_name string, dataset string, received_at timestamp_ntz, reason string",
+    # Lines (records of JSON documents) left out when a failed file was repaired, each with its fault.
+    "rejected_lines": "file_name string, dataset string, line_no int, reason string",
 }
 
 SILVER_DDL = {

@@ -158,6 +158,24 @@ def _whole_int(record: Column, name: str) -> Column:
     return F.when(record[f"{name}_is_number"], number).when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+def _bad_time(r: Column) -> Column:
+    return r["created_at"].isNotNull() & date_time(r["created_at"], allow_offset=True).isNull()
+
+
+#: What can be wrong with one record, in the order the rules are applied.
+RECORD_RULES = {
+    "null_key": lambda r: r["assessment_id"].isNull(),
+    "bad_integer": lambda r: _whole_int(r, "score").isNull() | _whole_int(r, "max_score").isNull(),
+    "bad_date": lambda r: iso_date(r["assessment_date"]).isNull(),
+    "bad_timestamp": _bad_time,
+}
+
+
+def record_fault(record: Column) -> Column:
+    """The first of :data:`RECORD_RULES` that a record breaks, or null."""
+    return F.coalesce(*[F.when(broken(record), name) for name, broken in RECORD_RULES.items()])
+
+
 def document_checks(docs: DataFrame) -> DataFrame:
     """Per document: census columns plus the load-failure reason, if any.
 
@@ -173,19 +191,14 @@ def document_checks(docs: DataFrame) -> DataFrame:
     def any_rec(pred) -> Column:
         return F.coalesce(F.exists("recs", pred), F.lit(False))
 
-    def bad_time(r: Column) -> Column:
-        return r["created_at"].isNotNull() & date_time(r["created_at"], allow_offset=True).isNull()
-
     missing = F.array_except(F.array(*[F.lit(k) for k in sorted(ASSESSMENT_FIELDS)]), F.col("keys"))
     reason = (
         F.when((F.col("shape") == "invalid") | any_rec(lambda r: ~r["is_object"]), "invalid_json")
         .when(F.coalesce(F.col("records"), F.lit(0)) == 0, "no_records")
         .when(F.size(missing) > 0, "missing_column")
-        .when(any_rec(lambda r: r["assessment_id"].isNull()), "null_key")
-        .when(any_rec(lambda r: _whole_int(r, "score").isNull() | _whole_int(r, "max_score").isNull()), "bad_integer")
-        .when(any_rec(lambda r: iso_date(r["assessment_date"]).isNull()), "bad_date")
-        .when(any_rec(bad_time), "bad_timestamp")
     )
+    for name, broken in RECORD_RULES.items():
+        reason = reason.when(any_rec(broken), name)
     return d.select("file_name", "shape", "records", "both_keys", "valid_json", "recs", missing.alias("missing"), reason.alias("reason"))
 
 

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from schoolyard.plans import bronze, checks, warehouse
+from schoolyard.plans import bronze, checks, repairs, reports, warehouse
 from schoolyard.plans.models import Models
 from schoolyard.plans.warehouse import Warehouse
 from schoolyard.schemas import CLASS_DAY_COLUMNS, FEED_KEYS
@@ -209,6 +209,26 @@ def withdraw_loads(spark: SparkSession, landing_dir: str, received_on: str | dt.
     return changed_class_days(before, wh.models().class_days)
 
 
+def repair_failed_loads(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Build the warehouse, rescue the good lines of its failed files, and list the raw rows this gives."""
+    landing, wh = _landing(spark, landing_dir), new_warehouse(spark)
+    wh.init_layers()
+    warehouse.daily_ingest(wh, landing, warn=False)
+    return repairs.repair_failed_loads(wh, landing)
+
+
+def report_cards(
+    spark: SparkSession, landing_dir: str, from_date: str | dt.date | None = None, to_date: str | dt.date | None = None
+) -> DataFrame:
+    """Write every class's report cards to files and return them."""
+    models = Models(_landing(spark, landing_dir)).staged("dim_students")
+    folder = warehouse.fresh_root(spark, "report-cards")
+    cards = reports.report_cards(models.dim_students, models.accepted[1], from_date, to_date)
+    reports.write_report_cards(cards, folder)
+    log.info("report cards are in %s", folder)
+    return spark.read.schema(cards.schema).parquet(folder).select(*cards.columns)
+
+
 def changed_class_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Class-days that differ in any column between two states, or exist in only one."""
     keys, shown = ["class_id", "date"], ["total_students", "present_count", "absent_count", "assessment_count", "avg_score"]

@@ -122,14 +122,26 @@ def _trunc(v):
     return t if -(2**31) <= t < 2**31 else None
 
 
+RECORD_FAULTS = {
+    "null_key": lambda r: r.get("assessment_id") is None,
+    "bad_integer": lambda r: _trunc(r.get("score")) is None or _trunc(r.get("max_score")) is None,
+    "bad_date": lambda r: parse_date(json_text(r.get("assessment_date"))) is None,
+    "bad_timestamp": lambda r: r.get("created_at") is not None and parse_ts(json_text(r["created_at"]), True) is None,
+}
+
+
 class Simulation:
     """Replays a landing folder file by file, but for the files that ``skip`` names.
 
-    ``classes`` has each student's stored class after every file that holds the student, and
+    With ``repair``, files come without their bad lines. ``origins`` has the file and line of each stored row.
+
+    ``classes`` and ``states`` have each student's stored class and row after every file that holds the student, and
     ``copies`` what each loaded file would have stored of a fact.
     """
 
-    def __init__(self, folder: str, skip=lambda file: False):
+    def __init__(self, folder: str, skip=lambda file: False, repair: bool = False):
+        self.repair, self.origins, self.states = repair, {}, defaultdict(list)
+
         def rd(name):
             return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
@@ -162,6 +174,9 @@ class Simulation:
                     grade_level=parse_int(r.grade_level), enrollment_status=_none(r.enrollment_status),
                     updated_at=parse_ts(r.updated_at), _raw_ts=_none(r.updated_at),
                 ))
+            if self.repair:
+                rows = [r for r in rows if r["student_id"] is not None and r["student_id"].strip(" ") and r["grade_level"] is not None
+                        and (r["_raw_ts"] is None or r["updated_at"] is not None)]
             if self._header_missing(f.header, ROSTER):
                 reason = "missing_column"
             elif any(r["student_id"] is None or r["student_id"].strip(" ") == "" for r in rows):
@@ -182,6 +197,8 @@ class Simulation:
                         added += 1
                     self.classes[sid].append((received.date(), r["class_id"] if r["class_id"] is not None else "UNKNOWN"))
                     self.students[sid] = {c: r[c] for c in ROSTER} | {"_ingested_at": received, "_source_file": base(name)}
+                    self.states[sid].append((received.date(), self.students[sid]))
+                    self.origins["students", sid] = (name, r["line_no"])
             self.outcomes.append((name, ds, received, "loaded" if reason is None else "failed", reason,
                                   len(rows), added, len(self.students)))
         elif ds == "attendance":
@@ -193,6 +210,9 @@ class Simulation:
                     attendance_date=parse_date(r.attendance_date), status=_none(r.status),
                     created_at=parse_ts(r.created_at), _raw_ts=_none(r.created_at),
                 ))
+            if self.repair:
+                rows = [r for r in rows if r["attendance_id"] is not None and r["attendance_id"].strip(" ") and r["attendance_date"] is not None
+                        and (r["_raw_ts"] is None or r["created_at"] is not None)]
             reason = None
             if self._header_missing(f.header, ATTEND):
                 reason = "missing_column"
@@ -215,6 +235,7 @@ class Simulation:
                         added += 1
                         self.attendance[aid] = {c: r[c] for c in ATTEND} | {
                             "_ingested_at": received, "_source_file": base(name)}
+                        self.origins["attendance", aid] = (name, r["line_no"])
             self.outcomes.append((name, ds, received, "loaded" if reason is None else "failed", reason,
                                   len(rows), added, len(self.attendance)))
         else:
@@ -229,18 +250,14 @@ class Simulation:
                 keys = set().union(*[r.keys() for r in recs])
                 if any(k not in keys for k in ASSESS):
                     reason = "missing_column"
-                elif any(r.get("assessment_id") is None for r in recs):
-                    reason = "null_key"
-                elif any(_trunc(r.get("score")) is None or _trunc(r.get("max_score")) is None for r in recs):
-                    reason = "bad_integer"
-                elif any(parse_date(json_text(r.get("assessment_date"))) is None for r in recs):
-                    reason = "bad_date"
-                elif any(r.get("created_at") is not None and parse_ts(json_text(r["created_at"]), True) is None for r in recs):
-                    reason = "bad_timestamp"
+                elif not self.repair:
+                    reason = next((fault for fault, broken in RECORD_FAULTS.items() if any(map(broken, recs))), None)
             added = 0
             if reason is None:
                 best = {}
                 for i, r in enumerate(recs):
+                    if any(broken(r) for broken in RECORD_FAULTS.values()):
+                        continue
                     row = dict(
                         assessment_id=json_text(r["assessment_id"]), student_id=json_text(r.get("student_id")),
                         subject=json_text(r.get("subject")), score=_trunc(r["score"]), max_score=_trunc(r["max_score"]),
@@ -255,6 +272,7 @@ class Simulation:
                     if aid not in self.assessments:
                         added += 1
                         self.assessments[aid] = row | {"_ingested_at": received, "_source_file": base(name)}
+                        self.origins["assessments", aid] = (name, best[aid][0][2] + 1)
             self.outcomes.append((name, ds, received, "loaded" if reason is None else "failed", reason,
                                   rows_read, added, len(self.assessments)))
 
