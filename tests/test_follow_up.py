@@ -113,6 +113,22 @@ def test_absence_forecasts(spark, case):
         assert 0 <= r["expected_absence_rate"] <= 1
 
 
+def test_forecasts_beat_one_rate_for_all(spark):
+    """Judged on the marks that came after the forecast, of students with 20 days of them."""
+    folder, day = data_dir("sf0.01"), dt.date(2026, 3, 1)
+    later = defaultdict(lambda: defaultdict(bool))
+    for r in Simulation(folder).facts()[1]:
+        if r["attendance_date"] >= day:
+            later[r["student_id"]][r["attendance_date"]] |= r["status"] == "ABSENT"
+    past = Simulation(folder, lambda file: file.received_at >= dt.datetime(2026, 3, 1)).student_summary()
+    forecast = {r["student_id"]: r["expected_absence_rate"] for r in queries.forecast_absences(spark, folder).collect()}
+    common = sum(past[s]["absent_days"] for s in forecast) / sum(past[s]["total_attendance_days"] for s in forecast)
+    errors = [(sum(later[s].values()) / len(later[s]) - guess, sum(later[s].values()) / len(later[s]) - common)
+              for s, guess in forecast.items() if len(later[s]) >= 20]
+    assert len(errors) >= 100
+    assert sum(e * e for e, _ in errors) <= 0.6 * sum(e * e for _, e in errors)
+
+
 def test_short_records_are_drawn_to_the_common_rate(spark):
     rows = [(f"often{i}", "c", 100, 40) for i in range(20)] + [(f"seldom{i}", "c", 100, 0) for i in range(20)] + [("new", "c", 0, 0), ("first", "c", 1, 1)]
     students = spark.createDataFrame(rows, "student_id string, class_id string, days int, absent int")
