@@ -174,8 +174,9 @@ class Warehouse:
     def _write(self, layer: str, table: str, df: DataFrame, mode: str, path: str, **options: str) -> int:
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         rows = self._stamped(layer, table, df)
-        if table in PARTITIONED_BY:  # bring the rows of a partition together, so that it has few files
-            rows = rows.hint("rebalance", PARTITIONED_BY[table])
+        if table in PARTITIONED_BY:
+            # One file for each partition. With a given number, small tasks are not merged: files are written side by side.
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), PARTITIONED_BY[table])
         counted = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         self._partitioned(table, counted.write).mode(mode).options(**options).parquet(path)
         return int(obs.get["n"])
