@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from schoolyard.sources import json_docs as J
 
 REC = ('{"subject": "Geography", "student_id": "S-3320", "assessment_id": "MAP-7", "score": 41, "max_score": 45, '
@@ -108,3 +111,17 @@ def test_load_rules(spark):
     }
     loadable = {r["file_name"] for r in J.loadable_records(docs).collect()}
     assert loadable == {"ok", "text_score", "null_time"}
+
+
+def test_large_documents_reach_python_a_few_at_a_time(spark):
+    """A worker must not hold a whole partition of documents, however many there are."""
+    body = F.concat(F.lit('[{"comment": "'), F.repeat(F.lit("x"), 1 << 20), F.lit('"}]'))
+    docs = spark.range(0, 12, 1, 1).select(F.col("id").cast("string").alias("file_name"), body.alias("body"))
+    parsed = J.documents(docs)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": pa.array([batch.nbytes], pa.int64())})
+
+    assert docs.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] <= 2 * J.BATCH_BYTES
+    assert parsed.agg(F.sum("records")).first()[0] == 12
