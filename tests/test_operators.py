@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from schoolyard.operators.keyed import first_per_key, latest_per_key, upsert
 from schoolyard.operators.ordering import running_total
 from schoolyard.operators.skewed import heavy_keys, join_skewed
+from schoolyard.sources.landing import read_landing
 
 
 def test_pick_per_key_with_hot_key_and_nulls(spark):
@@ -75,3 +76,19 @@ def test_rows_of_heavy_keys_are_dealt_over_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(hot) > 3 and max(r["count"] for r in hot) < 1750  # of 3500
+
+
+def test_larger_shuffles_get_more_tasks(spark, sf001):
+    """The rows that one task sorts must not grow with the table."""
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        read_landing(spark, sf001)
+        wide = spark.range(0, 3_000_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        tasks = wide.repartition("id").select(F.spark_partition_id().alias("task"), "text").groupBy("task").agg(F.count("text").alias("n"))
+        assert tasks.agg(F.max("n")).first()[0] < 400_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
