@@ -89,6 +89,15 @@ def test_no_link_is_lost_in_a_long_list(spark, monkeypatch):
     assert found == {i: i % 20 for i in range(40)}
 
 
+def test_shingles_of_many_sets_are_frequent_in_any_corpus(spark, monkeypatch):
+    """Made-up texts in which each word group is in 5 of 5000 texts: few, but enough for a long list in a larger corpus."""
+    monkeypatch.setattr(jaccard, "SEARCHED", 1)
+    texts = [" ".join(f"g{i % 1000}w{j}" for j in range(12)) + f" own{i}" for i in range(5000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    found, times = jaccard.frequent_shingles(jaccard.document_sets(documents, 5, "doc_id", "text"))
+    assert len(found) >= 1000 and (np.diff(found.astype(object)) > 0).all() and set(times.tolist()) <= {2, 3, 4, 5}
+
+
 @pytest.mark.parametrize("nearest", [True, False])
 def test_a_leader_with_many_sets_is_compared_in_parts(spark, monkeypatch, nearest):
     monkeypatch.setattr(jaccard, "MEETING", 20)
