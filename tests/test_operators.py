@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from schoolyard.operators.keyed import first_per_key, latest_per_key, upsert
 from schoolyard.operators.ordering import running_total
 from schoolyard.operators.skewed import heavy_keys, join_skewed
+from schoolyard.sources import landing
 from schoolyard.sources.landing import read_landing
 
 
@@ -92,3 +93,16 @@ def test_larger_shuffles_get_more_tasks(spark, sf001):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_a_larger_table_has_more_shuffle_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(setting, None)
+    try:
+        found = []
+        for splits in (1, 300):
+            landing.divide_shuffles(spark.range(0, 600, 1, splits))
+            found.append(int(spark.conf.get(setting)))
+        assert found[0] >= int(spark.conf.get("spark.sql.shuffle.partitions")) and found[1] >= 300 * landing.PARTS_PER_SPLIT
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
