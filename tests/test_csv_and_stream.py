@@ -210,7 +210,7 @@ def test_gold_is_right_after_a_stop_between_two_writes(spark, monkeypatch, feed,
     wh.init_layers()
     apply(0, rows.where(F.col("received_at") < F.lit(later)))
     with monkeypatch.context() as patch:
-        for name in ("append", "replace"):
+        for name in ("append", "replace", "replace_partitions"):
             def write(self, layer, to, df, real=getattr(W.Warehouse, name)):
                 n = real(self, layer, to, df)
                 if to == table:
