@@ -6,9 +6,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from schoolyard.operators.keyed import first_per_key, latest_per_key, upsert
+from schoolyard.operators.keyed import _ordered_row, first_per_key, latest_per_key, upsert
 from schoolyard.operators.ordering import running_total
 from schoolyard.operators.skewed import heavy_keys, join_skewed
+from schoolyard.plans import bronze
+from schoolyard.schemas import ATTENDANCE_COLUMNS
 from schoolyard.sources import landing
 from schoolyard.sources.landing import read_landing
 
@@ -33,6 +35,20 @@ def test_pick_per_key_with_hot_key_and_nulls(spark):
         assert first[k] == min(items, key=lambda t: (t[0] is None, t[0] or 0, t[1]))[1]
 
 
+def test_columns_of_the_order_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("a", 2, "x", 1), ("a", 1, "y", 2), ("b", None, "z", 3)], "k string, ts int, v string, line int")
+    first = first_per_key(rows, "k", ["ts", "line"])
+    assert first.columns == ["k", "ts", "v", "line"]
+    assert sorted(tuple(r) for r in first.collect()) == [("a", 1, "y", 2), ("b", None, "z", 3)]
+    picked = rows.groupBy("k").agg(F.min(_ordered_row(["ts", "line"], ["v"])).alias("row")).schema["row"].dataType
+    assert picked.simpleString() == "struct<_o0:int,_o1:int,_row:struct<v:string>>"
+
+
+def test_lines_of_loaded_files_carry_no_flags(spark, sf0001):
+    """Attendance is sorted and shuffled whole, so each needless column costs."""
+    assert set(bronze.loaded_rows(read_landing(spark, sf0001), "attendance").columns) == {"file_name", "line_no", "received_at", *ATTENDANCE_COLUMNS}
+
+
 def test_upsert_replaces_and_keeps(spark):
     target = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
     batch = spark.createDataFrame([("b", 20), ("c", 30)], "id string, v int")
