@@ -139,6 +139,25 @@ def test_incremental_refresh_equals_rebuild(spark):
     assert got == want
 
 
+def test_a_new_class_size_recomputes_no_class_day(spark):
+    """A student without marks changes the size of their class, not what its days count."""
+    wh, first = _wh(spark), fixture_landing(spark)
+    W.daily_ingest(wh, first, warn=False)
+    W.run_transformations(wh)
+    W.run_analytics(wh)
+    old = W.silver_snapshot(wh)
+    later = dt.datetime(2025, 10, 1, 6, 0, 0)
+    header = "student_id,student_name,class_id,grade_level,enrollment_status,updated_at"
+    full = fixture_landing(spark, extra_files=[("d00/roster/s2.csv", "students", later, header)],
+                           extra_roster=[("d00/roster/s2.csv", 1, "S-2199", "Ravi Lindqvist", "CLASS-07", "7", "ACTIVE", None)])
+    W.daily_ingest(wh, full.received_from(later), warn=False)
+    W.run_transformations(wh)
+    assert W.refresh_class_days(wh, *old) == 0
+    got = sorted(tuple(r) for r in wh.table("gold", "class_daily_performance").select(*CLASS_DAY_COLUMNS).collect())
+    assert got == sorted(tuple(r) for r in Models(full).class_days.collect())
+    assert got != sorted(tuple(r) for r in Models(first).class_days.collect())
+
+
 def test_adhoc_sql_runs_as_written(spark):
     wh = _wh(spark)
     wh.init_layers(("gold",))
