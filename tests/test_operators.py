@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from schoolyard.operators import skewed
 from schoolyard.operators.keyed import _ordered_row, first_per_key, latest_per_key, upsert
 from schoolyard.operators.ordering import running_total
 from schoolyard.operators.skewed import heavy_keys, join_skewed
@@ -95,6 +96,27 @@ def test_rows_of_heavy_keys_are_dealt_over_tasks(spark):
     assert len(hot) > 3 and max(r["count"] for r in hot) < 1750  # of 3500
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_not_moved_for_a_small_table(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "a")], "id long, k string")
+    other = spark.createDataFrame([("a", "x"), ("c", "y")], "k string, name string")
+    for most in (2, 1):  # copied, then dealt over tasks
+        monkeypatch.setattr(skewed, "COPIED_ROWS", most)
+        found = skewed.look_up(rows, other, "k", "id")
+        assert sorted((r["id"], r["name"]) for r in found.collect()) == [(1, "x"), (2, None), (3, None), (4, "x")]
+        assert ("_part" in plan_of(found)) == (most == 1)
+        assert sorted(r["id"] for r in skewed.look_up(rows, other, "k", "id", "left_anti").collect()) == [2, 3]
+
+
+def test_lines_are_not_moved_to_their_files(spark, sf0001):
+    zone = read_landing(spark, sf0001)
+    passed = bronze._loadable(bronze.attendance_file_outcomes(zone).checkpoint(), True)
+    assert "strategy=broadcast" in plan_of(bronze.loaded_rows(zone, "attendance", passed))
+
+
 def test_larger_shuffles_get_more_tasks(spark, sf001):
     """The rows that one task sorts must not grow with the table."""
     settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
