@@ -10,7 +10,7 @@ from schoolyard.operators import skewed
 from schoolyard.operators.keyed import _ordered_row, first_per_key, latest_per_key, upsert
 from schoolyard.operators.ordering import running_total
 from schoolyard.operators.skewed import heavy_keys, join_skewed
-from schoolyard.plans import bronze
+from schoolyard.plans import bronze, checks
 from schoolyard.schemas import ATTENDANCE_COLUMNS
 from schoolyard.sources import landing
 from schoolyard.sources.landing import read_landing
@@ -117,6 +117,12 @@ def test_lines_are_not_moved_to_their_files(spark, sf0001):
     assert "strategy=broadcast" in plan_of(bronze.loaded_rows(zone, "attendance", passed))
 
 
+def test_score_rules_read_the_documents_once(spark, sf0001):
+    rules = checks._score_rules(read_landing(spark, sf0001).docs)
+    assert plan_of(rules).count("MapInArrow") == 1
+    assert {r["rule"] for r in rules.collect()} == {"score_above_max", "negative_score", "positive_max_score"}
+
+
 def test_larger_shuffles_get_more_tasks(spark, sf001):
     """The rows that one task sorts must not grow with the table."""
     settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
